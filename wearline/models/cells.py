@@ -1,0 +1,248 @@
+"""Condensing training rows into the cells of a grid, which is all that the tree and kernel learners read.
+
+Each predictor is cut into bins at its quantiles. Rows that agree in every bin form one cell, kept as a count and
+means. A tree that splits between bins cannot tell such rows apart, so it learns the same from the cells as from the
+rows, while the hundreds of passes that boosting needs no longer touch the readings: those are scanned twice,
+however many there are and however many models are fitted. Losses other than squared error also depend on how the
+target varies within a cell, so for them cells are further divided into narrow bands of the target.
+"""
+
+from __future__ import annotations
+
+import operator
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import ClassVar, NamedTuple, Protocol, TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wearline.functions.numeric import quoted
+from wearline.models.base import Candidate, Task
+from wearline.operators.series import Series
+from wearline.schema import READING_ID
+from wearline.workflow import Target
+
+T = TypeVar("T")
+
+MIN_BINS = 16
+MAX_BINS = 128
+# Bins are as fine as they can be while the whole grid has at most 2 ** GRID_BITS cells.
+GRID_BITS = 16
+TARGET_BANDS = 64
+# One row in this many is marked as spare, for learners that set rows aside to decide when to stop.
+SPARE_EVERY = 10
+_QUANTILE_ACCURACY = 1000
+_STEPS_PER_CHECKPOINT = 10
+
+
+def _bins(task: Task, target: Target) -> int:
+    if task.bins and (task.bins < 2 or task.bins.bit_count() != 1):
+        raise ValueError(f"bins must be a power of two, not {task.bins}.")
+    return task.bins or min(max(1 << GRID_BITS // len(target.predictors), MIN_BINS), MAX_BINS)
+
+
+def _finest_bins(task: Task) -> int:
+    return max(_bins(task, target) for target in task.targets)
+
+
+def profile(train: DataFrame, task: Task) -> DataFrame:
+    """Per group, a ``profile`` array with the bin edges, extremes, mean and variance of each of the task's columns.
+
+    Quantiles are taken closer together in the tails, where evenly filled bins would be far too wide.
+    """
+    steps = np.arange(1, _finest_bins(task)) / _finest_bins(task)
+    quantiles = ", ".join(f"{level}D" for level in steps**2 * (3 - 2 * steps))
+    entries = ", ".join(
+        f"struct(percentile_approx({name}, array({quantiles}), {_QUANTILE_ACCURACY}) AS edges, min({name}) AS low, "
+        f"max({name}) AS high, avg({name}) AS mean, var_pop({name}) AS variance)"
+        for name in map(quoted, task.columns)
+    )
+    return train.groupBy(*task.keys).agg(F.expr(f"array({entries}) AS profile")).where("profile[0].low IS NOT NULL")
+
+
+def _binned(train: DataFrame, task: Task, profiles: DataFrame) -> DataFrame:
+    """Each of the task's columns as ``value_<i>`` and ``bin_<i>``, by a binary search unrolled for code generation."""
+    if task.keys:
+        rows = Series.of(train, task.keys).join(train, profiles)
+    else:
+        rows = train.withColumn("profile", profiles.scalar())
+    indices = range(len(task.columns))
+    rows = rows.selectExpr(
+        *task.keys,
+        "profile",
+        f"pmod(hash({READING_ID}), {SPARE_EVERY}) = 0 AS spare",
+        *(f"{quoted(name)} AS value_{i}" for i, name in enumerate(task.columns)),
+        *(f"0 AS bin_{i}" for i in indices),
+    )
+    step = _finest_bins(task)
+    while step := step // 2:
+        narrowed = "bin_{i} + if(value_{i} > profile[{i}].edges[bin_{i} + {step} - 1], {step}, 0) AS bin_{i}"
+        rows = rows.selectExpr(
+            f"* EXCEPT ({', '.join(f'bin_{i}' for i in indices)})", *(narrowed.format(i=i, step=step) for i in indices)
+        )
+    return rows
+
+
+def condense(train: DataFrame, task: Task, profiles: DataFrame, banded: bool) -> DataFrame:
+    """One row per group, ``target_no`` and occupied cell: its bins, row counts, and mean target and predictors."""
+
+    def example(target_no: int, target: Target) -> str:
+        y, stride = task.columns.index(target.name), _finest_bins(task) // _bins(task, target)
+        inputs = [(f"bin_{i} div {stride}", f"value_{i}") for i in map(task.columns.index, target.predictors)]
+        inputs += [("0", "0D")] * (task.width - len(inputs))
+        band = f"width_bucket(value_{y}, profile[{y}].low, profile[{y}].high, {TARGET_BANDS})" if banded else "0"
+        fields = [f"int({bin_no}) AS bin_{i}, {value} AS centre_{i}" for i, (bin_no, value) in enumerate(inputs)]
+        return f"struct({target_no} AS target_no, value_{y} AS label, {band} AS band, {', '.join(fields)})"
+
+    examples = ", ".join(example(*entry) for entry in enumerate(task.targets))
+    return (
+        _binned(train, task, profiles)
+        .selectExpr(*task.keys, "spare", f"inline_outer(array({examples}))")
+        .groupBy(*task.keys, "target_no", "band", *(f"bin_{i}" for i in range(task.width)))
+        .agg(
+            F.expr("double(count(*)) AS n_rows"),
+            F.expr("avg(label) AS label"),
+            F.expr("double(count_if(spare)) AS n_spare"),
+            F.expr("coalesce(avg(label) FILTER (WHERE spare), 0) AS spare_label"),
+            *(F.expr(f"avg(centre_{i}) AS centre_{i}") for i in range(task.width)),
+        )
+        .drop("band")
+    )
+
+
+@dataclass(frozen=True)
+class Grid:
+    """What a learner knows of one target besides its cells."""
+
+    edges: np.ndarray
+    predictor_variance: float
+    low: float
+    high: float
+    mean: float
+
+    @classmethod
+    def of(cls, entries: list[dict], task: Task, target: Target) -> Grid:
+        """Pick a target's part of a group's profile. The last edge of every predictor is infinite."""
+        label = entries[task.columns.index(target.name)]
+        inputs = [entries[task.columns.index(name)] for name in target.predictors]
+        stride = _finest_bins(task) // _bins(task, target)
+        edges = np.array([[*entry["edges"], np.inf] for entry in inputs])[:, stride - 1 :: stride]
+        variance = np.mean([entry["variance"] for entry in inputs]) + np.var([entry["mean"] for entry in inputs])
+        return cls(edges, variance, label["low"], label["high"], min(max(label["mean"], label["low"]), label["high"]))
+
+
+class Cells(NamedTuple):
+    """One shard of a target's cells, sorted by bins. Labels are measured from the target's mean."""
+
+    shard: int
+    bins: np.ndarray
+    centres: np.ndarray
+    n_rows: np.ndarray
+    label: np.ndarray
+    n_spare: np.ndarray
+    spare_label: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table, grid: Grid, shard: int = 0) -> Cells:
+        """Load rows of ``condense``; ``bins`` and ``centres`` get one row per predictor."""
+        slots = range(len(grid.edges))
+        order = np.lexsort([table[name].to_numpy() for name in ("label", *(f"bin_{i}" for i in slots))])
+
+        def values(name: str) -> np.ndarray:
+            return table[name].to_numpy()[order]
+
+        bins, centres = (np.stack([values(f"{prefix}_{i}") for i in slots]) for prefix in ("bin", "centre"))
+        label, spare_label = (values(name).clip(grid.low, grid.high) - grid.mean for name in ("label", "spare_label"))
+        return cls(shard, bins.astype(np.intp), centres, values("n_rows"), label, values("n_spare"), spare_label)
+
+
+class Shards(Protocol):
+    """A target's cells, and a learner's running state for them, wherever they are held."""
+
+    def map(self, step: Callable) -> Shards:
+        """Replace every shard by ``step(shard)``."""
+
+    def reduce(self, measure: Callable[..., T], combine: Callable[[T, T], T] = operator.add) -> T:
+        """Combine ``measure(shard)`` over all shards."""
+
+    def keep(self) -> Shards:
+        """Mark this state as one that many later passes start from."""
+
+
+@dataclass(frozen=True)
+class OneShard:
+    """Cells that are few enough to stay in the current task."""
+
+    state: object
+
+    def map(self, step: Callable) -> OneShard:
+        return OneShard(step(self.state))
+
+    def reduce(self, measure: Callable[..., T], combine: Callable[[T, T], T] = operator.add) -> T:
+        return measure(self.state)
+
+    def keep(self) -> OneShard:
+        return self
+
+
+@dataclass(frozen=True)
+class ClusterShards:
+    """Cells spread over the cluster as an RDD of NumPy blocks; each ``reduce`` is a tree aggregation."""
+
+    blocks: RDD
+    kept: list[RDD]
+
+    def map(self, step: Callable) -> ClusterShards:
+        return ClusterShards(self.blocks.map(step), self.kept)
+
+    def reduce(self, measure: Callable[..., T], combine: Callable[[T, T], T] = operator.add) -> T:
+        return self.blocks.map(measure).treeReduce(combine)
+
+    def keep(self) -> ClusterShards:
+        self.blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        if len(self.kept) % _STEPS_PER_CHECKPOINT == 0:
+            self.blocks.checkpoint()
+        self.blocks.count()
+        self.release()
+        self.kept.append(self.blocks)
+        return self
+
+    def release(self) -> None:
+        """Free the memory of the state that was kept last."""
+        if self.kept:
+            self.kept[-1].unpersist()
+
+
+class Learned(NamedTuple):
+    """A model, or one additive part of it: basis functions of some ``form``, a weight for each and an offset.
+
+    The parts of a model add up to its prediction, measured from the target's mean. ``within_range`` marks
+    models that average training targets, and so must not leave their range through floating-point error.
+    """
+
+    form: str
+    basis: bytes
+    weights: np.ndarray
+    importances: np.ndarray | None
+    within_range: bool
+    offset: float = 0.0
+
+
+class Learner(Candidate, ABC):
+    """A candidate that is fitted from cells."""
+
+    family = "condensed"
+    needs_bands: ClassVar[bool] = False
+
+    def parts(self) -> Sequence[Learner]:
+        """Learners whose results add up to this one's and that can run apart."""
+        return [self]
+
+    @abstractmethod
+    def learn(self, cells: Shards, grid: Grid) -> Learned:
+        """Fit one target."""

@@ -1,0 +1,201 @@
+"""Fitting and applying the models that learn from condensed cells: trees, forests, boosting and kernels.
+
+Spark condenses the readings once and deals the resulting problems out to tasks: one per machine and target, or for
+fleet-wide models one per target and candidate, with forests cut into slices. A problem whose cells are too many
+for a task is fitted across the cluster instead.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from wearline.functions.numeric import quoted
+from wearline.models.arrays import from_matrix, to_matrix
+from wearline.models.base import Models, Task
+from wearline.models.cells import Cells, ClusterShards, Grid, Learner, OneShard, Shards, condense, profile
+from wearline.models.kernel import KERNEL_SUM, kernel_sum
+from wearline.models.trees import TREE_MEDIAN, TREE_SUM, tree_median, tree_sum
+from wearline.operators.series import Series
+from wearline.session import concurrently, materialize, parallelism, setting
+from wearline.sources.tables import small_table
+
+# Fleet-wide models are broadcast up to this size, and shuffled to the rows beyond it.
+MAX_BROADCAST_BYTES = 256 << 20
+
+_FORMS = {TREE_SUM: tree_sum, TREE_MEDIAN: tree_median, KERNEL_SUM: kernel_sum}
+_PART_FIELDS = (
+    "target string, model string, form string, basis binary, weights array<double>, importances array<double>, "
+    "offset double, mean double, floor double, ceiling double"
+)
+# Rows are evaluated in blocks of about this many (row, basis function) pairs, which fit in a processor's cache.
+_PAIRS_PER_BLOCK = 32_768
+
+
+def _part_row(target: str, learner: Learner, cells: Shards, grid: Grid) -> dict:
+    learned = learner.learn(cells, grid)._asdict()
+    floor, ceiling = (grid.low, grid.high) if learned.pop("within_range") else (-math.inf, math.inf)
+    return {"target": target, "model": learner.name, **learned, "mean": grid.mean, "floor": floor, "ceiling": ceiling}
+
+
+def _fit_in_tasks(cells: DataFrame, profiles: DataFrame, task: Task, learners: Sequence[Learner]) -> DataFrame:
+    shares = [learners] if task.keys else [[part] for learner in learners for part in learner.parts()]
+    schema = task.schema(cells, _PART_FIELDS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit(table: pa.Table, problem: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return arrow_schema.empty_table()
+        (about,) = problem.to_pylist()
+        target = task.targets[about["target_no"]]
+        grid = Grid.of(about["profile"], task, target)
+        shard = OneShard(Cells.of(table, grid))
+        rows = [{**about, **_part_row(target.name, learner, shard, grid)} for learner in shares[about["share"]]]
+        return pa.Table.from_pylist(rows, arrow_schema)
+
+    group = [*task.keys, "target_no", "share"]
+    problems = profiles.withColumn("target_no", F.expr(f"explode(sequence(0, {len(task.targets) - 1}))"))
+    left, right = (
+        side.withColumn("share", F.expr(f"explode(sequence(0, {len(shares) - 1}))"))
+        .repartition(2 * parallelism(cells.sparkSession), *group)
+        .groupBy(*group)
+        for side in (cells, problems)
+    )
+    return left.cogroup(right).applyInArrow(fit, schema)
+
+
+def _load_shard(grid: Grid, shard: int, rows: Iterable[Row]) -> Iterator[Cells]:
+    records = [row.asDict() for row in rows]
+    if records:
+        yield Cells.of(pa.Table.from_pylist(records), grid, shard)
+
+
+def _fit_across_cluster(
+    cells: DataFrame, profiles: DataFrame, task: Task, learners: Sequence[Learner], problem: Row
+) -> DataFrame:
+    spark = cells.sparkSession
+    in_group = reduce(lambda both, key: both & (F.col(key) == problem[key]), task.keys, F.lit(True))
+    target = task.targets[problem.target_no]
+    grid = Grid.of(profiles.where(in_group).first().asDict(recursive=True)["profile"], task, target)
+    n_shards = 4 * problem["count"] // setting(spark, "maxTaskCells")
+    own = cells.where(in_group & (F.col("target_no") == problem.target_no))
+    dealt = own.repartition(n_shards, *(f"bin_{slot}" for slot in range(task.width)))
+    loaded = ClusterShards(dealt.rdd.mapPartitionsWithIndex(partial(_load_shard, grid)), []).keep()
+    schema = task.schema(cells, _PART_FIELDS)
+
+    def fit(learner: Learner) -> list:
+        shards = ClusterShards(loaded.blocks, [])
+        try:
+            row = {**problem.asDict(), **_part_row(target.name, learner, shards, grid)}
+        finally:
+            shards.release()
+        return [row[name] for name in schema.names]
+
+    try:
+        parts = [part for learner in learners for part in learner.parts()]
+        return small_table(spark, concurrently(spark, [partial(fit, part) for part in parts], len(parts)), schema)
+    finally:
+        loaded.release()
+
+
+def _evaluate(task: Task, names: Sequence[str], parts: Sequence[dict], values: np.ndarray) -> pa.ListArray:
+    """Predict rows of the task's columns: a list per row by target and then model, NaN where there is no model."""
+    by_model = defaultdict(list)
+    for part in parts:
+        by_model[part["target"], part["model"]].append(part)
+    predictions = np.full((len(values), len(task.targets), len(names)), np.nan)
+    for target_no, target in enumerate(task.targets):
+        inputs = values.take([task.columns.index(name) for name in target.predictors], axis=1)
+        for model_no, name in enumerate(names):
+            if model := by_model[target.name, name]:
+                total = np.full(len(values), model[0]["mean"])
+                for part in sorted(model, key=lambda part: part["basis"]):
+                    evaluate = partial(_FORMS[part["form"]], part["basis"], np.array(part["weights"]))
+                    step = _PAIRS_PER_BLOCK // len(part["weights"]) + 1
+                    for first in range(0, len(values), step):
+                        total[first : first + step] += evaluate(inputs[first : first + step]) + part["offset"]
+                predictions[:, target_no, model_no] = total.clip(model[0]["floor"], model[0]["ceiling"])
+    return from_matrix(predictions.reshape(len(values), len(task.targets) * len(names)))
+
+
+@dataclass(frozen=True)
+class CondensedModels(Models):
+    """One row per part of a model. Its size depends on the candidate's settings, not on the number of readings."""
+
+    family = "condensed"
+
+    @classmethod
+    def fit(cls, train: DataFrame, task: Task, candidates: Sequence[Learner]) -> CondensedModels:
+        spark = train.sparkSession
+        profiles = materialize(profile(train, task))
+        cells = materialize(condense(train, task, profiles, any(learner.needs_bands for learner in candidates)))
+        problem = [*task.keys, "target_no"]
+        oversized = cells.groupBy(*problem).count().where(F.col("count") > setting(spark, "maxTaskCells"))
+        large = oversized.collect()
+        small = cells.join(small_table(spark, large, oversized.schema), problem, "left_anti") if large else cells
+        fits = [
+            lambda: materialize(_fit_in_tasks(small, profiles, task, candidates)),
+            *(partial(_fit_across_cluster, cells, profiles, task, candidates, row) for row in large),
+        ]
+        table = reduce(DataFrame.unionByName, concurrently(spark, fits))
+        return cls(task, table, {learner.name: {} for learner in candidates})
+
+    def predict(self, rows: DataFrame, series: Series | None) -> DataFrame:
+        task, names = self.task, list(self.settings)
+        carried = list(map(quoted, task.carried(rows)))
+        packed = rows.selectExpr(*carried, f"array({', '.join(map(quoted, task.columns))}) AS _values")
+        evaluate = partial(_evaluate, task, names)
+        if series:
+            scored = self._score_by_group(packed, self.table, series, evaluate)
+        elif (self.table.agg(F.sum(F.length("basis"))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+            parts = rows.sparkSession.sparkContext.broadcast(self.table.toArrow().to_pylist())
+            score = F.arrow_udf(lambda lists: evaluate(parts.value, to_matrix(lists)), "array<double>")
+            scored = packed.withColumn("_predictions", score("_values"))
+        else:
+            packed, table = (side.withColumn("_fleet", F.lit(0)) for side in (packed, self.table))
+            scored = self._score_by_group(packed, table, Series.of(packed, ["_fleet"]), evaluate)
+
+        slots = [(target, name, task.columns.index(target)) for target in task.target_names for name in names]
+        target, model, column = (F.get(F.lit(list(values)), "_slot") for values in zip(*slots))
+        return (
+            scored.selectExpr("*", "posexplode_outer(_predictions) AS (_slot, predicted)")
+            .where("NOT isnan(predicted)")
+            .withColumns({"target": target, "model": model, "actual": F.get("_values", column)})
+            .select(*carried, "target", "model", "actual", "predicted")
+        )
+
+    @staticmethod
+    def _score_by_group(packed: DataFrame, table: DataFrame, series: Series, evaluate: partial) -> DataFrame:
+        columns = packed.columns
+
+        def score(rows: pa.Table, parts: pa.Table) -> pa.Table:
+            if not rows.num_rows:
+                return rows.select(columns).append_column("_predictions", pa.array([], pa.list_(pa.float64())))
+            predictions = evaluate(parts.to_pylist(), to_matrix(rows["_values"]))
+            return rows.select(columns).append_column("_predictions", predictions)
+
+        schema = StructType([*packed.schema.toNullable(), *StructType.fromDDL("_predictions array<double>")])
+        return series.cogroup(packed, table).applyInArrow(score, schema)
+
+    def weights(self) -> DataFrame:
+        key, targets = self.task.model_key, self.task.targets
+        predictors = F.create_map(*(F.lit(part) for entry in targets for part in (entry.name, list(entry.predictors))))
+        share = F.try_divide("weight", F.sum("weight").over(Window.partitionBy(*key)))
+        return (
+            self.table.withColumn("predictor", predictors[F.col("target")])
+            .selectExpr(*key, "inline(arrays_zip(predictor, importances))")
+            .repartition(*key)
+            .groupBy(*key, "predictor")
+            .agg(F.expr("sum(importances) AS weight"))
+            .withColumn("weight", F.coalesce(share, F.lit(0.0)))
+        )
