@@ -1,15 +1,25 @@
-"""Statistics over a trailing window of rows."""
+"""Statistics over a trailing window of rows, null unless the window is full and every value in it is finite.
+
+Spark re-aggregates a sliding frame from scratch for every row, which is fine for a few rows but dominates a job at
+fifty. So there are two equivalent forms: window expressions, and a vectorised sweep for the longer windows.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 from functools import cached_property
+from typing import TypeVar
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from wearline.functions.numeric import divide, is_finite
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 # Each statistic, with the fewest rows for which it is defined.
 STATISTICS = {
     "max": 1,
@@ -25,11 +35,16 @@ STATISTICS = {
 }
 
 
-class Trailing:
-    """The last ``size`` values of a column, ending at the current row or, if ``lagged``, just before it.
+def _unbiased_skew(skewness: Numbers, n: float) -> Numbers:
+    return skewness * (math.sqrt(n * (n - 1)) / (n - 2))
+
+
+def _unbiased_kurtosis(excess: Numbers, n: float) -> Numbers:
+    return (excess * (n + 1) + 6) * ((n - 1) / ((n - 2) * (n - 3)))
 
-    All statistics share one frame, so Spark computes them in a single sweep.
-    """
+
+class Trailing:
+    """The last ``size`` values of a column, ending at the current row or, if ``lagged``, just before it."""
 
     def __init__(self, value: Column, ordered: WindowSpec, size: int, lagged: bool = False):
         end = -1 if lagged else 0
@@ -39,9 +54,7 @@ class Trailing:
         self._complete = F.count(self._value).over(self._frame) == size
 
     def statistic(self, name: str) -> Column:
-        """One of ``STATISTICS``. It is null unless the window is full and every value in it is finite."""
-        if name not in STATISTICS:
-            raise ValueError(f"Unknown statistic {name!r}; choose from {', '.join(STATISTICS)}.")
+        """One of ``STATISTICS``, as a window expression."""
         if self._size < STATISTICS[name]:
             return F.lit(None).cast("double")
         return F.when(self._complete, getattr(self, f"_{name}"))
@@ -82,13 +95,33 @@ class Trailing:
     @cached_property
     def _skew(self) -> Column:
         """Bias-corrected skewness; 0 for a stuck sensor."""
-        n = self._size
-        corrected = F.skewness(self._value).over(self._frame) * (math.sqrt(n * (n - 1)) / (n - 2))
+        corrected = _unbiased_skew(F.skewness(self._value).over(self._frame), self._size)
         return F.coalesce(corrected, F.lit(0.0))
 
     @cached_property
     def _kurt(self) -> Column:
         """Bias-corrected excess kurtosis; -3 for a stuck sensor."""
-        n = self._size
-        corrected = (F.kurtosis(self._value).over(self._frame) * (n + 1) + 6) * ((n - 1) / ((n - 2) * (n - 3)))
+        corrected = _unbiased_kurtosis(F.kurtosis(self._value).over(self._frame), self._size)
         return F.coalesce(corrected, F.lit(-3.0))
+
+
+def sweep(values: np.ndarray, size: int, names: Collection[str]) -> list[np.ndarray]:
+    """The named ``STATISTICS`` of the ``size`` values that end at each position; NaN where they are undefined."""
+    padded = np.concatenate([np.full(size - 1, np.nan), np.where(np.isfinite(values), values, np.nan)])
+    windows = sliding_window_view(padded, len(values))
+    high, low = windows.max(axis=0), windows.min(axis=0)
+    stuck = high == low
+    mean = np.where(stuck, high, windows.sum(axis=0) / size)
+    rms = np.where(stuck, np.abs(high), np.sqrt(np.einsum("ij,ij->j", windows, windows) / size))
+    found = {"max": high, "min": low, "mean": mean, "rms": rms, "crest": high / rms, "form": rms / mean}
+    if "median" in names:
+        found["median"] = np.median(windows, axis=0)
+    if {"std", "skew", "kurt"} & set(names):
+        offsets, n = windows - mean, np.float64(size)
+        squares = offsets * offsets
+        m2 = squares.sum(axis=0) / n
+        m3, m4 = (np.einsum("ij,ij->j", squares, factor) / n for factor in (offsets, squares))
+        found["std"] = np.sqrt(m2 * n / (n - 1))
+        found["skew"] = np.where(stuck, 0.0, _unbiased_skew(m3 / m2**1.5, n))
+        found["kurt"] = np.where(stuck, -3.0, _unbiased_kurtosis(m4 / m2**2 - 3, n))
+    return [found[name] if size >= STATISTICS[name] else np.full(len(values), np.nan) for name in names]

@@ -6,20 +6,25 @@ Order matters: a stage sees only the rows that earlier stages kept, and may read
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wearline.functions.numeric import column, divide, nan_to_null, quoted
-from wearline.functions.rolling import Trailing
+from wearline.functions.numeric import column, divide, double_columns, nan_to_null, quoted
+from wearline.functions.rolling import STATISTICS, Trailing, sweep
 from wearline.operators.series import Series
 from wearline.schema import MACHINE, READING_ID
 from wearline.session import materialize
 
+# Rolling windows up to this length are Spark window frames; longer ones are swept with NumPy.
+MAX_FRAME_ROWS = 20
+
 
 class Stage(ABC):
     """One step of a feature chain. Subclass it to add your own."""
@@ -39,7 +44,9 @@ class DropIncomplete(Stage):
     reads_series = False
 
     def apply(self, rows: DataFrame, series: Series) -> DataFrame:
-        return rows.dropna(subset=[quoted(name) for name in rows.columns])
+        # ``dropna`` would be one predicate over all derived columns, which the optimizer expands exponentially.
+        tests = [f"{quoted(name)} IS NOT NULL" for name in rows.columns]
+        return rows.where(" AND ".join([*tests, *(f"NOT isnan({quoted(name)})" for name in double_columns(rows))]))
 
 
 @dataclass(frozen=True)
@@ -101,14 +108,40 @@ class Rolling(WindowStage):
     lagged: bool = False
     names: Mapping[str, str] | None = None
 
+    def __post_init__(self) -> None:
+        if self.window < 1 or not set(self.statistics) <= set(STATISTICS):
+            raise ValueError(f"A rolling stage needs a positive window and statistics among {', '.join(STATISTICS)}.")
+
     @property
     def lookback(self) -> int:
         return self.window if self.lagged else self.window - 1
 
+    @property
+    def outputs(self) -> list[str]:
+        """The names of the new columns."""
+        return [(self.names or {}).get(kind, f"{kind}_{self.source}") for kind in self.statistics]
+
     def columns(self, ordered: WindowSpec) -> dict[str, Column]:
         trailing = Trailing(column(self.source), ordered, self.window, self.lagged)
-        names = self.names or {}
-        return {names.get(kind, f"{kind}_{self.source}"): trailing.statistic(kind) for kind in self.statistics}
+        return dict(zip(self.outputs, map(trailing.statistic, self.statistics)))
+
+    def apply(self, rows: DataFrame, series: Series) -> DataFrame:
+        return super().apply(rows, series) if self.window <= MAX_FRAME_ROWS else _swept(rows, series, [self])
+
+
+def _swept(rows: DataFrame, series: Series, stages: Sequence[Rolling]) -> DataFrame:
+    """Compute rolling stages that do not read each other in one vectorised pass."""
+    settings = [(stage.source, stage.window, stage.statistics, stage.lagged, stage.lookback) for stage in stages]
+
+    def compute(batch: pa.RecordBatch, depth: np.ndarray) -> Iterator[np.ndarray]:
+        for source, window, statistics, lagged, lookback in settings:
+            values = np.roll(batch[source].to_numpy(zero_copy_only=False).astype(float), int(lagged))
+            with np.errstate(all="ignore"):
+                results = sweep(values, window, statistics)
+            yield from (np.where(depth >= lookback, result, np.nan) for result in results)
+
+    names = [name for stage in stages for name in stage.outputs]
+    return series.swept(rows, max(stage.lookback for stage in stages), names, compute)
 
 
 @dataclass(frozen=True)
@@ -244,9 +277,12 @@ def derive(rows: DataFrame, stages: Sequence[Stage], series: Series | None = Non
 
 def lagged_bank(rows: DataFrame, sensors: Sequence[str], statistics: Sequence[str], window: int = 50) -> DataFrame:
     """One row per reading and sensor, with ``lag_<statistic>`` columns over the rows before that reading."""
-    values = rows.unpivot([READING_ID, MACHINE], list(map(quoted, sensors)), "sensor", "value")
-    stage = Rolling("value", statistics, window, lagged=True, names={kind: f"lag_{kind}" for kind in statistics})
-    return stage.apply(values, Series.of(values, [MACHINE, "sensor"])).drop("value")
+    stages = [Rolling(sensor, statistics, window, lagged=True) for sensor in sensors]
+    wide = _swept(rows.select(READING_ID, MACHINE, *map(quoted, sensors)), Series.of(rows), stages)
+    fields = ", ".join(f"lag_{kind} double" for kind in statistics)
+    per_sensor = ", ".join(f"CAST(struct({', '.join(map(quoted, s.outputs))}) AS struct<{fields}>)" for s in stages)
+    listed = wide.selectExpr(READING_ID, MACHINE, f"posexplode_outer(array({per_sensor}))")
+    return listed.select(READING_ID, F.get(F.lit(list(sensors)), "pos").alias("sensor"), MACHINE, "col.*")
 
 
 class FeatureChain(Transformer):

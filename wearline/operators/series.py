@@ -7,13 +7,16 @@ joins exact across the cuts. When no series is long, each method is just the pla
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from wearline.functions.numeric import quoted
 from wearline.schema import MACHINE, READ_AT, READING_ID
@@ -24,6 +27,9 @@ MAX_PIECE_ROWS = 1_000_000
 MAX_CUTS = 200_000
 SAMPLES_PER_PIECE = 32
 
+Batches = Iterator[pa.RecordBatch]
+Sweep = Callable[[pa.RecordBatch, np.ndarray], Iterable[np.ndarray]]
+
 _PIECE = "_piece"
 _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -38,6 +44,22 @@ def _tuple(parts: Sequence[Column | str]) -> Column:
     return F.struct(*(part.alias(f"_{index}") for index, part in enumerate(columns)))
 
 
+def _sweep_batches(
+    columns: list[str], group: list[str], lookback: int, names: list[str], compute: Sweep, batches: Batches
+) -> Batches:
+    earlier = None
+    for batch in filter(len, batches):
+        fresh = batch.rename_columns(columns)
+        rows = fresh if earlier is None else pa.concat_batches([earlier, fresh])
+        position = np.arange(len(rows))
+        keys = np.stack([rows[key].dictionary_encode(null_encoding="encode").indices.to_numpy() for key in group])
+        depth = position - np.maximum.accumulate(position * np.diff(keys, prepend=0).any(axis=0))
+        for name, values in zip(names, compute(rows, depth)):
+            fresh = fresh.append_column(name, pa.array(values[-len(fresh) :], from_pandas=True))
+        yield fresh
+        earlier = rows.slice(max(len(rows) - lookback, 0))
+
+
 @dataclass(frozen=True, eq=False)
 class Series:
     """Rows that share ``keys``, in the ascending and total ``order``.
@@ -97,10 +119,22 @@ class Series:
         """
         if not self.n_cuts:
             return rows.withColumns(columns(self._window()))
-        placed = self._placed(rows).withColumn("_borrowed", F.lit(False))
-        if lookback:
-            placed = placed.unionByName(self._borrowed(placed, lookback))
-        return placed.withColumns(columns(self._window())).where("NOT _borrowed").drop(_PIECE, "_borrowed")
+        padded = self._padded(rows, lookback)
+        return padded.withColumns(columns(self._window())).where("NOT _borrowed").drop(_PIECE, "_borrowed")
+
+    def swept(self, rows: DataFrame, lookback: int, names: Sequence[str], compute: Sweep) -> DataFrame:
+        """Like ``windowed``, for double columns that NumPy computes from batches of sorted rows.
+
+        ``compute`` gets a batch, which starts ``lookback`` rows early, and how many earlier rows of its own
+        series each row has in it. It returns an array for each of ``names``, with NaN for null.
+        """
+        padded = self._padded(rows, lookback) if self.n_cuts else rows
+        ordered = padded.repartition(*self._group).sortWithinPartitions(*self._group, *self.order)
+        schema = StructType([*padded.schema.toNullable(), *(StructField(name, DoubleType()) for name in names)])
+        task = partial(_sweep_batches, padded.columns, self._group, lookback, list(names), compute)
+        # Positional names, because sensor names with dots do not survive the hand-over to Python.
+        result = ordered.toDF(*(f"_{index}" for index, _ in enumerate(padded.columns))).mapInArrow(task, schema)
+        return result.where("NOT _borrowed").drop(_PIECE, "_borrowed") if self.n_cuts else result
 
     def numbered(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """Add ``row_no``, counting from 1, and ``series_rows``, the last such number.
@@ -194,6 +228,10 @@ class Series:
             return side
         return side.withColumn(_PIECE, F.explode(F.sequence(self._first_piece(), self._last_piece())))
 
+    def _padded(self, rows: DataFrame, lookback: int) -> DataFrame:
+        placed = self._placed(rows).withColumn("_borrowed", F.lit(False))
+        return placed.unionByName(self._borrowed(placed, lookback)) if lookback else placed
+
     def _last_rows(self, rows: DataFrame, group: Sequence[str], count: int) -> DataFrame:
         from_end = F.row_number().over(Window.partitionBy(*group).orderBy(*map(F.desc, self.order)))
         return rows.withColumn("_from_end", from_end).where(f"_from_end <= {count:d}").drop("_from_end")
