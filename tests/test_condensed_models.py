@@ -1,0 +1,180 @@
+"""Trees, boosting and kernel regression: against plain versions on the rows, and by held-out accuracy."""
+
+from dataclasses import replace
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, loaded_rows, r_squared, tuned
+from wearline.models import CondensedModels, Task, catalog, condensed
+from wearline.models.tournament import hold_tournament
+from wearline.operators.series import Series
+from wearline.queries import regressors
+from wearline.queries.common import split_history
+from wearline.schema import RIG_SENSORS
+from wearline.workflow import Target
+
+TASK = Task((Target("y", ("a", "b")),))
+EVERY_LEARNER = (*catalog.TREE_CANDIDATES, catalog.SVR, catalog.BOOST_HISTOGRAM, catalog.BOOST_SLOW)
+
+
+def table_of(spark, x, y, machine=1):
+    columns = {"reading_id": np.arange(len(y)), "equipment_id": np.resize(machine, len(y)), "a": x[:, 0], "b": x[:, 1]}
+    return spark.createDataFrame(pa.table({**columns, "y": y}))
+
+
+def fitted_values(rows, candidates, task=TASK):
+    models = CondensedModels.fit(rows, task, candidates)
+    predictions = models.predict(rows, Series.of(rows) if task.keys else None).toPandas()
+    return predictions.pivot(index="reading_id", columns="model", values="predicted")
+
+
+@pytest.fixture
+def coarse_rows():
+    """Few enough distinct values that binning loses nothing."""
+    random = np.random.default_rng(1)
+    x = random.integers(0, 9, (600, 2)).astype(float)
+    return x, np.floor(4 * np.sin(x[:, 0]) + x[:, 0] * x[:, 1] / 3 + random.normal(0, 2, len(x)))
+
+
+def plain_tree(x, y, weight, depth, min_rows=1):
+    """Each row's fitted value, trying every split of every node."""
+
+    def error(side):
+        return weight[side] @ (y[side] - np.average(y[side], weights=weight[side])) ** 2
+
+    splits = [values <= cut for values in x.T for cut in np.unique(values)] if depth else []
+    splits = [left for left in splits if min(left.sum(), (~left).sum()) >= min_rows]
+    values = np.full(len(y), np.average(y, weights=weight))
+    if splits:
+        left = min(splits, key=lambda left: error(left) + error(~left))
+        for side in (left, ~left):
+            values[side] = plain_tree(x[side], y[side], weight[side], depth - 1, min_rows)
+    return values
+
+
+def test_trees_and_boosting_equal_their_plain_versions(spark, coarse_rows):
+    x, y = coarse_rows
+    boosted = np.full(len(y), y.mean())
+    for _ in range(10):
+        boosted += 0.1 * plain_tree(x, y - boosted, np.ones(len(y)), 5, min_rows=20)
+    weight, answers, votes = np.ones(len(y)), [], []
+    for _ in range(7):
+        answers.append(plain_tree(x, y, weight, 3))
+        loss = np.abs(y - answers[-1]) / np.abs(y - answers[-1]).max()
+        beta = 1 / (1 / np.average(loss, weights=weight) - 1)
+        votes.append(-np.log(beta))
+        weight = weight * beta ** (1 - loss)
+    median = np.quantile(answers, 0.5, axis=0, weights=votes, method="inverted_cdf")
+
+    candidates = [replace(catalog.TREE, max_depth=4), replace(catalog.BOOST_HISTOGRAM, n_trees=10)]
+    fitted = fitted_values(table_of(spark, x, y), [*candidates, replace(catalog.ADABOOST, n_trees=7)])
+    np.testing.assert_allclose(fitted.tree, plain_tree(x, y, np.ones(len(y)), 4), atol=1e-5)
+    np.testing.assert_allclose(fitted.boost_histogram, boosted, atol=1e-5)
+    np.testing.assert_allclose(fitted.adaboost, median, atol=1e-5)
+
+
+def exact_svr(x, y, queries, cost=1.0, epsilon=0.1):
+    """The dual problem with the full kernel, by sequential minimal optimisation."""
+
+    def kernel(first, second):
+        return np.exp(-((first[:, None] - second) ** 2).sum(axis=2) / (x.shape[1] * x.var()))
+
+    gram, dual, error = kernel(x, x), np.zeros(len(y)), y.copy()
+    while True:
+        rise = np.where(dual < cost, error - np.where(dual >= 0, epsilon, -epsilon), -np.inf)
+        fall = np.where(dual > -cost, error - np.where(dual > 0, epsilon, -epsilon), np.inf)
+        i, j = rise.argmax(), fall.argmin()
+        if rise[i] - fall[j] < 1e-3:
+            return kernel(queries, x) @ dual + (rise[i] + fall[j]) / 2
+        room = min(cost - dual[i] if dual[i] >= 0 else -dual[i], dual[j] if dual[j] > 0 else cost + dual[j])
+        step = min((rise[i] - fall[j]) / max(2 - 2 * gram[i, j], 1e-12), room)
+        dual[[i, j]] += step, -step
+        error -= step * (gram[i] - gram[j])
+
+
+def test_support_vectors_are_close_to_the_exact_solution(spark, small_fleet):
+    rows = loaded_rows(small_fleet, "rig_history")
+    train, test = (rows[rows.is_test == side][list(RIG_SENSORS)].to_numpy() for side in (False, True))
+    predicted = regressors.fit_svr(spark, small_fleet).toPandas().sort_values("reading_id").predicted
+    gap = predicted - exact_svr(train[:, :-1], train[:, -1], test[:, :-1])
+    assert np.sqrt(np.mean(gap**2)) < 0.02 * test[:, -1].std()
+
+    x = np.random.default_rng(2).normal(size=(500, 2))
+    y = np.sin(2 * x[:, 0]) + x[:, 1] ** 2 + np.random.default_rng(3).normal(0, 0.2, len(x))
+    gap = fitted_values(table_of(spark, x, y), [catalog.SVR]).svr - exact_svr(x, y, x)
+    assert np.sqrt(np.mean(gap**2)) < 0.02 * y.std()
+
+
+def test_fitting_across_the_cluster_equals_fitting_in_a_task(spark, coarse_rows):
+    rows, task = table_of(spark, *coarse_rows, machine=[1] * 19 + [2]), replace(TASK, keys=("equipment_id",))
+    candidates = [
+        replace(catalog.TREE, max_depth=3),
+        replace(catalog.BOOST_SLOW, n_trees=3, depth=2),
+        replace(catalog.ADABOOST, n_trees=3, depth=2),
+        replace(catalog.SVR, max_iterations=5),
+    ]
+    in_task = fitted_values(rows, candidates, task)
+    with tuned(spark, maxTaskCells=300):
+        pd.testing.assert_frame_equal(fitted_values(rows, candidates, task), in_task, atol=1e-3)
+
+
+def test_models_too_large_to_broadcast_predict_the_same(spark, coarse_rows, cut_finely, monkeypatch):
+    rows = table_of(spark, *coarse_rows)
+    models = CondensedModels.fit(rows, TASK, [catalog.FOREST])
+    broadcast = models.predict(rows, None)
+    monkeypatch.setattr(condensed, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(models.predict(rows, None), broadcast)
+
+
+def test_lone_rows_and_stuck_sensors_give_constant_models(spark):
+    x = np.array([[1.0, 2.0], *[[step, -step] for step in range(30)], *[[5.0, 5.0]] * 30])
+    y = np.array([7.1, *[0.1] * 30, *[1.0, 3.0] * 15])
+    rows, task = table_of(spark, x, y, [1] + [2] * 30 + [3] * 30), replace(TASK, keys=("equipment_id",))
+    fitted = fitted_values(rows, EVERY_LEARNER, task)
+    assert (fitted[:31].to_numpy() == y[:31, None]).all()
+    assert (fitted[31:].nunique() == 1).all() and fitted[31:].stack().between(1, 3).all()
+    assert {row.weight for row in CondensedModels.fit(rows, task, EVERY_LEARNER).weights().collect()} == {0}
+
+
+def test_held_out_rows_do_not_influence_a_fit(spark, small_fleet):
+    rows = split_history(spark, small_fleet)
+    tampered = rows.withColumn("flow", F.expr("if(split = 'test', -flow, flow)"))
+    candidates = [*EVERY_LEARNER, catalog.LINEAR, catalog.KNN]
+    honest, misled = (hold_tournament(table, regressors.FLOW, candidates).predictions for table in (rows, tampered))
+    assert_same_rows(misled.drop("actual"), honest.drop("actual"))
+
+
+@pytest.mark.parametrize(
+    ("name", "least_r2", "averages"),
+    [("tree", 0.9, True), ("forest", 0.93, True), ("gbt", 0.94, False), ("adaboost", 0.9, True), ("bagging", 0.93, True)],
+)
+def test_flow_models_predict_held_out_readings(spark, fleet, name, least_r2, averages):
+    rows = loaded_rows(fleet, "rig_history")
+    train, test = rows[~rows.is_test], rows[rows.is_test]
+    result = getattr(regressors, f"fit_{name}")(spark, fleet).toPandas().sort_values("reading_id")
+    assert result.actual.tolist() == test.flow.tolist()
+    assert r_squared(result.actual, result.predicted) >= least_r2
+    assert not averages or result.predicted.between(train.flow.min(), train.flow.max()).all()
+
+
+@pytest.mark.parametrize("name", ["depthwise", "histogram", "slow"])
+def test_motor_load_models_predict_later_readings(spark, fleet, name):
+    rows = pd.read_parquet(f"{fleet}/rig_history.parquet").replace([np.inf, -np.inf], np.nan).dropna()
+    machines = rows[rows.temperature != 0].sort_values(["read_at", "reading_id"]).groupby("equipment_id")
+    later = pd.concat(series[4 * len(series) // 5 :] for _, series in machines).sort_values("reading_id")
+    result = getattr(regressors, f"fit_boost_{name}")(spark, fleet).toPandas().sort_values("reading_id")
+    assert result.actual.tolist() == (later.motor_current * later.voltage / later.temperature).tolist()
+    assert r_squared(result.actual, result.predicted) >= 0.75
+
+
+def test_importances_favour_the_most_correlated_sensor(spark, fleet):
+    rows = loaded_rows(fleet, "rig_history")
+    closest = rows[~rows.is_test][list(RIG_SENSORS)].corr().flow.drop("flow").abs().idxmax()
+    shares = regressors.tree_importances(spark, fleet).toPandas().pivot(index="predictor", columns="model").importance
+    assert shares.shape == (5, 5) and (shares >= 0).all(axis=None)
+    np.testing.assert_allclose(shares.sum(), 1)
+    assert set(shares.idxmax()) == {closest}

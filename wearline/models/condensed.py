@@ -63,15 +63,10 @@ def _fit_in_tasks(cells: DataFrame, profiles: DataFrame, task: Task, learners: S
         rows = [{**about, **_part_row(target.name, learner, shard, grid)} for learner in shares[about["share"]]]
         return pa.Table.from_pylist(rows, arrow_schema)
 
-    group = [*task.keys, "target_no", "share"]
     problems = profiles.withColumn("target_no", F.expr(f"explode(sequence(0, {len(task.targets) - 1}))"))
-    left, right = (
-        side.withColumn("share", F.expr(f"explode(sequence(0, {len(shares) - 1}))"))
-        .repartition(2 * parallelism(cells.sparkSession), *group)
-        .groupBy(*group)
-        for side in (cells, problems)
-    )
-    return left.cogroup(right).applyInArrow(fit, schema)
+    sides = (side.withColumn("share", F.expr(f"explode(sequence(0, {len(shares) - 1}))")) for side in (cells, problems))
+    by_share = Series((*task.keys, "target_no", "share"), ())
+    return by_share.cogroup(*sides, 2 * parallelism(cells.sparkSession)).applyInArrow(fit, schema)
 
 
 def _load_shard(grid: Grid, shard: int, rows: Iterable[Row]) -> Iterator[Cells]:

@@ -92,7 +92,7 @@ class Series:
             return uncut
 
         stride = min(SAMPLES_PER_PIECE, piece_rows)
-        sample = rows.select(uncut._point().alias("point")).sample(stride / piece_rows, seed=0)
+        sample = rows.select(uncut._point().alias("point")).sample(fraction=stride / piece_rows, seed=1)
         rank = F.row_number().over(Window.partitionBy("point.key").orderBy("point.place"))
         chosen = sample.withColumn("rank", rank).where(F.col("rank") % stride == 0)
         n_cuts, text = chosen.agg(F.count("*"), F.to_json(F.collect_list("point"), _FULL_PRECISION)).first()
@@ -178,13 +178,15 @@ class Series:
         """Join a table with a few rows per series, salting long series by piece. Spark picks the join strategy."""
         return self._placed(rows).join(self._copied(side), [*self._group, *also_on], how).drop(_PIECE)
 
-    def cogroup(self, rows: DataFrame, side: DataFrame) -> PandasCogroupedOps:
-        """Pair each piece of ``rows`` with its series' rows of ``side``, for compute-heavy work in Python."""
-        tasks = parallelism(rows.sparkSession)
-        left, right = (
-            table.repartition(tasks, *self._group).groupBy(*self._group)
-            for table in (self._placed(rows), self._copied(side))
-        )
+    def cogroup(self, rows: DataFrame, side: DataFrame, tasks: int | None = None) -> PandasCogroupedOps:
+        """Pair each piece of ``rows`` with its series' rows of ``side``, for compute-heavy work in Python.
+
+        The number of tasks is fixed, since adaptive execution would merge them by bytes and not by work.
+        """
+        tasks = tasks or parallelism(rows.sparkSession)
+        # Renaming gives the side columns of its own, even if it was derived from ``rows``.
+        tables = (self._placed(rows), self._copied(side.toDF(*side.columns)))
+        left, right = (table.repartition(tasks, *self._group).groupBy(*self._group) for table in tables)
         return left.cogroup(right)
 
     @property

@@ -134,7 +134,7 @@ def score_pump_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "pump_readings")
     machines = Series.of(readings)
     features = materialize(derive(readings, PUMP_STAGES, machines))
-    check = Check(StoredAgents(read_table(spark, data_dir, "stored_models")), features, machines, machines)
+    check = Check(StoredAgents(read_table(spark, data_dir, "stored_models")), features, machines)
     store = score_agents(readings.select(MACHINE).distinct(), [check], scratch_folder(spark, "pump-results"))
     return (
         store.read("diagnosis")

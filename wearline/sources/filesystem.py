@@ -21,6 +21,15 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def any_data_file(self) -> str | None:
+        """The name of some file at or below this path that Spark would read."""
+        files = self._system.listFiles(self._path, True) if self.exists() else None
+        while files is not None and files.hasNext():
+            name = files.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name
+        return None
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._system.exists(self._path)

@@ -22,6 +22,8 @@ from wearline.sources.filesystem import SharedPath
 # An upserted table is rewritten whole once it is spread over this many folders, which keeps reads cheap.
 MAX_UPSERT_VERSIONS = 16
 
+# Folder names are URL-encoded, so any text works on any file system. This stands for the empty text.
+_EMPTY_TEXT = "~"
 _TIMESTAMP = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -60,7 +62,8 @@ def _scan(spark: SparkSession, folder: str, table: _Table) -> DataFrame:
     if table.keys and len(table.versions) > 1:
         age = F.rank().over(Window.partitionBy(*table.keys).orderBy(F.desc("version")))
         rows = rows.withColumn("version", age).where("version = 1")
-    return rows.withColumns({name: F.url_decode(name) for name in table.partition_by}).to(schema.toNullable())
+    values = {name: F.expr(f"url_decode(replace({name}, '{_EMPTY_TEXT}'))") for name in table.partition_by}
+    return rows.withColumns(values).to(schema.toNullable())
 
 
 class Store:
@@ -135,7 +138,7 @@ class Commit:
         """Make ``rows`` the whole table, with one folder per value of the ``partition_by`` text columns."""
         version = self._new_version()
         (
-            rows.withColumns({column: F.url_encode(column) for column in partition_by})
+            rows.withColumns({by: F.expr(f"if({by} = '', '{_EMPTY_TEXT}', url_encode({by}))") for by in partition_by})
             .write.format(file_format)
             .options(**FORMAT_OPTIONS[file_format])
             .partitionBy(*partition_by)
