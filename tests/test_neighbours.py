@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import loaded_rows
-from wearline.models.neighbours import nearest_neighbours
+from wearline.models.neighbours import Search, nearest_neighbours
 from wearline.models.regions import nearest_points
 from wearline.queries import regressors
 from wearline.schema import RIG_SENSORS
@@ -42,7 +42,8 @@ def test_the_distributed_search_is_exact_for_piles_strays_and_sparse_groups(spar
         for number, position in enumerate(asked)
     ]
     tables = (spark.createDataFrame(pa.Table.from_pylist(rows)).repartition(3) for rows in (known, queries))
-    found = nearest_neighbours(*tables, ["kind"]).selectExpr("kind", "number", "neighbours.point_id").toPandas()
+    found = nearest_neighbours(*tables, ["kind"], Search(listed=True))
+    found = found.selectExpr("kind", "number", "neighbours.point_id").toPandas()
     for kind, rows in found.sort_values("number").groupby("kind"):
         _, expected = brute_force(points.get(kind, cloud[:0]), asked, 5)
         assert list(map(list, rows.point_id)) == expected.tolist()

@@ -24,13 +24,13 @@ def rows(spark):
 def cut(spark, rows):
     with tuned(spark, minPieceRows=1), configured(spark, {"spark.sql.shuffle.partitions": 32}):
         series = Series.of(rows)
-    assert series.n_cuts >= 5
+    assert series.cuts.count >= 5
     return series
 
 
 def test_short_series_are_left_whole(rows):
-    assert Series.of(rows).n_cuts == 0
-    assert Series.of(rows.where("false")).n_cuts == 0
+    assert Series.of(rows).cuts is None
+    assert Series.of(rows.where("false")).cuts is None
 
 
 @pytest.mark.parametrize(
@@ -44,13 +44,12 @@ def test_windows_and_row_numbers_continue_across_cuts(rows, cut, kept):
 
     rows = rows.where(kept)
     assert_same_rows(cut.windowed(rows, 7, columns), WHOLE.windowed(rows, 7, columns))
-    numbered = WHOLE.numbered(rows)
-    assert_same_rows(cut.numbered(rows).select(*numbered.columns), numbered)
+    assert_same_rows(cut.numbered(rows), WHOLE.numbered(rows))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_salted_join_equals_a_plain_one(spark, rows, cut, how):
-    side = spark.range(100).selectExpr("id div 2 AS equipment_id", "id AS model_id")
+    side = spark.range(100).selectExpr("int(id div 2) AS equipment_id", "id AS model_id")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert_same_rows(cut.join(rows, side, how), rows.join(side, "equipment_id", how))
 

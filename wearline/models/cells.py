@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wearline.functions.numeric import quoted
 from wearline.models.base import Candidate, Task
 from wearline.operators.series import Series
-from wearline.schema import READING_ID
+from wearline.schema import MACHINE, READING_ID
 from wearline.workflow import Target
 
 T = TypeVar("T")
@@ -37,6 +37,7 @@ TARGET_BANDS = 64
 # One row in this many is marked as spare, for learners that set rows aside to decide when to stop.
 SPARE_EVERY = 10
 _QUANTILE_ACCURACY = 1000
+_QUANTILE_SAMPLE = 30_000
 _STEPS_PER_CHECKPOINT = 10
 
 
@@ -57,9 +58,12 @@ def profile(train: DataFrame, task: Task) -> DataFrame:
     """
     steps = np.arange(1, _finest_bins(task)) / _finest_bins(task)
     quantiles = ", ".join(f"{level}D" for level in steps**2 * (3 - 2 * steps))
+    # A fleet has rows to spare, so its edges come from an even sample; every row still counts in the cells.
+    stride = 1 if task.keys else train.count() // _QUANTILE_SAMPLE + 1
+    sampled = f"FILTER (WHERE pmod(xxhash64({MACHINE}, {READING_ID}), {stride}) = 0)"
     entries = ", ".join(
-        f"struct(percentile_approx({name}, array({quantiles}), {_QUANTILE_ACCURACY}) AS edges, min({name}) AS low, "
-        f"max({name}) AS high, avg({name}) AS mean, var_pop({name}) AS variance)"
+        f"struct(percentile_approx({name}, array({quantiles}), {_QUANTILE_ACCURACY}) {sampled} AS edges, "
+        f"min({name}) AS low, max({name}) AS high, avg({name}) AS mean, var_pop({name}) AS variance)"
         for name in map(quoted, task.columns)
     )
     return train.groupBy(*task.keys).agg(F.expr(f"array({entries}) AS profile")).where("profile[0].low IS NOT NULL")
@@ -149,7 +153,7 @@ class Cells(NamedTuple):
 
     @classmethod
     def of(cls, table: pa.Table, grid: Grid, shard: int = 0) -> Cells:
-        """Load rows of ``condense``; ``bins`` and ``centres`` get one row per predictor."""
+        """Load rows of ``condense``. ``bins``, numbered through the grid, and ``centres`` get a row per predictor."""
         slots = range(len(grid.edges))
         order = np.lexsort([table[name].to_numpy() for name in ("label", *(f"bin_{i}" for i in slots))])
 
@@ -158,7 +162,8 @@ class Cells(NamedTuple):
 
         bins, centres = (np.stack([values(f"{prefix}_{i}") for i in slots]) for prefix in ("bin", "centre"))
         label, spare_label = (values(name).clip(grid.low, grid.high) - grid.mean for name in ("label", "spare_label"))
-        return cls(shard, bins.astype(np.intp), centres, values("n_rows"), label, values("n_spare"), spare_label)
+        bins = bins + np.arange(0, grid.edges.size, grid.edges.shape[1])[:, None]
+        return cls(shard, bins, centres, values("n_rows"), label, values("n_spare"), spare_label)
 
 
 class Shards(Protocol):

@@ -23,6 +23,7 @@ from wearline.operators.scoring import linear_predictions
 from wearline.operators.series import Series
 from wearline.session import materialize
 
+_MOMENTS = "n_train bigint, means array<double>, covariances array<double>, lows array<double>, highs array<double>"
 # Eigenvalues of a correlation matrix below this are floating-point noise: the predictors are dependent.
 _RANK_TOLERANCE = 1e-11
 _OPTIMALITY_TOLERANCE = 1e-10
@@ -30,26 +31,47 @@ _MAX_SWEEPS = 20_000
 _SWEEPS_PER_CHECK = 10
 
 
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce batches of readings, or of such summaries, to one row of moments, merging as Chan et al. do."""
+    count, means, scatter, lows, highs = 0, 0.0, 0.0, np.inf, -np.inf
+    for batch in filter(len, batches):
+        if "covariances" in batch.column_names:
+            counts, (centres, within, least, most) = batch["n_train"].to_numpy(), map(to_matrix, batch.columns[1:])
+            scatter = scatter + counts @ within
+        else:
+            counts = np.ones(len(batch), np.int64)
+            centres = least = most = np.stack([values.to_numpy() for values in batch.columns]).T
+        added = int(counts.sum())
+        mean = counts @ centres / added
+        offsets, shift = centres - mean, mean - means
+        between = (offsets.T * counts) @ offsets + np.outer(shift, shift) * (count * added / (count + added))
+        count, scatter = count + added, scatter + between[np.triu_indices(len(mean))]
+        means = means + shift * (added / count)
+        lows, highs = np.minimum(lows, least.min(axis=0)), np.maximum(highs, most.max(axis=0))
+    if count:
+        row = {"n_train": count, "means": means, "covariances": scatter / count, "lows": lows, "highs": highs}
+        yield pa.RecordBatch.from_pylist([row])
+
+
 def moments(rows: DataFrame, task: Task) -> DataFrame:
-    """Per group: ``n_train`` and arrays of the means, extremes and covariances of the task's columns.
+    """Per group: ``n_train`` and arrays of the means, covariances and extremes of the task's columns.
 
-    These are ordinary aggregates, so ``rows`` may also be a stream.
+    With keys these are ordinary aggregates, so ``rows`` may also be a stream. Fleet-wide, each partition is
+    reduced by matrix products instead, which stays fast for hundreds of column pairs.
     """
     names = [quoted(name) for name in task.columns]
-    covariances = ", ".join(f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(names, 2))
-    per_column = {"avg": "means", "min": "lows", "max": "highs"}
-    return (
-        rows.groupBy(*task.keys)
-        .agg(
-            F.expr("count(*) AS n_train"),
-            F.expr(f"array({covariances}) AS covariances"),
-            *(
-                F.expr(f"array({', '.join(f'{aggregate}({name})' for name in names)}) AS {label}")
-                for aggregate, label in per_column.items()
-            ),
-        )
-        .where("n_train > 0")
-    )
+    if not task.keys:
+        values = rows.selectExpr(*(f"{name} AS _{index}" for index, name in enumerate(names)))
+        return values.mapInArrow(_summarise, _MOMENTS).repartition(1).mapInArrow(_summarise, _MOMENTS)
+    pairs = combinations_with_replacement(names, 2)
+    arrays = {
+        "means": (f"sum({name}) / count(*)" for name in names),
+        "covariances": (f"var_pop({a})" if a == b else f"covar_pop({a}, {b})" for a, b in pairs),
+        "lows": (f"min({name})" for name in names),
+        "highs": (f"max({name})" for name in names),
+    }
+    aggregates = (F.expr(f"array({', '.join(entries)}) AS {name}") for name, entries in arrays.items())
+    return rows.groupBy(*task.keys).agg(F.expr("count(*) AS n_train"), *aggregates)
 
 
 def _smallest_solution(gram: np.ndarray, pull: np.ndarray) -> np.ndarray:

@@ -41,9 +41,9 @@ class _Sample(NamedTuple):
 
 
 class _Trees(NamedTuple):
-    """Trees grown side by side: (predictor, last bin on the left) per level, leaf values, and gain per predictor."""
+    """Trees grown side by side: per level each node's last bin on the left, leaf values, and gain per predictor."""
 
-    levels: list[tuple[np.ndarray, np.ndarray]]
+    levels: list[np.ndarray]
     leaves: np.ndarray
     gains: np.ndarray
 
@@ -65,12 +65,11 @@ def _all_rows(cells: Cells) -> _Sample:
 
 
 def _histogram(sample: _Sample, n_nodes: int, n_bins: int) -> np.ndarray:
-    """Weight and weighted label, as real and imaginary part, by node, predictor and bin."""
-    width = len(sample.bins)
-    histogram = np.zeros((n_nodes, width, n_bins), complex)
-    amounts, first_slot = sample.weight * (1 + 1j * sample.label), sample.node * (width * n_bins)
-    for predictor, bins in enumerate(sample.bins):
-        np.add.at(histogram.ravel()[predictor * n_bins :], first_slot + bins, amounts)
+    """Weight and weighted label, as real and imaginary part, by node and bin."""
+    amounts = np.empty(sample.bins.shape, complex)
+    amounts.real, amounts.imag = sample.weight, sample.weight * sample.label
+    histogram = np.zeros(n_nodes * n_bins, complex)
+    np.add.at(histogram, (sample.node * n_bins + sample.bins).ravel(), amounts.ravel())
     return histogram
 
 
@@ -82,25 +81,26 @@ def _descend(sample: _Sample, predictor: np.ndarray, cut: np.ndarray) -> _Sample
 
 def _grow(samples: Shards, grid: Grid, n_trees: int, depth: int, min_leaf_weight: float) -> tuple[_Trees, Shards]:
     """Grow trees by least squares, one pass per level. The returned samples know their leaves."""
-    levels, gains, (width, n_bins) = [], 0.0, grid.edges.shape
+    width, bins_each = grid.edges.shape
+    levels, gains = [], np.zeros(n_trees * width)
     for level in range(depth):
         nodes = np.arange(n_trees << level)
-        left = samples.reduce(partial(_histogram, n_nodes=len(nodes), n_bins=n_bins)).cumsum(axis=2)
-        whole = left[:, :, -1:]
-        right_weight = whole.real - left.real
-        excess = left.imag * whole.real - left.real * whole.imag
-        excess *= np.minimum(left.real, right_weight) >= min_leaf_weight
-        gain = (excess * excess / (left.real * right_weight * whole.real + 1e-300)).reshape(len(nodes), -1)
-        best = gain.argmax(axis=1)
-        gain = gain[nodes, best]
-        predictor, cut = best // n_bins, np.where(gain > 0, best % n_bins, n_bins - 1)
-        gains = gains + np.bincount((nodes >> level) * width + predictor, gain, n_trees * width)
-        levels.append((predictor, cut))
+        histogram = samples.reduce(partial(_histogram, n_nodes=len(nodes), n_bins=grid.edges.size))
+        left = histogram.reshape(-1, bins_each).cumsum(axis=1)
+        left, right = left.ravel(), (left[:, -1:] - left).ravel()
+        excess = left.imag * right.real - left.real * right.imag
+        excess *= np.minimum(left.real, right.real) >= min_leaf_weight
+        gain = excess * excess / (left.real * right.real * (left.real + right.real) + 1e-300)
+        first_bin = nodes * grid.edges.size
+        cut = gain.reshape(len(nodes), -1).argmax(axis=1)
+        gain = gain.take(first_bin + cut)
+        cut[gain == 0] = bins_each - 1
+        predictor = cut // bins_each
+        np.add.at(gains, (nodes >> level) * width + predictor, gain)
+        levels.append(cut)
         samples = samples.map(partial(_descend, predictor=predictor, cut=cut))
-    sums = np.empty(2 * len(nodes), complex)
-    sums[::2] = left[nodes, predictor, cut]
-    sums[1::2] = left[nodes, predictor, -1] - sums[::2]
-    leaves = np.divide(sums.imag, sums.real, out=np.zeros(len(sums)), where=sums.real > 0)
+    sums = np.array([left.take(first_bin + cut), right.take(first_bin + cut)]).ravel("F")
+    leaves = sums.imag / np.where(sums.real > 0, sums.real, np.inf)
     return _Trees(levels, leaves, gains.reshape(n_trees, width)), samples
 
 
@@ -112,9 +112,8 @@ def _shares(gains: np.ndarray) -> np.ndarray:
 
 def _encode(grown: Sequence[_Trees], grid: Grid) -> bytes:
     """The splits of all trees, level after level, followed by their leaves."""
-    by_level = [level for levels in zip(*(trees.levels for trees in grown)) for level in levels]
-    predictor, cut = map(np.concatenate, zip(*by_level))
-    splits = np.rec.fromarrays([predictor, grid.edges[predictor, cut]], dtype=_SPLIT)
+    cuts = np.concatenate([level for levels in zip(*(trees.levels for trees in grown)) for level in levels])
+    splits = np.rec.fromarrays([cuts // grid.edges.shape[1], grid.edges.take(cuts)], dtype=_SPLIT)
     return splits.tobytes() + np.concatenate([trees.leaves for trees in grown]).astype(_LEAF).tobytes()
 
 

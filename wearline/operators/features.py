@@ -263,7 +263,7 @@ def derive(rows: DataFrame, stages: Sequence[Stage], series: Series | None = Non
         shuffled = False
         for stage in stages:
             # A cut series reads its input twice per stage, which must not repeat the stages before.
-            if stage.reads_series and shuffled and layout.n_cuts:
+            if stage.reads_series and shuffled and layout.cuts:
                 part = materialize(part)
             part = stage.apply(part, layout)
             shuffled |= stage.reads_series

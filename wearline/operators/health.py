@@ -45,7 +45,7 @@ def is_red() -> Column:
 
 def with_batches(rows: DataFrame, series: Series, size: int, within: Sequence[str] = ()) -> DataFrame:
     """Number each series' consecutive runs of ``size`` rows as ``batch_no``, from 0. The last may be short."""
-    numbered = series.numbered(rows, within)
+    numbered = series.numbered(series.pinned(rows), within)
     return numbered.selectExpr("* EXCEPT (row_no, series_rows)", f"(row_no - 1) div {size:d} AS batch_no")
 
 

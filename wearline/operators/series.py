@@ -7,9 +7,10 @@ joins exact across the cuts. When no series is long, each method is just the pla
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ SAMPLES_PER_PIECE = 32
 Batches = Iterator[pa.RecordBatch]
 Sweep = Callable[[pa.RecordBatch, np.ndarray], Iterable[np.ndarray]]
 
-_PIECE = "_piece"
 _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_cut_numbers = itertools.count()
 
 
 def time_order() -> list[Column | str]:
@@ -39,9 +40,67 @@ def time_order() -> list[Column | str]:
     return [F.isnull(READ_AT), READ_AT, READING_ID]
 
 
-def _tuple(parts: Sequence[Column | str]) -> Column:
-    columns = [F.col(part) if isinstance(part, str) else part for part in parts]
-    return F.struct(*(part.alias(f"_{index}") for index, part in enumerate(columns)))
+@dataclass(frozen=True, eq=False)
+class Cuts:
+    """Where long series are cut: a constant sorted array of points, each a key's hash and a place in its order.
+
+    A row's piece is the number of cuts up to its own ``point``, or 0 if its series is not long.
+    """
+
+    points: Column
+    count: int
+    key: Column
+    point: Column
+    is_long: Column
+    column: str
+
+    @classmethod
+    def sampled(cls, rows: DataFrame, series: Series, piece_rows: int) -> Cuts | None:
+        """Cut about every ``piece_rows`` rows of a series, going by a sample of a few rows per piece."""
+        key = f"xxhash64({', '.join(map(quoted, series.keys))})"
+        places = (F.col(part) if isinstance(part, str) else part for part in series.order)
+        point = F.struct(F.expr(f"{key} AS key"), *(part.alias(f"place_{index}") for index, part in enumerate(places)))
+        stride = min(SAMPLES_PER_PIECE, piece_rows)
+        sample = rows.select(point.alias("point")).sample(fraction=stride / piece_rows, seed=1)
+        count, long_keys, text = (
+            sample.selectExpr("point", "row_number() OVER (PARTITION BY point.key ORDER BY point) AS rank")
+            .where(f"rank % {stride} = 0")
+            .agg(F.count("*"), F.collect_set("point.key"), F.to_json(F.collect_list("point"), _FULL_PRECISION))
+            .first()
+        )
+        if not count:
+            return None
+        point_type = sample.schema.toNullable()["point"].dataType
+        points = F.sort_array(F.from_json(F.lit(text), ArrayType(point_type), _FULL_PRECISION))
+        is_long = F.expr(f"{key} IN ({', '.join(f'{value}L' for value in long_keys)})")
+        return cls(points, count, F.expr(key), point.cast(point_type), is_long, f"_piece_{next(_cut_numbers)}")
+
+    @cached_property
+    def piece(self) -> Column:
+        """The piece that a row lies in."""
+        return self._count(self.point, lambda cut, point: cut <= point)
+
+    @cached_property
+    def first_piece(self) -> Column:
+        """The first piece of a row's series, which needs only the row's keys."""
+        return self._count(self.key, lambda cut, key: cut["key"] < key)
+
+    @cached_property
+    def last_piece(self) -> Column:
+        """The last piece of a row's series."""
+        return self._count(self.key, lambda cut, key: cut["key"] <= key)
+
+    def _count(self, probe: Column, precedes: Callable[[Column, Column], Column]) -> Column:
+        """How many cuts precede ``probe``, by a binary search that the rows of short series skip."""
+        steps = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
+
+        def search(value: Column) -> Column:
+            def advance(count: Column, step: Column) -> Column:
+                return F.when(precedes(F.get(self.points, count + step - 1), value), count + step).otherwise(count)
+
+            return F.aggregate(steps, F.lit(0), advance)
+
+        return F.coalesce(F.when(self.is_long, F.transform(F.array(probe), search)[0]), F.lit(0))
 
 
 def _sweep_batches(
@@ -54,9 +113,8 @@ def _sweep_batches(
         position = np.arange(len(rows))
         keys = np.stack([rows[key].dictionary_encode(null_encoding="encode").indices.to_numpy() for key in group])
         depth = position - np.maximum.accumulate(position * np.diff(keys, prepend=0).any(axis=0))
-        for name, values in zip(names, compute(rows, depth)):
-            fresh = fresh.append_column(name, pa.array(values[-len(fresh) :], from_pandas=True))
-        yield fresh
+        added = [pa.array(values[-len(fresh) :], from_pandas=True) for values in compute(rows, depth)]
+        yield pa.RecordBatch.from_arrays([*fresh.columns, *added], [*columns, *names])
         earlier = rows.slice(max(len(rows) - lookback, 0))
 
 
@@ -64,63 +122,46 @@ def _sweep_batches(
 class Series:
     """Rows that share ``keys``, in the ascending and total ``order``.
 
-    ``cuts`` is a constant sorted array of (key, place) points, each of which starts a new piece. Any cuts give
-    the same results, so those measured on a table also serve every table derived from it.
+    Any ``cuts`` give the same results, so those measured on a table also serve every table derived from it.
     """
 
     keys: tuple[str, ...]
     order: tuple[Column | str, ...]
-    cuts: Column | None = None
-    n_cuts: int = 0
+    cuts: Cuts | None = None
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str] = (MACHINE,),
-        order: Sequence[Column | str] = (READING_ID,),
+        cls, rows: DataFrame, keys: Sequence[str] = (MACHINE,), order: Sequence[Column | str] = (READING_ID,)
     ) -> Series:
-        """Count the series in ``rows`` and, from a sample of bounded size, place cuts in the long ones."""
+        """Count the series in ``rows``, which reads only their keys, and cut those that would overload a task."""
         spark = rows.sparkSession
-        uncut = cls(tuple(keys), tuple(order))
+        whole = cls(tuple(keys), tuple(order))
         total, longest = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
         if not total:
-            return uncut
-        fair_share = min(total // (2 * parallelism(spark)), MAX_PIECE_ROWS)
+            return whole
+        fair_share = min(total // (4 * parallelism(spark)), MAX_PIECE_ROWS)
         piece_rows = max(fair_share, total // MAX_CUTS, setting(spark, "minPieceRows"))
-        if longest <= piece_rows:
-            return uncut
+        return whole if longest <= piece_rows else replace(whole, cuts=Cuts.sampled(rows, whole, piece_rows))
 
-        stride = min(SAMPLES_PER_PIECE, piece_rows)
-        sample = rows.select(uncut._point().alias("point")).sample(fraction=stride / piece_rows, seed=1)
-        rank = F.row_number().over(Window.partitionBy("point.key").orderBy("point.place"))
-        chosen = sample.withColumn("rank", rank).where(F.col("rank") % stride == 0)
-        n_cuts, text = chosen.agg(F.count("*"), F.to_json(F.collect_list("point"), _FULL_PRECISION)).first()
-        cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["point"].dataType), _FULL_PRECISION))
-        return replace(uncut, cuts=cuts, n_cuts=n_cuts)
+    def pinned(self, rows: DataFrame) -> DataFrame:
+        """Attach each row's piece as a working column, so that the joins and windows to come share one shuffle."""
+        if not self.cuts or self.cuts.column in rows.columns:
+            return rows
+        return rows.withColumn(self.cuts.column, self.cuts.piece)
 
     def separately(self, rows: DataFrame, work: Callable[[DataFrame, Series], DataFrame]) -> DataFrame:
-        """Run several series operations in a row, apart for short and long series.
-
-        The short ones then share a single shuffle, however many steps ``work`` takes.
-        """
-        if not self.n_cuts:
+        """Run a chain of window steps apart for short and long series; the short ones then share one shuffle."""
+        if not self.cuts:
             return work(rows, self)
-        is_long = self._is_long()
-        short = work(rows.where(~is_long), Series(self.keys, self.order))
-        return short.unionByName(work(rows.where(is_long), self))
+        short = work(rows.where(~self.cuts.is_long), replace(self, cuts=None))
+        return short.unionByName(self._like(rows, work(self.pinned(rows.where(self.cuts.is_long)), self)))
 
-    def windowed(
-        self, rows: DataFrame, lookback: int, columns: Callable[[WindowSpec], dict[str, Column]]
-    ) -> DataFrame:
+    def windowed(self, rows: DataFrame, lookback: int, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
         """Add window ``columns`` that read at most ``lookback`` rows before the current one.
 
         Each piece borrows that many rows from the pieces before it and discards them afterwards.
         """
-        if not self.n_cuts:
-            return rows.withColumns(columns(self._window()))
-        padded = self._padded(rows, lookback)
-        return padded.withColumns(columns(self._window())).where("NOT _borrowed").drop(_PIECE, "_borrowed")
+        return self._unpadded(rows, self._padded(rows, lookback).withColumns(columns(self._window())))
 
     def swept(self, rows: DataFrame, lookback: int, names: Sequence[str], compute: Sweep) -> DataFrame:
         """Like ``windowed``, for double columns that NumPy computes from batches of sorted rows.
@@ -128,40 +169,46 @@ class Series:
         ``compute`` gets a batch, which starts ``lookback`` rows early, and how many earlier rows of its own
         series each row has in it. It returns an array for each of ``names``, with NaN for null.
         """
-        padded = self._padded(rows, lookback) if self.n_cuts else rows
-        ordered = padded.repartition(*self._group).sortWithinPartitions(*self._group, *self.order)
+        padded = self._padded(rows, lookback)
+        ordered = padded.repartition(parallelism(rows.sparkSession), *self._group)
+        ordered = ordered.sortWithinPartitions(*self._group, *self.order)
         schema = StructType([*padded.schema.toNullable(), *(StructField(name, DoubleType()) for name in names)])
         task = partial(_sweep_batches, padded.columns, self._group, lookback, list(names), compute)
         # Positional names, because sensor names with dots do not survive the hand-over to Python.
-        result = ordered.toDF(*(f"_{index}" for index, _ in enumerate(padded.columns))).mapInArrow(task, schema)
-        return result.where("NOT _borrowed").drop(_PIECE, "_borrowed") if self.n_cuts else result
+        anonymous = ordered.toDF(*(f"_{index}" for index, _ in enumerate(padded.columns)))
+        return self._unpadded(rows, anonymous.mapInArrow(task, schema))
 
     def numbered(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """Add ``row_no``, counting from 1, and ``series_rows``, the last such number.
 
         ``within`` names columns with a few values, such as the agent, that are each counted on their own.
         """
-        local = {
-            "row_no": F.row_number().over(self._window(within)).cast("bigint"),
-            "series_rows": F.count("*").over(Window.partitionBy(*self._group, *within)),
-        }
-        if not self.n_cuts:
-            return rows.withColumns(local)
+        group, placed = [*self._group, *within], self.pinned(rows)
+        counted = placed.withColumns(
+            {
+                "row_no": F.row_number().over(self._window(within)).cast("bigint"),
+                "series_rows": F.count("*").over(Window.partitionBy(*group)),
+            }
+        )
+        if not self.cuts:
+            return counted
         whole = Window.partitionBy(*self.keys, *within)
-        sizes = self._placed(rows.where(self._is_long())).groupBy(*self._group, *within).count()
-        offsets = sizes.select(
-            *self._group,
-            *within,
-            (F.sum("count").over(whole.orderBy(_PIECE)) - F.col("count")).alias("_before"),
-            F.sum("count").over(whole).alias("_total"),
+        offsets = (
+            placed.where(self.cuts.is_long)
+            .groupBy(*group)
+            .count()
+            .select(
+                *group,
+                (F.sum("count").over(whole.orderBy(self.cuts.column)) - F.col("count")).alias("_before"),
+                F.sum("count").over(whole).alias("_total"),
+            )
         )
         # Only long series have offsets: at most two rows per cut for each value of ``within``.
-        joined = self._placed(rows).withColumns(local).join(F.broadcast(offsets), [*self._group, *within], "left")
-        overall = {
-            "row_no": F.expr("row_no + coalesce(_before, 0)"),
-            "series_rows": F.coalesce("_total", "series_rows"),
-        }
-        return joined.withColumns(overall).drop(_PIECE, "_before", "_total")
+        return counted.join(F.broadcast(offsets), group, "left").selectExpr(
+            *map(quoted, rows.columns),
+            "row_no + coalesce(_before, 0) AS row_no",
+            "coalesce(_total, series_rows) AS series_rows",
+        )
 
     def last_rows(self, rows: DataFrame, count: int) -> DataFrame:
         """The last ``count`` rows of every series. Spark discards nearly all others before it shuffles."""
@@ -169,14 +216,14 @@ class Series:
 
     def with_aggregate(self, rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
         """Give every row an aggregate of its whole series."""
-        if not self.n_cuts:
+        if not self.cuts:
             return rows.withColumn(name, aggregate.over(Window.partitionBy(*self.keys)))
         joined = self.join(rows, rows.groupBy(*self.keys).agg(aggregate.alias(name)))
         return joined.select(*map(quoted, [*rows.columns, name]))
 
     def join(self, rows: DataFrame, side: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
         """Join a table with a few rows per series, salting long series by piece. Spark picks the join strategy."""
-        return self._placed(rows).join(self._copied(side), [*self._group, *also_on], how).drop(_PIECE)
+        return self._like(rows, self.pinned(rows).join(self._copied(rows, side), [*self._group, *also_on], how))
 
     def cogroup(self, rows: DataFrame, side: DataFrame, tasks: int | None = None) -> PandasCogroupedOps:
         """Pair each piece of ``rows`` with its series' rows of ``side``, for compute-heavy work in Python.
@@ -185,71 +232,48 @@ class Series:
         """
         tasks = tasks or parallelism(rows.sparkSession)
         # Renaming gives the side columns of its own, even if it was derived from ``rows``.
-        tables = (self._placed(rows), self._copied(side.toDF(*side.columns)))
+        tables = (self.pinned(rows), self._copied(rows, side.toDF(*side.columns)))
         left, right = (table.repartition(tasks, *self._group).groupBy(*self._group) for table in tables)
         return left.cogroup(right)
 
     @property
     def _group(self) -> list[str]:
-        return [*self.keys, _PIECE] if self.n_cuts else list(self.keys)
+        return [*self.keys, self.cuts.column] if self.cuts else list(self.keys)
 
     def _window(self, within: Sequence[str] = ()) -> WindowSpec:
         return Window.partitionBy(*self._group, *within).orderBy(*self.order)
 
-    def _point(self) -> Column:
-        return F.struct(_tuple(self.keys).alias("key"), _tuple(self.order).alias("place"))
-
-    def _count_cuts(self, is_behind: Callable[[Column], Column]) -> Column:
-        """How many leading cuts satisfy ``is_behind``, by binary search."""
-        steps = F.lit([1 << bit for bit in reversed(range(self.n_cuts.bit_length()))])
-        return F.aggregate(
-            steps,
-            F.lit(0),
-            lambda count, step: F.when(is_behind(F.get(self.cuts, count + step - 1)), count + step).otherwise(count),
-        )
-
-    def _first_piece(self) -> Column:
-        return self._count_cuts(lambda cut: cut["key"] < _tuple(self.keys))
-
-    def _last_piece(self) -> Column:
-        return self._count_cuts(lambda cut: cut["key"] <= _tuple(self.keys))
+    def _like(self, rows: DataFrame, result: DataFrame) -> DataFrame:
+        """``result``, pinned only if ``rows`` was."""
+        return result.drop(self.cuts.column) if self.cuts and self.cuts.column not in rows.columns else result
 
-    def _continues_after(self, piece: Column) -> Column:
-        return F.get(self.cuts, piece)["key"].eqNullSafe(_tuple(self.keys))
-
-    def _is_long(self) -> Column:
-        return self._continues_after(self._first_piece())
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        if not self.n_cuts:
-            return rows
-        return rows.withColumn(_PIECE, self._count_cuts(lambda cut: cut <= self._point()))
-
-    def _copied(self, side: DataFrame) -> DataFrame:
-        if not self.n_cuts:
+    def _copied(self, rows: DataFrame, side: DataFrame) -> DataFrame:
+        if not self.cuts:
             return side
-        return side.withColumn(_PIECE, F.explode(F.sequence(self._first_piece(), self._last_piece())))
-
-    def _padded(self, rows: DataFrame, lookback: int) -> DataFrame:
-        placed = self._placed(rows).withColumn("_borrowed", F.lit(False))
-        return placed.unionByName(self._borrowed(placed, lookback)) if lookback else placed
+        # Long series are known by a hash of their keys, which depends on the keys' types.
+        side = side.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys})
+        return side.withColumn(self.cuts.column, F.explode(F.sequence(self.cuts.first_piece, self.cuts.last_piece)))
 
     def _last_rows(self, rows: DataFrame, group: Sequence[str], count: int) -> DataFrame:
         from_end = F.row_number().over(Window.partitionBy(*group).orderBy(*map(F.desc, self.order)))
         return rows.withColumn("_from_end", from_end).where(f"_from_end <= {count:d}").drop("_from_end")
 
-    def _borrowed(self, placed: DataFrame, lookback: int) -> DataFrame:
-        """Copies of each piece's last rows, addressed to every later piece whose windows reach them.
+    def _padded(self, rows: DataFrame, lookback: int) -> DataFrame:
+        """Add copies of each piece's last rows, addressed to every later piece whose windows reach them.
 
         Filters can leave a piece short or empty, so a row may be needed beyond the next piece: as far as the
         piece in which ``lookback`` later rows have pushed it out of reach.
         """
-        piece = F.col(_PIECE)
-        tails = self._last_rows(placed.where(self._continues_after(piece)), self._group, lookback)
+        if not self.cuts:
+            return rows
+        placed, piece = self.pinned(rows), self.cuts.column
         pushed_out_in = F.lead(piece, lookback).over(Window.partitionBy(*self.keys).orderBy(*self.order))
-        return (
-            tails.withColumn("_reach", F.coalesce(pushed_out_in, self._last_piece()))
-            .withColumn(_PIECE, F.explode(F.sequence(piece + 1, F.col("_reach"))))
-            .withColumn("_borrowed", F.lit(True))
-            .drop("_reach")
+        borrowed = (
+            self._last_rows(placed.where(self.cuts.is_long), self._group, lookback)
+            .withColumn("_reach", F.coalesce(pushed_out_in, self.cuts.last_piece))
+            .withColumn(piece, F.expr(f"explode(if(_reach > {piece}, sequence({piece} + 1, _reach), NULL))"))
         )
+        return placed.unionByName(borrowed, allowMissingColumns=True)
+
+    def _unpadded(self, rows: DataFrame, result: DataFrame) -> DataFrame:
+        return self._like(rows, result.where("_reach IS NULL").drop("_reach")) if self.cuts else result

@@ -59,7 +59,8 @@ def screen_machines(
 
         models, machines = concurrently(store.spark, [fit, lambda: Series.of(readings)])
         judges = StoredAgents(models, {agent.name: agent.rules for agent in agents})
-        residuals = judges.residuals(judges.admit(derive(readings, stages, machines), machines), machines)
+        admitted = judges.admit(derive(machines.pinned(readings), stages, machines), machines)
+        residuals = judges.residuals(admitted, machines)
         scope = [MACHINE, "agent", "n_train"]
         commit.replace("status", judge(residuals, scope, policy).select(*scope, "n_rows", "discrepancy", "status"))
     return store

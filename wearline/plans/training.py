@@ -84,12 +84,9 @@ def train_workflow(
 
     pending = replace(workflow, agents=tuple(agent for agent in workflow.agents if not is_done(agent)))
     inputs = load_inputs(spark, pending, lambda agent: agent.history_path)
-    features = {agent.history_path: inputs[agent.name].features for agent in pending.agents}
-    if workflow.raw_kind:
-        features = {path: materialize(rows) for path, rows in features.items()}
 
     def train(agent: Agent) -> Store:
-        rows, entrants = features[agent.history_path], candidates[agent.model_type]
+        rows, entrants = inputs[agent.name].features, candidates[agent.model_type]
         return train_agent(rows, agent, workflow.folder, entrants, per_machine=per_machine, run=run_of(agent))
 
     concurrently(spark, [partial(train, agent) for agent in pending.agents])

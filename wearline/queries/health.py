@@ -118,7 +118,7 @@ def subsystem_fault_order(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "rig_readings")
     rules = {agent.name: agent.rules for agent in read_workflow(spark, data_dir, "rig", targets=False).agents}
     agents, machines = StoredAgents(read_table(spark, data_dir, "stored_models"), rules), Series.of(readings)
-    admitted = agents.admit(derive(readings, RIG_STAGES, machines), machines)
+    admitted = agents.admit(materialize(derive(machines.pinned(readings), RIG_STAGES, machines)), machines)
     residuals = agents.residuals(with_batches(admitted, machines, DEFAULT_POLICY.batch_rows, ["agent"]), machines)
     onset = F.col("onset.first_reading_id")
     place = F.rank().over(Window.partitionBy(MACHINE).orderBy(onset.asc_nulls_last()))
@@ -133,7 +133,7 @@ def score_pump_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every subsystem of every pump, which has no Master, and name its most-blamed feature."""
     readings = read_table(spark, data_dir, "pump_readings")
     machines = Series.of(readings)
-    features = materialize(derive(readings, PUMP_STAGES, machines))
+    features = materialize(derive(machines.pinned(readings), PUMP_STAGES, machines))
     check = Check(StoredAgents(read_table(spark, data_dir, "stored_models")), features, machines)
     store = score_agents(readings.select(MACHINE).distinct(), [check], scratch_folder(spark, "pump-results"))
     return (

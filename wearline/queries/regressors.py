@@ -101,7 +101,8 @@ def tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _neighbours_of_held_out(spark: SparkSession, data_dir: str, candidate: Neighbours) -> DataFrame:
     rows = split_history(spark, data_dir).drop(READ_AT)
-    return NeighbourModels.fit(training_rows(rows), FLOW, [candidate]).search(held_out_rows(rows), candidate.name)
+    models = NeighbourModels.fit(training_rows(rows), FLOW, [candidate])
+    return models.search(held_out_rows(rows), candidate.name, listed=True)
 
 
 def fit_knn(spark: SparkSession, data_dir: str) -> DataFrame:
