@@ -140,6 +140,11 @@ def test_lone_rows_and_stuck_sensors_give_constant_models(spark):
     assert {row.weight for row in CondensedModels.fit(rows, task, EVERY_LEARNER).weights().collect()} == {0}
 
 
+def test_a_target_without_predictors_is_predicted_by_its_mean(spark, coarse_rows):
+    fitted = fitted_values(table_of(spark, *coarse_rows), [catalog.GBT], Task((Target("y", ()),)))
+    np.testing.assert_allclose(fitted.gbt, coarse_rows[1].mean())
+
+
 def test_held_out_rows_do_not_influence_a_fit(spark, small_fleet):
     rows = split_history(spark, small_fleet)
     tampered = rows.withColumn("flow", F.expr("if(split = 'test', -flow, flow)"))

@@ -40,8 +40,8 @@ class Task:
 
     @property
     def width(self) -> int:
-        """The largest number of predictors that any target has."""
-        return max(len(target.predictors) for target in self.targets)
+        """How many predictors every target is padded to with constants."""
+        return max(1, *(len(target.predictors) for target in self.targets))
 
     @property
     def model_key(self) -> list[str]:

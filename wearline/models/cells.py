@@ -44,7 +44,7 @@ _STEPS_PER_CHECKPOINT = 10
 def _bins(task: Task, target: Target) -> int:
     if task.bins and (task.bins < 2 or task.bins.bit_count() != 1):
         raise ValueError(f"bins must be a power of two, not {task.bins}.")
-    return task.bins or min(max(1 << GRID_BITS // len(target.predictors), MIN_BINS), MAX_BINS)
+    return task.bins or min(max(1 << GRID_BITS // (len(target.predictors) or 1), MIN_BINS), MAX_BINS)
 
 
 def _finest_bins(task: Task) -> int:
@@ -133,7 +133,8 @@ class Grid:
     def of(cls, entries: list[dict], task: Task, target: Target) -> Grid:
         """Pick a target's part of a group's profile. The last edge of every predictor is infinite."""
         label = entries[task.columns.index(target.name)]
-        inputs = [entries[task.columns.index(name)] for name in target.predictors]
+        # A target without predictors has one constant input, for which any edges will do.
+        inputs = [entries[task.columns.index(name)] for name in target.predictors] or [label]
         stride = _finest_bins(task) // _bins(task, target)
         edges = np.array([[*entry["edges"], np.inf] for entry in inputs])[:, stride - 1 :: stride]
         variance = np.mean([entry["variance"] for entry in inputs]) + np.var([entry["mean"] for entry in inputs])

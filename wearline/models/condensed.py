@@ -110,7 +110,8 @@ def _evaluate(task: Task, names: Sequence[str], parts: Sequence[dict], values: n
         by_model[part["target"], part["model"]].append(part)
     predictions = np.full((len(values), len(task.targets), len(names)), np.nan)
     for target_no, target in enumerate(task.targets):
-        inputs = values.take([task.columns.index(name) for name in target.predictors], axis=1)
+        columns = [task.columns.index(name) for name in target.predictors]
+        inputs = values.take(columns, axis=1) if columns else np.zeros((len(values), 1))
         for model_no, name in enumerate(names):
             if model := by_model[target.name, name]:
                 total = np.full(len(values), model[0]["mean"])
@@ -189,6 +190,7 @@ class CondensedModels(Models):
         return (
             self.table.withColumn("predictor", predictors[F.col("target")])
             .selectExpr(*key, "inline(arrays_zip(predictor, importances))")
+            .dropna(subset=["predictor", "importances"])
             .repartition(*key)
             .groupBy(*key, "predictor")
             .agg(F.expr("sum(importances) AS weight"))

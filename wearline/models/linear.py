@@ -24,6 +24,8 @@ from wearline.operators.series import Series
 from wearline.session import materialize
 
 _MOMENTS = "n_train bigint, means array<double>, covariances array<double>, lows array<double>, highs array<double>"
+# Spark generates code for an aggregate of up to 100 running values, which is what six columns need.
+_MAX_COLUMNS_AT_ONCE = 6
 # Eigenvalues of a correlation matrix below this are floating-point noise: the predictors are dependent.
 _RANK_TOLERANCE = 1e-11
 _OPTIMALITY_TOLERANCE = 1e-10
@@ -53,6 +55,26 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([row])
 
 
+def _moments_by_column(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Aggregate the covariance matrix a row at a time, which keeps the aggregate narrow enough for generated code."""
+    against_all = f"array({', '.join(f'covar_pop(_value, {name})' for name in names)})"
+    entry = f"""struct(_index, count(*) AS n_train, avg(_value) AS means, min(_value) AS lows, max(_value) AS highs,
+                       slice({against_all}, _index + 1, {len(names)}) AS covariances)"""
+    return (
+        rows.selectExpr(*keys, *names, f"posexplode_outer(array({', '.join(names)})) AS (_index, _value)")
+        .groupBy(*keys, "_index")
+        .agg(F.expr(f"{entry} AS entry"))
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(entry)) AS entries"))
+        .selectExpr(
+            *keys,
+            "entries[0].n_train AS n_train",
+            "flatten(entries.covariances) AS covariances",
+            *(f"entries.{name}" for name in ("means", "lows", "highs")),
+        )
+    )
+
+
 def moments(rows: DataFrame, task: Task) -> DataFrame:
     """Per group: ``n_train`` and arrays of the means, covariances and extremes of the task's columns.
 
@@ -63,6 +85,8 @@ def moments(rows: DataFrame, task: Task) -> DataFrame:
     if not task.keys:
         values = rows.selectExpr(*(f"{name} AS _{index}" for index, name in enumerate(names)))
         return values.mapInArrow(_summarise, _MOMENTS).repartition(1).mapInArrow(_summarise, _MOMENTS)
+    if len(names) > _MAX_COLUMNS_AT_ONCE and not rows.isStreaming:
+        return _moments_by_column(rows, task.keys, names)
     pairs = combinations_with_replacement(names, 2)
     arrays = {
         "means": (f"sum({name}) / count(*)" for name in names),

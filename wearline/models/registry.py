@@ -29,6 +29,11 @@ def agent_store(spark: SparkSession, folder: str, agent: str) -> Store:
     return Store(spark, f"{folder}/agent={quote(agent, safe='')}")
 
 
+def has_winners(store: Store) -> bool:
+    """Whether an agent's last training had enough rows to choose any model."""
+    return bool(store.note.get("families"))
+
+
 def save_winners(store: Store, agent: Agent, tournament: Tournament, holdout: bool = True, **note: object) -> None:
     """Replace the agent's ``winners``, their parameters, the ``report`` and the ``holdout`` files, all at once."""
     task, winners = tournament.task, tournament.winners()
@@ -110,8 +115,7 @@ class TrainedAgent:
     def residuals(self, admitted: DataFrame, machines: Series | None) -> DataFrame:
         """One row per admitted row and target, with ``actual``, the winner's ``predicted`` and their ``deviation``."""
         series, carried = machines if self.keys else None, Task(self.agent.targets).carried(admitted)
-        if [models.family for models in self.families] not in (["linear"], ["condensed"]):
-            admitted = materialize(admitted)
+        admitted = materialize(admitted)
         scorers = [partial(predictions_of, models, admitted, series, carried) for models in self.families]
         predictions = reduce(DataFrame.unionByName, concurrently(admitted.sparkSession, scorers))
         return with_deviation(with_winner_columns(predictions, self.winners, series))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.numeric import all_finite, divide
+from wearline.functions.numeric import divide, finite_sql
 
 METRICS = ("r2", "rmse", "mae", "mape", "mse", "smape", "nrmse")
 
@@ -22,14 +22,15 @@ def error_metrics(predictions: DataFrame, by: Sequence[str], noise_floor: float
     ``noise_floor`` count as 0. R² needs two rows; for a constant target it is 1 if the fit is perfect, else 0.
     The result also has ``n_rows`` and the extremes of ``actual`` as ``min_actual`` and ``max_actual``.
     """
-    miss = F.expr("abs(actual - predicted)")
     error, size = F.col("error"), F.abs("actual")
+    # Skipped pairs are blanked, not filtered: a filter would be pushed down and compute every prediction again.
+    counted = f"if({finite_sql('actual')} AND {finite_sql('predicted')}, actual, NULL) AS actual"
     sums = (
-        predictions.where(all_finite(["actual", "predicted"]))
-        .withColumn("error", F.when(miss < noise_floor, 0.0).otherwise(miss))
+        predictions.selectExpr(*by, "predicted", counted)
+        .selectExpr("*", f"if(abs(actual - predicted) < {noise_floor}D, 0, abs(actual - predicted)) AS error")
         .groupBy(*by)
         .agg(
-            F.expr("count(*) AS n_rows"),
+            F.expr("count(actual) AS n_rows"),
             F.expr("avg(error * error) AS mse"),
             F.expr("avg(error) AS mae"),
             (100 * F.avg(divide(error, size))).alias("mape"),
@@ -49,4 +50,4 @@ def error_metrics(predictions: DataFrame, by: Sequence[str], noise_floor: float
         "rmse": F.sqrt("mse"),
         "nrmse": divide(F.sqrt("mse"), F.expr("max_actual - min_actual")),
     }
-    return sums.withColumns(derived).select(*by, "n_rows", *METRICS, "min_actual", "max_actual")
+    return sums.where("n_rows > 0").withColumns(derived).select(*by, "n_rows", *METRICS, "min_actual", "max_actual")

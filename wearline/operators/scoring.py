@@ -43,7 +43,7 @@ def linear_predictions(
 ) -> DataFrame:
     """One row per reading and model of its series, with ``actual`` and ``predicted``.
 
-    Without a ``series`` the models are fleet-wide, a handful per target, and apply to every reading.
+    Without a ``series`` the models are fleet-wide, one per configured target and candidate, and are broadcast.
     An unknown name or a null term makes the values that depend on it null.
     """
     columns = double_columns(rows)
@@ -51,7 +51,7 @@ def linear_predictions(
     if series:
         paired = series.join(rows, resolved, also_on=also_on)
     else:
-        paired = rows.withColumn("target", F.explode(F.lit(columns))).join(resolved, "target")
+        paired = rows.withColumn("target", F.explode(F.lit(columns))).join(F.broadcast(resolved), "target")
     slots = list(enumerate(map(quoted, columns), start=1))
     cases = " ".join(f"WHEN {slot} THEN {name}" for slot, name in slots)
     products = " + ".join(f"if(_coefficient_{slot} IS NULL, 0, _coefficient_{slot} * {name})" for slot, name in slots)

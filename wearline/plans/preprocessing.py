@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,13 @@ from wearline.sources.pump_exports import (
 from wearline.sources.store import Store
 
 
-def preprocess_rigs(spark: SparkSession, source: str, folder: str) -> Store:
-    """Publish the rig ``features`` table from a Parquet table or delimited files of raw readings."""
-    features = derive(read_readings(spark, source, RIG_SENSORS), RIG_STAGES)
+def preprocess_rigs(spark: SparkSession, source: str, folder: str, headings: Mapping[str, str] | None = None) -> Store:
+    """Publish the rig ``features`` table from a Parquet table or delimited files of raw readings.
+
+    ``headings`` gives the source's own name for any of the six sensors that it calls something else.
+    """
+    sensors = {(headings or {}).get(sensor, sensor): sensor for sensor in RIG_SENSORS}
+    features = derive(read_readings(spark, source, list(sensors)).withColumnsRenamed(sensors), RIG_STAGES)
     store = Store(spark, folder)
     with store.commit() as commit:
         commit.replace("features", features)

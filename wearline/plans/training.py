@@ -31,7 +31,8 @@ def prepare(rows: DataFrame, agent: Agent, split: Callable[[DataFrame], DataFram
     """The agent's usable rows with their split, narrowed and checkpointed for the passes of a tournament."""
     kept = [*READING_COLUMNS, *map(quoted, columns_of(agent.targets))]
     divided = (split or SPLITS[agent.model_type])(usable(rows, agent).select(*kept))
-    return spread(materialize(divided.select(*kept, "split")))
+    fixed = materialize(divided.select(*kept, "split"))
+    return fixed if (dealt := spread(fixed)) is fixed else materialize(dealt)
 
 
 def train_agent(

@@ -113,22 +113,40 @@ def diagnose_historical(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("diagnosis").drop("top_weight", "run")
 
 
-def subsystem_fault_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge all agents on all rigs, whatever the Master says, and rank them by which turned red first."""
+def _all_agent_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "rig_readings")
     rules = {agent.name: agent.rules for agent in read_workflow(spark, data_dir, "rig", targets=False).agents}
     agents, machines = StoredAgents(read_table(spark, data_dir, "stored_models"), rules), Series.of(readings)
     admitted = agents.admit(materialize(derive(machines.pinned(readings), RIG_STAGES, machines)), machines)
     residuals = agents.residuals(with_batches(admitted, machines, DEFAULT_POLICY.batch_rows, ["agent"]), machines)
+    return judge_with_onset(residuals, [MACHINE, "agent"])
+
+
+def subsystem_fault_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge all agents on all rigs, whatever the Master says, and rank them by which turned red first."""
     onset = F.col("onset.first_reading_id")
     place = F.rank().over(Window.partitionBy(MACHINE).orderBy(onset.asc_nulls_last()))
-    return judge_with_onset(residuals, [MACHINE, "agent"]).select(
+    return _all_agent_verdicts(spark, data_dir).select(
         *(MACHINE, "agent", "n_rows", "discrepancy", "status", "n_red_batches"),
         onset.alias("onset_reading_id"),
         F.when(onset.isNotNull(), place).alias("fault_order"),
     )
 
 
+def subsystem_blame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every red agent, each target's share of the blame over the whole log and in the batch where it began.
+
+    A fault spreads to neighbouring signals over time, so the share at the onset is the better pointer to its cause.
+    """
+    at_onset = "get(filter(onset.weights, early -> early.target = col.target), 0).weight AS onset_weight"
+    return (
+        _all_agent_verdicts(spark, data_dir)
+        .where(health.is_red())
+        .selectExpr(MACHINE, "agent", "onset", "posexplode(weights)")
+        .selectExpr(MACHINE, "agent", "col.target", "pos + 1 AS blame_rank", "col.weight", at_onset)
+    )
+
+
 def score_pump_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every subsystem of every pump, which has no Master, and name its most-blamed feature."""
     readings = read_table(spark, data_dir, "pump_readings")

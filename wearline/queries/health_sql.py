@@ -93,7 +93,8 @@ def _escalated(evaluations: str, key: str, judged: str, columns: str) -> str:
 
 _RESIDUALS = master_residuals("rig_readings")
 _BATCH = "equipment_id, place // 20 AS batch_no"
-_RIG_VERDICTS = _with_onsets(_agent_residuals(rig_features("rig_readings"), "rig"))
+_RIG_RESIDUALS = _agent_residuals(rig_features("rig_readings"), "rig")
+_RIG_VERDICTS = _with_onsets(_RIG_RESIDUALS)
 
 RESIDUAL_EXPORT = f"SELECT reading_id, target, equipment_id, read_at, actual, predicted, deviation FROM {_RESIDUALS}"
 
@@ -184,6 +185,19 @@ SUBSYSTEM_FAULT_ORDER = f"""
           FROM {_RIG_VERDICTS})
 """
 
+_SHARE = defined("100 * total_deviation / sum(total_deviation) OVER (PARTITION BY equipment_id, agent)")
+SUBSYSTEM_BLAME = f"""
+    WITH red AS (SELECT equipment_id, agent, onset.batch_no FROM {_RIG_VERDICTS} WHERE status = 'red'), early AS (
+        SELECT model_id, {_SHARE} AS onset_weight
+        FROM {totals(_RIG_RESIDUALS, f"agent, {_BATCH}")} JOIN red USING (equipment_id, agent, batch_no)
+    )
+    SELECT equipment_id, agent, target,
+           rank() OVER (PARTITION BY equipment_id, agent ORDER BY total_deviation DESC, model_id)::int AS blame_rank,
+           {_SHARE} AS weight, onset_weight
+    FROM {totals(_RIG_RESIDUALS, "equipment_id, agent")}
+    JOIN red USING (equipment_id, agent) LEFT JOIN early USING (model_id)
+"""
+
 SCORE_PUMP_AGENTS = f"""
     WITH features AS MATERIALIZED ({PUMP_FLEET_FEATURES})
     SELECT equipment_id, agent, coalesce(n_rows, 0) AS n_rows, coalesce(n_all, 0) - coalesce(n_rows, 0) AS n_skipped,

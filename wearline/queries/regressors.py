@@ -15,7 +15,7 @@ from wearline.operators.filters import usable
 from wearline.operators.metrics import error_metrics
 from wearline.operators.scoring import with_deviation
 from wearline.operators.series import Series
-from wearline.operators.splits import hashed_split, held_out_rows, training_rows
+from wearline.operators.splits import held_out_rows, training_rows
 from wearline.plans.training import prepare
 from wearline.queries.common import FLOW_AGENT, published, split_history, under_load
 from wearline.schema import MACHINE, READ_AT, READING_ID, RIG_SENSORS
@@ -29,17 +29,13 @@ MOTOR_LOAD_AGENT = Agent("Motors", (Target("rig_motor_load", ("pressure", "therm
 
 def _held_out_predictions(rows: DataFrame, task: Task, candidate: Candidate) -> DataFrame:
     """Fit one candidate, publish its metrics for both splits, and predict the test rows."""
-    predictions = CondensedModels.fit(training_rows(rows), task, [candidate]).predict(rows, None)
+    predictions = CondensedModels.fit(training_rows(rows), task, [candidate]).predict(spread(rows), None)
     published(error_metrics(predictions, [*task.model_key, "split"]), "report")
     return held_out_rows(predictions).select(READING_ID, MACHINE, "actual", "predicted")
 
 
-def _flow_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare(read_table(spark, data_dir, "rig_history"), FLOW_AGENT, hashed_split)
-
-
 def _flow(spark: SparkSession, data_dir: str, candidate: Candidate) -> DataFrame:
-    return _held_out_predictions(_flow_rows(spark, data_dir), FLOW, candidate)
+    return _held_out_predictions(split_history(spark, data_dir), FLOW, candidate)
 
 
 def _motor_load(spark: SparkSession, data_dir: str, candidate: Candidate) -> DataFrame:
@@ -95,7 +91,7 @@ def fit_boost_slow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sensors each of the five tree-based models relies on to predict flow."""
-    models = CondensedModels.fit(training_rows(_flow_rows(spark, data_dir)), FLOW, catalog.TREE_CANDIDATES)
+    models = CondensedModels.fit(training_rows(split_history(spark, data_dir)), FLOW, catalog.TREE_CANDIDATES)
     return models.weights().selectExpr("model", "predictor", "weight AS importance")
 
 
@@ -140,7 +136,7 @@ def score_with_knn(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a boosted model of flow, load it knowing only the store, and score new readings with both copies."""
     folder = scratch_folder(spark, "models")
-    tournament = hold_tournament(_flow_rows(spark, data_dir), FLOW, [catalog.GBT])
+    tournament = hold_tournament(split_history(spark, data_dir), FLOW, [catalog.GBT])
     save_winners(agent_store(spark, folder, FLOW_AGENT.name), FLOW_AGENT, tournament, holdout=False)
     (fitted,) = tournament.families
 

@@ -64,11 +64,15 @@ def configured_agents(agents: DataFrame, targets: DataFrame | None, filters: Dat
 
 
 def read_workflow(
-    spark: SparkSession, data_dir: str, name: str, *, targets: bool = True, rules: bool = True
+    spark: SparkSession, data_dir: str, name: str, *, kind: str | None = None, targets: bool = True, rules: bool = True
 ) -> Workflow:
-    """Load one workflow from the configuration tables, with or without its agents' targets and rules."""
+    """Load one workflow from the configuration tables, with or without its agents' targets and rules.
+
+    With ``kind``, agents that are declared for another kind of machine are left out.
+    """
+    listed = read_table(spark, data_dir, "agents").where(F.col("workflow") == name)
     agents = configured_agents(
-        read_table(spark, data_dir, "agents").where(F.col("workflow") == name),
+        listed.where(F.col("kind") == kind) if kind else listed,
         read_table(spark, data_dir, "agent_targets") if targets else None,
         read_table(spark, data_dir, "agent_filters") if rules else None,
     )

@@ -10,7 +10,7 @@ from wearline.plans.preprocessing import export_features
 from wearline.session import concurrently, materialize
 from wearline.sources.pump_exports import ACCEPTED, lines_of_texts, parse_lines, rejected_lines
 from wearline.sources.store import Commit, Store
-from wearline.streaming.runner import start
+from wearline.streaming.runner import once_per, start
 
 
 def preprocess_arrivals(files: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -35,4 +35,4 @@ def preprocess_arrivals(files: DataFrame, folder: str, every: str | None = None)
         )
         commit.append("ledger", ledger)
 
-    return start(files.dropDuplicates(["file_id"]), folder, step, every)
+    return start(files, folder, once_per("file_id", step), every)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wearline.schema import MACHINE, TABLE_SCHEMAS
+from wearline.session import concurrently, materialize
 from wearline.sources.filesystem import SharedPath
 from wearline.sources.store import Commit, Store
 
@@ -42,6 +43,24 @@ def state_for(batch: DataFrame, store: Store, name: str, keys: Sequence[str] = (
     return store.read(name).join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def once_per(key: str, step: Step) -> Step:
+    """Give ``step`` only the first delivery of each ``key``, however late the copies come.
+
+    The keys seen so far are a table in the store. Spark's own deduplication would either hold them all in
+    executor state for ever or, with a watermark, let late copies through.
+    """
+
+    def first_deliveries(batch: DataFrame, store: Store, commit: Commit) -> None:
+        new = batch.dropDuplicates([key])
+        if "delivered" in store:
+            new = new.join(state_for(batch, store, "delivered", [key]), key, "left_anti")
+        new = materialize(new)
+        work = [lambda: step(new, store, commit), lambda: commit.upsert("delivered", new.select(key), [key])]
+        concurrently(batch.sparkSession, work)
+
+    return first_deliveries
+
+
 def start(
     stream: DataFrame, folder: str, step: Step, every: str | None = None, output_mode: str = "append"
 ) -> StreamingQuery:
@@ -52,15 +71,12 @@ def start(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, folder)
-        batch.persist()
-        try:
-            # Even a batch that is skipped must be computed, for upstream operators to commit their state.
-            batch.count()
-            if batch_id > store.note.get("batch_id", -1):
-                with store.commit(batch_id=batch_id) as commit:
-                    step(batch, store, commit)
-        finally:
-            batch.unpersist()
+        if batch_id > store.note.get("batch_id", -1):
+            with store.commit(batch_id=batch_id) as commit:
+                step(batch, store, commit)
+        else:
+            # A finished batch must still be computed, for upstream aggregations to commit their state.
+            batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_progress")
     trigger = {"processingTime": every} if every else {"availableNow": True}
