@@ -51,10 +51,9 @@ def _soil(random: np.random.Generator, values: dict, rate: float, extra: tuple =
 
 
 def _rig_reading(random: np.random.Generator, machine: int, progress: float, faulty: bool) -> dict:
-    loads = (1.0, 0.5, 0.5, 0.0) if machine == 10 else (1.0, random.uniform(0.1 * (machine in (5, 6)), 1), random.random())
-    values = {
-        name: float(f"{np.dot(physics, (*loads, random.normal())[:4]):.3f}") for name, physics in RIG_PHYSICS.items()
-    }
+    least_load = 0.1 if machine in (5, 6) else 0.0
+    loads = (1, 0.5, 0.5, 0) if machine == 10 else (1, random.uniform(least_load, 1), random.random(), random.normal())
+    values = {name: float(f"{np.dot(physics, loads):.3f}") for name, physics in RIG_PHYSICS.items()}
     if machine == 2:
         values["thermocouple"] = 25.37
     if machine == 7:
@@ -118,8 +117,9 @@ def _pump_files(random: np.random.Generator) -> list[dict]:
         return line_end.join(lines).replace("nan", "NaN") + line_end
 
     usual = ["Date", *PUMP_SENSORS]
-    dates = ["", " ", "2025-02-30 10:00:00", "2025-03-01 24:00:00", "2025-03-01 10:00:60", "2025-3-1 10:00:00", "2025-03-01"]
-    dates += ["13/01/2025 10:00:00", "2025-03/01 10:00:00", '"late', "a\\", "été\rx", " 2025-03-01 10:00:00", "#1", "NaN"]
+    dates = ["2025-02-30 10:00:00", "2025-03-01 24:00:00", "2025-03-01 10:00:60", "2025-3-1 10:00:00", "2025-03-01"]
+    dates += ["13/01/2025 10:00:00", "2025-03/01 10:00:00", " 2025-03-01 10:00:00"]
+    dates += ["", " ", '"late', "a\\", "été\rx", "#1", "NaN"]
     numbers = ["+1.", ".5", "1e999", "-1E-2", "1,5", "nan", "Inf", "+inf", " 1", "1d", ".", "1e", "0x10", "٣", "-0.0"]
     odd_lines = [f"{date};1;2;3;4;5" for date in dates] + [f"2025-03-01T10:00:00;1;{text};3;4;5" for text in numbers]
     odd_lines += ["", "\r", "\r\r", ";;;;;", ";;;;;;", "logger restarted", ";".join(usual), "x;1;2;3;4;5\r\r"]

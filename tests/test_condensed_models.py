@@ -154,16 +154,15 @@ def test_held_out_rows_do_not_influence_a_fit(spark, small_fleet):
 
 
 @pytest.mark.parametrize(
-    ("name", "least_r2", "averages"),
-    [("tree", 0.9, True), ("forest", 0.93, True), ("gbt", 0.94, False), ("adaboost", 0.9, True), ("bagging", 0.93, True)],
+    ("name", "least_r2"), [("tree", 0.9), ("forest", 0.93), ("gbt", 0.94), ("adaboost", 0.9), ("bagging", 0.93)]
 )
-def test_flow_models_predict_held_out_readings(spark, fleet, name, least_r2, averages):
+def test_flow_models_predict_held_out_readings(spark, fleet, name, least_r2):
     rows = loaded_rows(fleet, "rig_history")
     train, test = rows[~rows.is_test], rows[rows.is_test]
     result = getattr(regressors, f"fit_{name}")(spark, fleet).toPandas().sort_values("reading_id")
     assert result.actual.tolist() == test.flow.tolist()
     assert r_squared(result.actual, result.predicted) >= least_r2
-    assert not averages or result.predicted.between(train.flow.min(), train.flow.max()).all()
+    assert name == "gbt" or result.predicted.between(train.flow.min(), train.flow.max()).all()
 
 
 @pytest.mark.parametrize("name", ["depthwise", "histogram", "slow"])

@@ -23,10 +23,10 @@ def test_a_folder_of_exports_gives_the_same_features_as_their_table(spark, awkwa
     with configured(spark, SMALL_SPLITS):
         store = preprocess_pump_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
-    features = store.read("features").withColumn("file_id", F.regexp_extract("file_id", r"(\d+)\.csv", 1).cast("bigint"))
+    file_number = F.regexp_extract("file_id", r"(\d+)\.csv", 1).cast("bigint")
     expected = run_sql(preparation_sql.PREPROCESS_PUMP_FILES, awkward_fleet)
-    assert_same_rows(features, expected)
-    assert ("bad_width", "logger restarted") in [(row.verdict, row.raw_line) for row in store.read("quarantine").collect()]
+    assert_same_rows(store.read("features").withColumn("file_id", file_number), expected)
+    assert store.read("quarantine").where("raw_line = 'logger restarted'").first().verdict == "bad_width"
     written = pd.concat(pd.read_csv(path, sep=";") for path in Path(store.locations("features")[0]).glob("*.csv"))
     assert list(written) == expected.column_names and written.motor_load.max() == math.inf
     assert read_readings(spark, str(tmp_path / "out"), ["motor_load"]).count() == expected.num_rows

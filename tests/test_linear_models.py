@@ -90,7 +90,8 @@ def test_lasso_reaches_the_least_cost(spark, data_dir):
     expected = machine_models(data_dir, "lasso")
     assert fitted.ngroups == len(expected)
     for key, (train, _, weights) in expected.items():
-        assert objective(train, key[1], fitted.get_group(key), "lasso") <= objective(train, key[1], weights, "lasso") + 1e-9
+        least = objective(train, key[1], weights, "lasso")
+        assert objective(train, key[1], fitted.get_group(key), "lasso") <= least + 1e-9
 
 
 def test_fleet_wide_weights(spark, data_dir):
@@ -127,7 +128,8 @@ def test_holdout_export(spark, data_dir):
 
 def test_pooled_versus_own_models(spark, data_dir):
     expected, own = [], machine_models(data_dir, "linear")
-    for (machine, rows), target in itertools.product(loaded_rows(data_dir, "rig_history").groupby("equipment_id"), RIG_SENSORS):
+    machines = loaded_rows(data_dir, "rig_history").groupby("equipment_id")
+    for (machine, rows), target in itertools.product(machines, RIG_SENSORS):
         if len(test := rows[rows.is_test]):
             pooled = test[target] - predict(test, fleet_models(data_dir)[target])
             alone = test[target] - predict(test, own[machine, target][2]) if (machine, target) in own else np.nan
@@ -170,7 +172,8 @@ def test_lagged_regression(spark, data_dir):
 
 def test_retraining_replaces_only_the_master_of_machines_with_history(spark, data_dir):
     sensors, expected = others("thermocouple"), []
-    for (machine, rows), target in itertools.product(loaded_rows(data_dir, "rig_history", sensors).groupby("equipment_id"), sensors):
+    machines = loaded_rows(data_dir, "rig_history", sensors).groupby("equipment_id")
+    for (machine, rows), target in itertools.product(machines, sensors):
         if len(train := rows[~rows.is_test]):
             intercept = fit(train, target, others(target, sensors), "ridge").intercept
             expected.append((machine, "Master", target, "new", 4, intercept, rows[target].min(), rows[target].max()))
@@ -196,15 +199,17 @@ def test_train_and_diagnose(spark, data_dir):
 
 
 def test_pump_train_and_score(spark, data_dir):
-    statement = features_sql.PUMP_FLEET_FEATURES
-    history, readings = (run_sql(statement.replace("pump_readings", log), data_dir).to_pandas() for log in ("pump_history", "pump_readings"))
-    configured = run_sql("FROM agents JOIN agent_targets USING (agent_id) WHERE workflow = 'pump'", data_dir).to_pandas()
+    statements = [features_sql.PUMP_FLEET_FEATURES.replace("_readings", log) for log in ("_history", "_readings")]
+    statements.append("FROM agents JOIN agent_targets USING (agent_id) WHERE workflow = 'pump'")
+    history, readings, configured = (run_sql(statement, data_dir).to_pandas() for statement in statements)
     expected = []
     for (agent, targets), machine in itertools.product(configured.groupby("agent"), history.equipment_id.unique()):
         columns = list({*targets.target, *itertools.chain(*targets.predictors)})
         if not set(columns) <= set(history):
             continue
-        known, judged = (log[np.isfinite(log[columns]).all(axis=1) & (log.equipment_id == machine)] for log in (history, readings))
+        known, judged = (
+            log[np.isfinite(log[columns]).all(axis=1) & (log.equipment_id == machine)] for log in (history, readings)
+        )
         if len(train := known[~is_held_out(known.reading_id)]) and len(judged):
             totals = []
             for target, predictors in zip(targets.target, targets.predictors):

@@ -60,6 +60,7 @@ def test_the_approximate_search_finds_nearly_all_true_neighbours(spark, fleet, c
 
     assert not found.duplicated(["reading_id", "neighbour_id"]).any() and not rows.is_test[found.neighbour_id].any()
     assert found.distance.to_numpy() == pytest.approx(np.linalg.norm(gaps, axis=1))
-    assert found.predicted[::5].to_numpy() == pytest.approx(rows.flow[found.neighbour_id].to_numpy().reshape(-1, 5).mean(1))
+    flows = rows.flow[found.neighbour_id].to_numpy().reshape(-1, 5)
+    assert found.predicted[::5].to_numpy() == pytest.approx(flows.mean(axis=1))
     assert (np.diff(distances) >= 0).all()
     assert np.mean(distances <= np.sqrt(true_distances[:, -1:]) + 1e-9) > 0.97

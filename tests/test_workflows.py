@@ -61,6 +61,12 @@ def test_held_out_rows_are_the_winners(spark, small_fleet, query, target, least_
     assert holdout[holdout.target == target].test_r2.min() >= least_r2
 
 
+def test_the_built_in_trees_hold_their_own_against_mllib(spark, fleet):
+    scores = tournaments.mllib_challengers(spark, fleet).toPandas().set_index("model").test_r2
+    assert scores.min() > 0.9
+    assert scores.tree > scores.mllib_tree - 0.01 and scores.bagging > scores.mllib_forest - 0.01
+
+
 def test_more_candidates_never_give_a_machine_a_worse_winner(spark, awkward_fleet, cut_finely):
     queries = (tournaments.train_machine_tournaments, linear.best_model_per_machine)
     wide, narrow = (query(spark, awkward_fleet).sort("equipment_id", "target").toPandas() for query in queries)
@@ -197,7 +203,8 @@ def test_one_machine_from_plain_files_on_the_command_line(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     healthy.to_csv(tmp_path / "healthy.csv", sep=";", index=False)
     faulty.to_csv(tmp_path / "inbox" / "faulty.csv", sep=";", index=False)
-    common = {"training_type": "Semi Supervised", "df_train": f"{tmp_path}/healthy.csv", "df_predict": f"{tmp_path}/inbox"}
+    paths = {"df_train": f"{tmp_path}/healthy.csv", "df_predict": f"{tmp_path}/inbox"}
+    common = {"training_type": "Semi Supervised", **paths}
     master = {"variables": {"Flow (l.min)": ["Current"]}, "filters": {"Current": ["Greater than", 2]}}
     agents = {
         "Master": {**common, "model_type": "Regression", **master},

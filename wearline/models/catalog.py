@@ -29,16 +29,16 @@ BOOST_SLOW = GradientBoosting("boost_slow", n_trees=1000, depth=6, rate=0.05, pa
 
 LINEAR_CANDIDATES = (LINEAR, RIDGE, LASSO, ELASTIC_NET)
 TREE_CANDIDATES = (TREE, FOREST, GBT, ADABOOST, BAGGING)
+BOOSTED_CANDIDATES = (BOOST_DEPTHWISE, BOOST_HISTOGRAM, BOOST_SLOW)
 
 
 def standard_candidates(ensemble_sizes: Mapping[str, int] | None = None) -> dict[str, tuple[Candidate, ...]]:
     """The candidates for each model type. ``ensemble_sizes`` changes the number of trees of those it names."""
     sizes = ensemble_sizes or {}
-    fields = {
-        REGRESSION: (*LINEAR_CANDIDATES, *TREE_CANDIDATES, SVR, KNN),
-        TIME_SERIES: (BOOST_DEPTHWISE, BOOST_HISTOGRAM, BOOST_SLOW),
-    }
-    return {
-        model_type: tuple(replace(entry, n_trees=sizes[entry.name]) if entry.name in sizes else entry for entry in field)
-        for model_type, field in fields.items()
-    }
+    if unknown := set(sizes) - {candidate.name for candidate in (*TREE_CANDIDATES, *BOOSTED_CANDIDATES)}:
+        raise ValueError(f"These are not tree ensembles: {sorted(unknown)}.")
+    trees, boosted = (
+        tuple(replace(candidate, n_trees=sizes.get(candidate.name, candidate.n_trees)) for candidate in candidates)
+        for candidates in (TREE_CANDIDATES, BOOSTED_CANDIDATES)
+    )
+    return {REGRESSION: (*LINEAR_CANDIDATES, *trees, SVR, KNN), TIME_SERIES: boosted}

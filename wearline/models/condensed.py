@@ -48,7 +48,9 @@ def _part_row(target: str, learner: Learner, cells: Shards, grid: Grid) -> dict:
     return {"target": target, "model": learner.name, **learned, "mean": grid.mean, "floor": floor, "ceiling": ceiling}
 
 
-def _fit_in_tasks(cells: DataFrame, profiles: DataFrame, task: Task, learners: Sequence[Learner]) -> DataFrame:
+def _fit_in_tasks(
+    cells: DataFrame, n_cells: int, profiles: DataFrame, task: Task, learners: Sequence[Learner]
+) -> DataFrame:
     shares = [learners] if task.keys else [[part] for learner in learners for part in learner.parts()]
     schema = task.schema(cells, _PART_FIELDS)
     arrow_schema = to_arrow_schema(schema)
@@ -66,7 +68,7 @@ def _fit_in_tasks(cells: DataFrame, profiles: DataFrame, task: Task, learners: S
     problems = profiles.withColumn("target_no", F.expr(f"explode(sequence(0, {len(task.targets) - 1}))"))
     sides = (side.withColumn("share", F.expr(f"explode(sequence(0, {len(shares) - 1}))")) for side in (cells, problems))
     by_share = Series((*task.keys, "target_no", "share"), ())
-    return by_share.cogroup(*sides, 2 * parallelism(cells.sparkSession)).applyInArrow(fit, schema)
+    return by_share.cogroup(*sides, 2 * parallelism(cells.sparkSession, n_cells)).applyInArrow(fit, schema)
 
 
 def _load_shard(grid: Grid, shard: int, rows: Iterable[Row]) -> Iterator[Cells]:
@@ -136,11 +138,12 @@ class CondensedModels(Models):
         profiles = materialize(profile(train, task))
         cells = materialize(condense(train, task, profiles, any(learner.needs_bands for learner in candidates)))
         problem = [*task.keys, "target_no"]
-        oversized = cells.groupBy(*problem).count().where(F.col("count") > setting(spark, "maxTaskCells"))
-        large = oversized.collect()
-        small = cells.join(small_table(spark, large, oversized.schema), problem, "left_anti") if large else cells
+        sizes = cells.groupBy(*problem).count()
+        oversized = f"collect_list(struct(*)) FILTER (WHERE count > {setting(spark, 'maxTaskCells')})"
+        n_cells, large = sizes.selectExpr("coalesce(sum(count), 0)", oversized).first()
+        small = cells.join(small_table(spark, large, sizes.schema), problem, "left_anti") if large else cells
         fits = [
-            lambda: materialize(_fit_in_tasks(small, profiles, task, candidates)),
+            lambda: materialize(_fit_in_tasks(small, n_cells, profiles, task, candidates)),
             *(partial(_fit_across_cluster, cells, profiles, task, candidates, row) for row in large),
         ]
         table = reduce(DataFrame.unionByName, concurrently(spark, fits))

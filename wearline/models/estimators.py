@@ -68,7 +68,7 @@ class EstimatorModels(Models):
 
     def predict(self, rows: DataFrame, series: Series | None) -> DataFrame:
         carried = list(map(quoted, self.task.carried(rows)))
-        none = rows.selectExpr(*carried, "'' AS target", "'' AS model", "0D AS actual", "0D AS predicted").where("false")
+        none = rows.selectExpr(*carried, "'' AS target", "'' AS model", "0D AS actual", "0D AS predicted").limit(0)
         scored = [
             pipeline.transform(_inputs(rows, target, carried)).select(
                 *carried, F.lit(target.name), F.lit(name), "label", "prediction"

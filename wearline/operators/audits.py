@@ -88,10 +88,8 @@ def range_excursions(history: DataFrame, readings: DataFrame, targets: Sequence[
             *(F.expr(f"count_if({name} > max_{index}) AS above_{index}") for index, name in indexed),
         )
     )
-    per_target = ", ".join(
-        f"struct({i} AS position, min_{i} AS min_value, max_{i} AS max_value, below_{i} AS n_below, above_{i} AS n_above)"
-        for i, _ in indexed
-    )
+    entry = "{i} AS position, min_{i} AS min_value, max_{i} AS max_value, below_{i} AS n_below, above_{i} AS n_above"
+    per_target = ", ".join(f"struct({entry.format(i=index)})" for index, _ in indexed)
     return (
         ranges.join(counts, MACHINE, "left")
         .selectExpr(MACHINE, "n_history", "n_rows", f"inline(array({per_target}))")

@@ -123,11 +123,13 @@ class Series:
     """Rows that share ``keys``, in the ascending and total ``order``.
 
     Any ``cuts`` give the same results, so those measured on a table also serve every table derived from it.
+    ``tasks`` is the width of stages that compute in Python, which adaptive execution would size by bytes, not work.
     """
 
     keys: tuple[str, ...]
     order: tuple[Column | str, ...]
     cuts: Cuts | None = None
+    tasks: int | None = None
 
     @classmethod
     def of(
@@ -135,8 +137,8 @@ class Series:
     ) -> Series:
         """Count the series in ``rows``, which reads only their keys, and cut those that would overload a task."""
         spark = rows.sparkSession
-        whole = cls(tuple(keys), tuple(order))
         total, longest = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
+        whole = cls(tuple(keys), tuple(order), tasks=parallelism(spark, total or 0))
         if not total:
             return whole
         fair_share = min(total // (4 * parallelism(spark)), MAX_PIECE_ROWS)
@@ -170,7 +172,7 @@ class Series:
         series each row has in it. It returns an array for each of ``names``, with NaN for null.
         """
         padded = self._padded(rows, lookback)
-        ordered = padded.repartition(parallelism(rows.sparkSession), *self._group)
+        ordered = padded.repartition(self.tasks or parallelism(rows.sparkSession), *self._group)
         ordered = ordered.sortWithinPartitions(*self._group, *self.order)
         schema = StructType([*padded.schema.toNullable(), *(StructField(name, DoubleType()) for name in names)])
         task = partial(_sweep_batches, padded.columns, self._group, lookback, list(names), compute)
@@ -226,11 +228,8 @@ class Series:
         return self._like(rows, self.pinned(rows).join(self._copied(rows, side), [*self._group, *also_on], how))
 
     def cogroup(self, rows: DataFrame, side: DataFrame, tasks: int | None = None) -> PandasCogroupedOps:
-        """Pair each piece of ``rows`` with its series' rows of ``side``, for compute-heavy work in Python.
-
-        The number of tasks is fixed, since adaptive execution would merge them by bytes and not by work.
-        """
-        tasks = tasks or parallelism(rows.sparkSession)
+        """Pair each piece of ``rows`` with its series' rows of ``side``, for compute-heavy work in Python."""
+        tasks = tasks or self.tasks or parallelism(rows.sparkSession)
         # Renaming gives the side columns of its own, even if it was derived from ``rows``.
         tables = (self.pinned(rows), self._copied(rows, side.toDF(*side.columns)))
         left, right = (table.repartition(tasks, *self._group).groupBy(*self._group) for table in tables)

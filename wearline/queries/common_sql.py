@@ -7,19 +7,24 @@ from collections.abc import Iterable
 from wearline.schema import RIG_SENSORS
 
 
+def _is_nan(value: str) -> str:
+    """The addition keeps DuckDB from answering out of Parquet's column statistics, which leave NaN out."""
+    return f"isnan({value} + 0)"
+
+
 def defined(value: str) -> str:
     """``value``, with NaN as null."""
-    return f"nullif({value}, 'nan'::double)"
+    return f"if({_is_nan(value)}, NULL, {value})"
 
 
 def finite(values: Iterable[str]) -> str:
     """True if all values are ordinary numbers."""
-    return " AND ".join(f"isfinite({value})" for value in values)
+    return " AND ".join(f"(isfinite({value}) AND NOT {_is_nan(value)})" for value in values)
 
 
 def present(values: Iterable[str]) -> str:
     """True if no value is null or NaN."""
-    return " AND ".join(f"NOT isnan({value})" for value in values)
+    return " AND ".join(f"NOT {_is_nan(value)}" for value in values)
 
 
 def named(name: str, columns: Iterable[str]) -> str:
@@ -41,7 +46,7 @@ def last_values(
     """The list of the last ``size`` values of a series; null unless there are that many and all are finite."""
     end = int(lagged)
     frame = f"(PARTITION BY {key} ORDER BY {order} ROWS BETWEEN {size - 1 + end} PRECEDING AND {end} PRECEDING)"
-    return f"CASE WHEN count_if(isfinite({value})) OVER {frame} = {size} THEN list({value}) OVER {frame} END"
+    return f"CASE WHEN count_if({finite([value])}) OVER {frame} = {size} THEN list({value}) OVER {frame} END"
 
 
 def under_load(rows: str) -> str:
@@ -49,8 +54,8 @@ def under_load(rows: str) -> str:
     return f"(SELECT * FROM {rows} WHERE {finite(RIG_SENSORS)} AND motor_current > 2)"
 
 
-_MIXED_ID = "((reading_id % 2147483647 * 1103515245 + 42) % 2147483647)"
-SPLIT_HISTORY = f"(SELECT *, {_MIXED_ID} * {_MIXED_ID} % 2147483647 % 5 = 0 AS is_test FROM {under_load('rig_history')})"
+_MIXED = "((reading_id % 2147483647 * 1103515245 + 42) % 2147483647)"
+SPLIT_HISTORY = f"(SELECT *, {_MIXED} * {_MIXED} % 2147483647 % 5 = 0 AS is_test FROM {under_load('rig_history')})"
 
 SNAPSHOTS = "(SELECT DISTINCT ON (snapshot_id) * FROM rig_snapshots)"
 SNAPSHOT_READINGS = f"""(

@@ -15,6 +15,8 @@ from wearline.sources.filesystem import SharedPath
 
 T = TypeVar("T")
 
+MIN_TASK_ROWS = 50_000
+
 # Defaults of the ``spark.wearline.*`` settings. They choose between plans and never change what is computed.
 SETTINGS = {
     # A series with no more rows than this is never cut into pieces.
@@ -44,9 +46,11 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.wearline.{name}", str(SETTINGS[name])))
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks a compute-heavy stage should have."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def parallelism(spark: SparkSession, n_rows: int | None = None) -> int:
+    """How many tasks a compute-heavy stage should have: one per core, up to the shuffle width if rows warrant it."""
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    warranted = width if n_rows is None else min(width, n_rows // MIN_TASK_ROWS)
+    return max(warranted, spark.sparkContext.defaultParallelism)
 
 
 def _shared_folder(spark: SparkSession) -> str:

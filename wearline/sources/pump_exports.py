@@ -75,6 +75,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
              WHEN {numeric} THEN '{ACCEPTED}'
              ELSE 'bad_number' END
     """
+    values = {name: f"nanvl(try_cast({text} AS double), NULL)" for name, text in texts.items()}
     accepted = f"verdict = '{ACCEPTED}'"
     return (
         lines.selectExpr("*", "split(line, ';') AS fields")
@@ -84,7 +85,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             "verdict",
             f"if({accepted}, NULL, line) AS raw_line",
             f"if({accepted}, nullif(get(fields, layout[0]), ''), NULL) AS date_text",
-            *(f"if({accepted}, nanvl(try_cast({text} AS double), NULL), NULL) AS {name}" for name, text in texts.items()),
+            *(f"if({accepted}, {value}, NULL) AS {name}" for name, value in values.items()),
         )
     )
 
