@@ -36,7 +36,7 @@ def awkward_fleet(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def cut_finely(spark: SparkSession) -> Iterator[None]:
     """Treat even tiny series and point sets as too large for one task."""
-    with tuned(spark, minPieceRows=1, minRegionPoints=1):
+    with tuned(spark, minLongRows=1, minRegionPoints=1):
         yield
 
 

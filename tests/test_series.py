@@ -22,7 +22,7 @@ def rows(spark):
 
 @pytest.fixture
 def cut(spark, rows):
-    with tuned(spark, minPieceRows=1), configured(spark, {"spark.sql.shuffle.partitions": 32}):
+    with tuned(spark, minLongRows=1), configured(spark, {"spark.sql.shuffle.partitions": 32}):
         series = Series.of(rows)
     assert series.cuts.count >= 5
     return series
@@ -56,7 +56,7 @@ def test_a_salted_join_equals_a_plain_one(spark, rows, cut, how):
 
 @pytest.mark.parametrize("by_time", [False, True])
 def test_no_group_holds_most_of_a_long_series(spark, rows, by_time):
-    with tuned(spark, minPieceRows=1):
+    with tuned(spark, minLongRows=1):
         series = Series.of(rows, order=time_order() if by_time else ["reading_id"])
     pieces = series.windowed(rows, 0, lambda ordered: {"place": F.row_number().over(ordered)})
     assert pieces.agg(F.max("place")).first()[0] < 1500

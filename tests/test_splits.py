@@ -18,7 +18,7 @@ def test_a_random_fifth_of_each_machine_is_held_out(spark, data_dir):
 def test_the_random_split_ignores_layout_and_other_machines(spark, awkward_fleet):
     history = read_table(spark, awkward_fleet, "rig_history").select("equipment_id", "reading_id")
     among_others = random_split(history).where("equipment_id = 1")
-    with tuned(spark, minPieceRows=1):
+    with tuned(spark, minLongRows=1):
         assert_same_rows(random_split(history.where("equipment_id = 1").repartition(7)), among_others)
 
 

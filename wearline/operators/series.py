@@ -23,8 +23,10 @@ from wearline.functions.numeric import quoted
 from wearline.schema import MACHINE, READ_AT, READING_ID
 from wearline.session import parallelism, setting
 
-MAX_PIECE_ROWS = 1_000_000
-# The cuts travel inside the plan, so pieces grow beyond MAX_PIECE_ROWS rather than outnumber this.
+# A series is long if it has more rows than a task's even share, or than this.
+MAX_TASK_ROWS = 4_000_000
+PIECES_PER_TASK = 4
+# The cuts travel inside the plan, so pieces grow rather than outnumber this.
 MAX_CUTS = 200_000
 SAMPLES_PER_PIECE = 32
 
@@ -135,15 +137,16 @@ class Series:
     def of(
         cls, rows: DataFrame, keys: Sequence[str] = (MACHINE,), order: Sequence[Column | str] = (READING_ID,)
     ) -> Series:
-        """Count the series in ``rows``, which reads only their keys, and cut those that would overload a task."""
+        """Count the series in ``rows``, which reads only their keys, and cut the long ones."""
         spark = rows.sparkSession
         total, longest = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
         whole = cls(tuple(keys), tuple(order), tasks=parallelism(spark, total or 0))
-        if not total:
+        even_share = min((total or 0) // whole.tasks, MAX_TASK_ROWS)
+        limit = max(even_share, setting(spark, "minLongRows"))
+        if not total or longest <= limit:
             return whole
-        fair_share = min(total // (4 * parallelism(spark)), MAX_PIECE_ROWS)
-        piece_rows = max(fair_share, total // MAX_CUTS, setting(spark, "minPieceRows"))
-        return whole if longest <= piece_rows else replace(whole, cuts=Cuts.sampled(rows, whole, piece_rows))
+        piece_rows = max(limit // PIECES_PER_TASK, total // MAX_CUTS, 1)
+        return replace(whole, cuts=Cuts.sampled(rows, whole, piece_rows))
 
     def pinned(self, rows: DataFrame) -> DataFrame:
         """Attach each row's piece as a working column, so that the joins and windows to come share one shuffle."""

@@ -17,10 +17,10 @@ T = TypeVar("T")
 
 MIN_TASK_ROWS = 50_000
 
-# Defaults of the ``spark.wearline.*`` settings. They choose between plans and never change what is computed.
+# Defaults of the ``spark.wearline.*`` settings. They choose between plans for the same computation.
 SETTINGS = {
-    # A series with no more rows than this is never cut into pieces.
-    "minPieceRows": 50_000,
+    # Nothing is cut into pieces unless some series has more rows than this.
+    "minLongRows": 10_000,
     # A neighbour search with no more points than this is never cut into regions.
     "minRegionPoints": 8_000,
     # A model whose training summary has more cells than this is fitted across the cluster, not inside a task.
@@ -34,6 +34,7 @@ def build_session(master: str | None = None, config: Mapping[str, object] | None
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.requireAllClusterKeysForCoPartition": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
