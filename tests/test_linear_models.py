@@ -200,7 +200,10 @@ def test_train_and_diagnose(spark, data_dir):
 
 def test_pump_train_and_score(spark, data_dir):
     statements = [features_sql.PUMP_FLEET_FEATURES.replace("_readings", log) for log in ("_history", "_readings")]
-    statements.append("FROM agents JOIN agent_targets USING (agent_id) WHERE workflow = 'pump'")
+    statements.append(
+        """SELECT agent, target, coalesce(predictors, []) AS predictors
+           FROM agents JOIN agent_targets USING (agent_id) WHERE workflow = 'pump'"""
+    )
     history, readings, configured = (run_sql(statement, data_dir).to_pandas() for statement in statements)
     expected = []
     for (agent, targets), machine in itertools.product(configured.groupby("agent"), history.equipment_id.unique()):

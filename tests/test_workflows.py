@@ -112,6 +112,22 @@ def test_a_loaded_winner_predicts_what_it_did_when_fitted(spark, awkward_fleet,
     assert_same_rows(scored.join(holdout, "reading_id", "left_semi").select(*holdout.columns), holdout)
 
 
+def test_retraining_some_machines_replaces_their_models_whole_and_keeps_the_others(spark, awkward_fleet, tmp_path):
+    history = read_table(spark, awkward_fleet, "rig_history")
+
+    def train_and_score(rows, candidate, folder="shared"):
+        training.train_agent(rows, FLOW_AGENT, f"{tmp_path}/{folder}", [candidate], per_machine=True, holdout=False)
+        scored = TrainedAgent.load(spark, f"{tmp_path}/{folder}", "Master").score(history)
+        return scored.select("equipment_id", "reading_id", "model", "predicted", "deviation")
+
+    before = train_and_score(history, catalog.RIDGE)
+    overhauled = history.where("equipment_id = 3").withColumn("flow", history.flow + 10)
+    too_short = history.where("equipment_id = 10").limit(3)
+    after = train_and_score(overhauled.union(too_short), catalog.RIDGE)
+    expected = before.where("equipment_id NOT IN (3, 10)").union(train_and_score(overhauled, catalog.RIDGE, "alone"))
+    assert_same_rows(after, expected)
+
+
 def test_the_saved_filter_and_range_are_used_for_scoring(spark, fleet):
     scored = regressors.model_store_roundtrip(spark, fleet).toPandas().sort_values("reading_id")
     width = np.ptp(loaded_rows(fleet, "rig_history").flow)

@@ -10,13 +10,10 @@ import yaml
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from wearline.jobs import diagnose, preprocess_pump_folder, preprocess_rigs, score_workflow, train_workflow
 from wearline.models.catalog import standard_candidates
-from wearline.plans.diagnosis import diagnose_history, score_workflow
-from wearline.plans.preprocessing import preprocess_pump_folder, preprocess_rigs
-from wearline.plans.training import train_workflow
 from wearline.session import build_session
 from wearline.sources.store import Store
-from wearline.streaming.snapshots import diagnose_arrivals, live_results
 from wearline.workflow import Workflow
 
 
@@ -52,28 +49,32 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _diagnose(spark: SparkSession, options: argparse.Namespace) -> Store:
-    if options.job == "score":
-        return score_workflow(spark, options.workflow)
-    if not options.live:
-        return diagnose_history(spark, options.workflow)
-    diagnose_arrivals(spark, options.workflow, every=options.every).awaitTermination()
-    return live_results(spark, options.workflow)
+def _show_winners(agent: str, store: Store) -> None:
+    print(f"{agent}: {store.folder}")
+    wins = store.read("winners").groupBy("target", "model")
+    wins.agg(F.count("*").alias("wins"), F.avg("test_r2").alias("test_r2")).sort("target").show(1000, False)
+
+
+def _show_statuses(store: Store) -> None:
+    print(store.folder)
+    if "diagnosis" in store:
+        store.read("diagnosis").groupBy("agent", "status").count().sort("agent", "status").show(1000, False)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print a short account of what it published."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    if options.job == "preprocess":
-        job = preprocess_rigs if options.kind == "rig" else preprocess_pump_folder
-        print(*job(spark, options.source, options.folder).locations("features"))
-    elif options.job == "train":
-        candidates = standard_candidates(dict(options.trees))
-        for name, store in train_workflow(spark, options.workflow, candidates, per_machine=options.per_machine).items():
-            print(f"{name}: {store.folder}")
-            wins = store.read("winners").groupBy("target", "model")
-            wins.agg(F.count("*").alias("wins"), F.avg("test_r2").alias("test_r2")).sort("target").show(100, False)
-    elif "diagnosis" in (store := _diagnose(spark, options)):
-        print(store.folder)
-        store.read("diagnosis").groupBy("agent", "status").count().sort("agent", "status").show(100, False)
+    match options.job:
+        case "preprocess":
+            job = preprocess_rigs if options.kind == "rig" else preprocess_pump_folder
+            print(*job(spark, options.source, options.folder).locations("features"))
+        case "train":
+            candidates = standard_candidates(dict(options.trees))
+            stores = train_workflow(spark, options.workflow, candidates, per_machine=options.per_machine)
+            for agent, store in stores.items():
+                _show_winners(agent, store)
+        case "diagnose":
+            _show_statuses(diagnose(spark, options.workflow, live=options.live, every=options.every))
+        case "score":
+            _show_statuses(score_workflow(spark, options.workflow))

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.models.base import Models, Task
-from wearline.models.tournament import Tournament, predictions_of, with_winner_columns
+from wearline.models.tournament import Tournament, outcomes, predictions_of, with_winner_columns
 from wearline.operators.filters import usable
 from wearline.operators.scoring import with_deviation
 from wearline.operators.series import Series
+from wearline.operators.splits import held_out_rows
 from wearline.session import concurrently, materialize
-from wearline.sources.store import Store
+from wearline.sources.store import Commit, Store
 from wearline.workflow import Agent, Rule, Target
 
 
@@ -30,42 +32,67 @@ def agent_store(spark: SparkSession, folder: str, agent: str) -> Store:
 
 
 def has_winners(store: Store) -> bool:
-    """Whether an agent's last training had enough rows to choose any model."""
-    return bool(store.note.get("families"))
+    """Whether an agent's training had enough rows to choose any model."""
+    return bool(store.note.get("parameters"))
 
 
-def save_winners(store: Store, agent: Agent, tournament: Tournament, holdout: bool = True, **note: object) -> None:
-    """Replace the agent's ``winners``, their parameters, the ``report`` and the ``holdout`` files, all at once."""
-    task, winners = tournament.task, tournament.winners()
-    won = winners.select("target", "model").distinct().collect()
-    position = F.array_position(F.lit(task.target_names), F.col("target"))
-    predictors = F.element_at(F.lit([list(target.predictors) for target in task.targets]), position.cast("int"))
+def _save_parameters(commit: Commit, models: Models, won: DataFrame, pairs: Sequence[Row]) -> None:
+    """Save a family's winning models, and note what loading them takes."""
+    names = {pair.model for pair in pairs}
+    chosen = models.only(won.where(F.col("model").isin(names)))
+    saved = chosen.saved_in(commit.new_folder(f"{models.family}_files"))
+    table = f"{models.family}_models_{commit.number}"
+    commit.replace(table, saved.table)
+    commit.note["parameters"][table] = {
+        "family": models.family,
+        "run": commit.number,
+        "targets": sorted({pair.target for pair in pairs}),
+        "settings": {name: value for name, value in saved.settings.items() if name in names},
+    }
 
-    with store.commit(**note, agent=asdict(agent), keys=task.keys, families={}) as commit:
 
-        def save_family(models: Models, names: set[str]) -> None:
-            chosen = winners.where(F.col("model").isin(names)).select(*task.model_key)
-            saved = models.only(chosen).saved_in(commit.new_folder(f"{models.family}_files"))
-            commit.replace(f"{models.family}_models", saved.table)
-            commit.note["families"][models.family] = {
-                "targets": sorted({row.target for row in won if row.model in names}),
-                "settings": {name: value for name, value in saved.settings.items() if name in names},
-            }
-
-        commit.forget_tables()
+def save_winners(store: Store, agent: Agent, tournament: Tournament, holdout: bool = True, **note: object) -> None:
+    """Publish the agent's ``winners``, their parameters, the ``report`` and the ``holdout`` files, all at once.
+
+    Everything saved before is replaced, except that a per-machine run of an unchanged agent keeps the winners
+    and reports of the machines that it had no history for.
+    """
+    task = tournament.task
+    definition = json.loads(json.dumps({**asdict(agent.without_paths()), "keys": task.keys}))
+    is_update = bool(task.keys) and store.note.get("definition") == definition
+    won = held_out_rows(tournament.report.where("is_best")).select(*task.model_key)
+    pairs = won.select("target", "model").distinct().collect()
+    family_of = {candidate.name: candidate.family for candidate in tournament.candidates}
+    position = F.array_position(F.lit(task.target_names), F.col("target"))
+    predictors = F.lit([list(target.predictors) for target in task.targets]).cast("array<array<string>>")
+
+    kept = dict(store.note["parameters"]) if is_update else {}
+    with store.commit(**note, definition=definition, parameters=kept) as commit:
+        if not is_update:
+            commit.forget_tables()
+        publish = partial(commit.upsert, keys=task.keys) if is_update else commit.replace
+        about = {"model_id": position, "predictors": predictors[position - 1], "run": F.lit(commit.number)}
         writes = [
-            lambda: commit.replace("winners", winners.withColumns({"model_id": position, "predictors": predictors})),
-            lambda: commit.replace("report", tournament.report_with_weights()),
+            lambda: publish("winners", outcomes(tournament.report, task.keys).withColumns(about)),
+            lambda: publish("report", tournament.report_with_weights()),
         ]
         if holdout:
             writes.append(lambda: commit.replace("holdout", tournament.holdout().drop("split"), "csv", ["target"]))
         for models in tournament.families:
-            entrants = {candidate.name for candidate in tournament.candidates if candidate.family == models.family}
-            if names := entrants & {row.model for row in won}:
-                writes.append(partial(save_family, models, names))
+            if own := [pair for pair in pairs if family_of[pair.model] == models.family]:
+                writes.append(partial(_save_parameters, commit, models, won, own))
         concurrently(store.spark, writes, len(writes))
 
 
+def _load_parameters(store: Store, table: str, task: Task) -> Models:
+    entry = store.note["parameters"][table]
+    own_task = replace(task, targets=tuple(target for target in task.targets if target.name in entry["targets"]))
+    models = Models.families[entry["family"]](own_task, store.read(table), entry["settings"])
+    if entry["run"] == store.commits:
+        return models
+    return models.only(store.read("winners").where(F.col("run") == entry["run"]).select(*task.model_key))
+
+
 @dataclass(frozen=True)
 class TrainedAgent:
     """An agent as it was saved: its rules, and each target's winner with the target's healthy range."""
@@ -81,16 +108,10 @@ class TrainedAgent:
         store = agent_store(spark, folder, name)
         if not store.commits:
             raise ModelNotFoundError(f"Agent {name!r} has not been trained in {folder}.")
-        saved, keys = store.note["agent"], tuple(store.note["keys"])
+        saved = dict(store.note["definition"])
+        keys = tuple(saved.pop("keys"))
         targets = tuple(Target(entry["name"], tuple(entry["predictors"])) for entry in saved["targets"])
-        families = [
-            Models.families[family](
-                Task(tuple(target for target in targets if target.name in entry["targets"]), keys),
-                store.read(f"{family}_models"),
-                entry["settings"],
-            )
-            for family, entry in sorted(store.note["families"].items())
-        ]
+        families = [_load_parameters(store, table, Task(targets, keys)) for table in sorted(store.note["parameters"])]
         modelled = {target for models in families for target in models.task.targets}
         if missing := [target.name for target in targets if target not in modelled]:
             raise ModelNotFoundError(f"Agent {name!r} has no model of {missing}: too few rows to choose one.")

@@ -49,15 +49,9 @@ class Tournament:
     predictions: DataFrame
     report: DataFrame
 
-    def winners(self) -> DataFrame:
-        """One row per target that has a winner, with its range and test scores."""
-        return held_out_rows(self.report.where("is_best")).selectExpr(
-            *self.task.model_key, "min_value", "max_value", "r2 AS test_r2", "rmse AS test_rmse"
-        )
-
     def holdout(self) -> DataFrame:
         """The winners' predictions for the test rows, with their ``test_r2``."""
-        winners = self.winners().select(*self.task.model_key, "test_r2")
+        winners = held_out_rows(self.report.where("is_best")).selectExpr(*self.task.model_key, "r2 AS test_r2")
         return with_winner_columns(held_out_rows(self.predictions), winners, self.series)
 
     def report_with_weights(self) -> DataFrame:
@@ -93,13 +87,14 @@ def leaderboard(report: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def outcomes(report: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per target of a tournament's report. ``model`` and ``test_r2`` are null if nobody won."""
+    """One row per target of a tournament's report. The winner's name and scores are null if there is none."""
     return report.groupBy(*keys, "target").agg(
         *(F.expr(f"coalesce(max(n_rows) FILTER (WHERE split = '{split}'), 0) AS n_{split}") for split in (TRAIN, TEST)),
         F.expr("min(min_value) AS min_value"),
         F.expr("max(max_value) AS max_value"),
         F.expr("max(model) FILTER (WHERE is_best) AS model"),
         F.expr(f"max(r2) FILTER (WHERE is_best AND split = '{TEST}') AS test_r2"),
+        F.expr(f"max(rmse) FILTER (WHERE is_best AND split = '{TEST}') AS test_rmse"),
     )
 
 

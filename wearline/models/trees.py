@@ -28,6 +28,8 @@ _CELLS_PER_PASS = 8_000
 _LEAVES_PER_CELL = 64
 _MIN_LEAVES = 32
 _TREES_PER_PART = 25
+# When boosting watches rows that are set aside, a smaller relative drop in their error is no improvement.
+_LEAST_IMPROVEMENT = 1e-3
 
 
 class _Sample(NamedTuple):
@@ -221,7 +223,7 @@ class GradientBoosting(Learner):
             samples = samples.map(partial(_minus_tree, leaves=self.rate * trees.leaves)).keep()
             grown.append(trees)
             error = samples.reduce(lambda sample: sample.spare @ sample.label**2) if watched else math.inf
-            if not watched or error < least_error or not n_useful:
+            if not watched or error < least_error * (1 - _LEAST_IMPROVEMENT) or not n_useful:
                 n_useful, least_error = len(grown), error
         importances = _shares(sum(trees.gains[0] for trees in grown[:n_useful]))
         return Learned(TREE_SUM, _encode(grown[:n_useful], grid), np.full(n_useful, self.rate), importances, False)

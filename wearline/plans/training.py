@@ -45,18 +45,20 @@ def train_agent(
     split: Callable[[DataFrame], DataFrame] | None = None,
     bins: int | None = None,
     holdout: bool = True,
-    run: str | None = None,
+    attempt: str | None = None,
 ) -> Store:
     """Hold one agent's tournament and publish the outcome in place of its earlier one.
 
     Candidates and split default to those of the agent's model type. Models are fleet-wide unless ``per_machine``.
+    ``attempt`` is saved with the outcome, for a restarted workflow to recognise its own work.
     """
     task = Task(agent.targets, (MACHINE,) if per_machine else (), bins)
     # Short and stuck histories make different candidates coincide, up to floating-point noise.
     tie = NEGLIGIBLE_ERROR if per_machine else 0.0
     entrants = candidates or standard_candidates()[agent.model_type]
     store = agent_store(rows.sparkSession, folder, agent.name)
-    save_winners(store, agent, hold_tournament(prepare(rows, agent, split), task, entrants, tie), holdout, run=run)
+    tournament = hold_tournament(prepare(rows, agent, split), task, entrants, tie)
+    save_winners(store, agent, tournament, holdout, attempt=attempt)
     return store
 
 
@@ -77,18 +79,18 @@ def train_workflow(
     candidates = candidates or standard_candidates()
     finished_runs = Store(spark, f"{workflow.folder}/training_runs")
 
-    def run_of(agent: Agent) -> str:
+    def attempt_of(agent: Agent) -> str:
         return repr((finished_runs.commits, agent, workflow.raw_kind, candidates[agent.model_type], per_machine))
 
     def is_done(agent: Agent) -> bool:
-        return resume and agent_store(spark, workflow.folder, agent.name).note.get("run") == run_of(agent)
+        return resume and agent_store(spark, workflow.folder, agent.name).note.get("attempt") == attempt_of(agent)
 
     pending = replace(workflow, agents=tuple(agent for agent in workflow.agents if not is_done(agent)))
     inputs = load_inputs(spark, pending, lambda agent: agent.history_path)
 
     def train(agent: Agent) -> Store:
         rows, entrants = inputs[agent.name].features, candidates[agent.model_type]
-        return train_agent(rows, agent, workflow.folder, entrants, per_machine=per_machine, run=run_of(agent))
+        return train_agent(rows, agent, workflow.folder, entrants, per_machine=per_machine, attempt=attempt_of(agent))
 
     concurrently(spark, [partial(train, agent) for agent in pending.agents])
     with finished_runs.commit(agents=[agent.name for agent in workflow.agents]):

@@ -79,7 +79,7 @@ def best_model_per_machine(spark: SparkSession, data_dir: str) -> DataFrame:
     history, folder = read_table(spark, data_dir, "rig_history"), scratch_folder(spark, "models")
     options = {"per_machine": True, "split": hashed_split, "holdout": False}
     store = train_agent(history, RIG_MASTER, folder, LINEAR_CANDIDATES, **options)
-    return outcomes(store.read("report"), [MACHINE]).drop("min_value", "max_value")
+    return outcomes(store.read("report"), [MACHINE]).select(MACHINE, "target", "n_train", "n_test", "model", "test_r2")
 
 
 def holdout_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,12 @@ MAX_UPSERT_VERSIONS = 16
 
 # Folder names are URL-encoded, so any text works on any file system. This stands for the empty text.
 _EMPTY_TEXT = "~"
-_TIMESTAMP = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# Only writers are told this format, to keep microseconds. Readers parse it faster without being told.
+_FULL_PRECISION = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {**_TIMESTAMP, "ignoreNullFields": "false"},
+    "json": {"ignoreNullFields": "false"},
     "csv": {
-        **_TIMESTAMP,
         "sep": ";",
         "header": "true",
         "lineSep": "\n",
@@ -140,7 +140,7 @@ class Commit:
         (
             rows.withColumns({by: F.expr(f"if({by} = '', '{_EMPTY_TEXT}', url_encode({by}))") for by in partition_by})
             .write.format(file_format)
-            .options(**FORMAT_OPTIONS[file_format])
+            .options(timestampNTZFormat=_FULL_PRECISION, **FORMAT_OPTIONS[file_format])
             .partitionBy(*partition_by)
             .save(f"{self.folder}/{name}/version={version}")
         )

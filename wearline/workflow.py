@@ -61,6 +61,10 @@ class Agent:
         """Every column that the agent's models or rules read."""
         return list(dict.fromkeys([*columns_of(self.targets), *(rule.sensor for rule in self.rules)]))
 
+    def without_paths(self) -> Agent:
+        """What the agent is, apart from where its inputs happen to lie."""
+        return replace(self, history_path=None, readings_path=None)
+
     def problems(self, known_columns: Collection[str]) -> list[tuple[str, str | None]]:
         """What keeps the agent from being trained, as (problem, offending item) pairs."""
         found: list[tuple[str, str | None]] = []
