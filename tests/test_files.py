@@ -49,6 +49,14 @@ def test_delimited_files_are_read_in_file_order_with_declared_types(spark, cut_f
     assert [row.read_at for row in rows[999:1002]] == [datetime(2025, 3, 1, 10), datetime(2025, 3, 2), None]
 
 
+def test_rig_files_may_use_their_own_headings(spark, small_fleet, tmp_path):
+    headings = {"motor_current": "Current", "flow": "Flow (l/min)"}
+    readings = pd.read_parquet(f"{small_fleet}/rig_readings.parquet").rename(columns={**headings, "read_at": "Date"})
+    readings.to_csv(tmp_path / "log.csv", sep=";", index=False)
+    store = preprocess_rigs(spark, str(tmp_path / "log.csv"), str(tmp_path / "out"), headings)
+    assert_same_rows(store.read("features"), run_sql(preparation_sql.PREPROCESS_RIG_FLEET, small_fleet))
+
+
 def test_missing_and_textual_sensors_are_refused_before_any_output(spark, small_fleet, tmp_path):
     readings = read_table(spark, small_fleet, "rig_readings")
     broken = {"lack these columns": readings.drop("flow"), "not numeric": readings.withColumn("flow", F.lit("high"))}

@@ -87,6 +87,13 @@ def test_refreshed_models_count_every_row_once(spark, replay, awkward_fleet):
     assert_same_rows(store.read("models").selectExpr(*columns), expected, atol=1e-7)
 
 
+def test_live_diagnosis_can_stop_at_the_master(spark, awkward_fleet):
+    workflow = in_service(spark, awkward_fleet, "rig_snapshots")
+    snapshots.diagnose_arrivals(spark, workflow, escalate=False).awaitTermination()
+    masters = f"FROM ({live_sql.DIAGNOSE_LIVE}) WHERE agent = 'Master'"
+    assert_holds(snapshots.live_results(spark, workflow), "diagnosis", masters, awkward_fleet)
+
+
 def test_live_diagnosis_resumes(spark, replay, awkward_fleet, tmp_path):
     workflow = replace(in_service(spark, awkward_fleet, "rig_snapshots"), folder=str(tmp_path))
     workflow = workflow.reading_from(readings_path=str(tmp_path / "inbox"))

@@ -115,16 +115,17 @@ def test_a_loaded_winner_predicts_what_it_did_when_fitted(spark, awkward_fleet,
 def test_retraining_some_machines_replaces_their_models_whole_and_keeps_the_others(spark, awkward_fleet, tmp_path):
     history = read_table(spark, awkward_fleet, "rig_history")
 
-    def train_and_score(rows, candidate, folder="shared"):
-        training.train_agent(rows, FLOW_AGENT, f"{tmp_path}/{folder}", [candidate], per_machine=True, holdout=False)
+    def train_and_score(rows, folder="shared"):
+        candidates = [catalog.RIDGE, catalog.KNN]
+        training.train_agent(rows, FLOW_AGENT, f"{tmp_path}/{folder}", candidates, per_machine=True, holdout=False)
         scored = TrainedAgent.load(spark, f"{tmp_path}/{folder}", "Master").score(history)
         return scored.select("equipment_id", "reading_id", "model", "predicted", "deviation")
 
-    before = train_and_score(history, catalog.RIDGE)
+    before = train_and_score(history)
     overhauled = history.where("equipment_id = 3").withColumn("flow", history.flow + 10)
     too_short = history.where("equipment_id = 10").limit(3)
-    after = train_and_score(overhauled.union(too_short), catalog.RIDGE)
-    expected = before.where("equipment_id NOT IN (3, 10)").union(train_and_score(overhauled, catalog.RIDGE, "alone"))
+    after = train_and_score(overhauled.union(too_short))
+    expected = before.where("equipment_id NOT IN (3, 10)").union(train_and_score(overhauled, "alone"))
     assert_same_rows(after, expected)
 
 
@@ -177,6 +178,13 @@ def test_faulty_workflows_are_refused_before_any_output(spark, small_fleet, tmp_
     assert not list(tmp_path.iterdir())
 
 
+def test_the_example_workflow_is_sound():
+    config = yaml.safe_load((Path(__file__).parents[1] / "examples" / "rig_workflow.yaml").read_text())
+    workflow = Workflow.from_dict(config)
+    assert workflow.agent("Master").without_paths() == RIG_MASTER
+    assert workflow.without_faulty_agents(COLUMNS_BY_KIND[workflow.raw_kind]) == workflow
+
+
 def test_agents_find_the_same_problems_as_the_table_audit(spark, data_dir):
     tables = [read_table(spark, data_dir, name) for name in ("agents", "agent_targets", "agent_filters")]
     agents = configured_agents(*tables)

@@ -31,9 +31,10 @@ def agent_store(spark: SparkSession, folder: str, agent: str) -> Store:
     return Store(spark, f"{folder}/agent={quote(agent, safe='')}")
 
 
-def has_winners(store: Store) -> bool:
-    """Whether an agent's training had enough rows to choose any model."""
-    return bool(store.note.get("parameters"))
+def unmodelled_targets(store: Store) -> list[str]:
+    """The targets of a trained agent for which no candidate could be chosen, as none had a test score."""
+    modelled = {name for entry in store.note["parameters"].values() for name in entry["targets"]}
+    return [target["name"] for target in store.note["definition"]["targets"] if target["name"] not in modelled]
 
 
 def _save_parameters(commit: Commit, models: Models, won: DataFrame, pairs: Sequence[Row]) -> None:
@@ -108,13 +109,12 @@ class TrainedAgent:
         store = agent_store(spark, folder, name)
         if not store.commits:
             raise ModelNotFoundError(f"Agent {name!r} has not been trained in {folder}.")
+        if missing := unmodelled_targets(store):
+            raise ModelNotFoundError(f"Agent {name!r} has no model of {missing}: no candidate had a test score.")
         saved = dict(store.note["definition"])
         keys = tuple(saved.pop("keys"))
         targets = tuple(Target(entry["name"], tuple(entry["predictors"])) for entry in saved["targets"])
         families = [_load_parameters(store, table, Task(targets, keys)) for table in sorted(store.note["parameters"])]
-        modelled = {target for models in families for target in models.task.targets}
-        if missing := [target.name for target in targets if target not in modelled]:
-            raise ModelNotFoundError(f"Agent {name!r} has no model of {missing}: too few rows to choose one.")
         rules = tuple(Rule(**entry) for entry in saved["rules"])
         return cls(replace(Agent(**saved), targets=targets, rules=rules), keys, store.read("winners"), families)
 

@@ -106,17 +106,19 @@ def _with_verdict(scores: DataFrame, task: Task, names: list[str], tie: float) -
         {
             "min_value": F.min("min_actual").over(rivals),
             "max_value": F.max("max_actual").over(rivals),
-            "is_best": test_r2 >= F.max(test_r2).over(rivals) - tie,
+            "_on_top": test_r2 >= F.max(test_r2).over(rivals) - tie if len(names) > 1 else F.lit(True),
         }
     )
-    return ranged.withColumn("is_best", position.eqNullSafe(F.min(F.when(F.col("is_best"), position)).over(rivals)))
+    first_on_top = F.min(F.when(F.col("_on_top"), position)).over(rivals)
+    return ranged.withColumn("is_best", position.eqNullSafe(first_on_top)).drop("_on_top")
 
 
 def hold_tournament(rows: DataFrame, task: Task, candidates: Sequence[Candidate], tie: float = 0.0) -> Tournament:
     """Fit all candidates on the training rows, measure them on both splits and pick each target's winner.
 
-    The highest test R² wins; of those within ``tie`` of it, the earliest candidate. Nothing is refitted.
-    ``rows`` has a ``split`` column, is finite in the task's columns, and is read several times.
+    The highest test R² wins; of those within ``tie`` of it, the earliest candidate. A lone candidate wins
+    unopposed. Nothing is refitted. ``rows`` has a ``split`` column, is finite in the task's columns, and is read
+    several times.
     """
     names = [candidate.name for candidate in candidates]
     if len(set(names)) != len(names):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from wearline.schema import MASTER, RIG_SENSORS
+from wearline.schema import MASTER, RIG_SENSORS, SENSORS_BY_KIND
 
 # The words that configurations use for training and model types.
 SEMI_SUPERVISED = "Semi Supervised"
@@ -91,6 +91,10 @@ class Workflow:
     raw_kind: str | None = None
     stored_models: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.raw_kind not in (None, *SENSORS_BY_KIND):
+            raise WorkflowError(f"raw_kind must be one of {list(SENSORS_BY_KIND)}, not {self.raw_kind!r}.")
+
     @classmethod
     def from_dict(cls, config: Mapping) -> Workflow:
         """Read a configuration document; the README shows its layout."""
