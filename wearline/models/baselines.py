@@ -85,5 +85,7 @@ class MachineMeanModels(Models):
         fleet = F.create_map(*(F.lit(part) for entry in next(iter(self.settings.values())).items() for part in entry))
         asked = rows.unpivot(self.task.carried(rows), list(map(quoted, self.task.target_names)), "target", "actual")
         asked = asked.withColumn("model", F.explode(F.lit(list(self.settings))))
-        answered = Series.of(rows).join(asked, self.table, "left", also_on=["target", "model"])
+        # A per-machine task has no fleet-wide model to fall back on.
+        how = "inner" if series else "left"
+        answered = (series or Series.of(rows)).join(asked, self.table, how, also_on=["target", "model"])
         return answered.withColumn("predicted", F.coalesce("own_mean", fleet[F.col("target")]))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -51,6 +51,7 @@ def _part_row(target: str, learner: Learner, cells: Shards, grid: Grid) -> dict:
 def _fit_in_tasks(
     cells: DataFrame, n_cells: int, profiles: DataFrame, task: Task, learners: Sequence[Learner]
 ) -> DataFrame:
+    """Give every group, target and share of the learners to a task, together with its cells."""
     shares = [learners] if task.keys else [[part] for learner in learners for part in learner.parts()]
     schema = task.schema(cells, _PART_FIELDS)
     arrow_schema = to_arrow_schema(schema)
@@ -80,6 +81,7 @@ def _load_shard(grid: Grid, shard: int, rows: Iterable[Row]) -> Iterator[Cells]:
 def _fit_across_cluster(
     cells: DataFrame, profiles: DataFrame, task: Task, learners: Sequence[Learner], problem: Row
 ) -> DataFrame:
+    """Fit one group and target whose cells stay spread over the cluster; the learners' passes run side by side."""
     spark = cells.sparkSession
     in_group = reduce(lambda both, key: both & (F.col(key) == problem[key]), task.keys, F.lit(True))
     target = task.targets[problem.target_no]
@@ -126,6 +128,31 @@ def _evaluate(task: Task, names: Sequence[str], parts: Sequence[dict], values: n
     return from_matrix(predictions.reshape(len(values), len(task.targets) * len(names)))
 
 
+def _score_by_group(packed: DataFrame, table: DataFrame, series: Series, evaluate: Callable) -> DataFrame:
+    """Bring each piece of a series together with that series' models."""
+    columns = packed.columns
+
+    def score(rows: pa.Table, parts: pa.Table) -> pa.Table:
+        predictions = pa.array([], pa.list_(pa.float64()))
+        if rows.num_rows:
+            predictions = evaluate(parts.to_pylist(), to_matrix(rows["_values"]))
+        return rows.select(columns).append_column("_predictions", predictions)
+
+    schema = StructType([*packed.schema.toNullable(), *StructType.fromDDL("_predictions array<double>")])
+    return series.cogroup(packed, table).applyInArrow(score, schema)
+
+
+def _score_fleet_wide(packed: DataFrame, table: DataFrame, evaluate: Callable) -> DataFrame:
+    """Broadcast the models if they are small enough, and otherwise treat the whole fleet as one long series."""
+    (n_bytes,) = table.selectExpr("coalesce(sum(length(basis)), 0)").first()
+    if n_bytes > MAX_BROADCAST_BYTES:
+        packed, table = (side.withColumn("_fleet", F.lit(0)) for side in (packed, table))
+        return _score_by_group(packed, table, Series.of(packed, ["_fleet"]), evaluate)
+    parts = packed.sparkSession.sparkContext.broadcast(table.toArrow().to_pylist())
+    score = F.arrow_udf(lambda lists: evaluate(parts.value, to_matrix(lists)), "array<double>")
+    return packed.withColumn("_predictions", score("_values"))
+
+
 @dataclass(frozen=True)
 class CondensedModels(Models):
     """One row per part of a model. Its size depends on the candidate's settings, not on the number of readings."""
@@ -155,15 +182,9 @@ class CondensedModels(Models):
         packed = rows.selectExpr(*carried, f"array({', '.join(map(quoted, task.columns))}) AS _values")
         evaluate = partial(_evaluate, task, names)
         if series:
-            scored = self._score_by_group(packed, self.table, series, evaluate)
-        elif (self.table.agg(F.sum(F.length("basis"))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-            parts = rows.sparkSession.sparkContext.broadcast(self.table.toArrow().to_pylist())
-            score = F.arrow_udf(lambda lists: evaluate(parts.value, to_matrix(lists)), "array<double>")
-            scored = packed.withColumn("_predictions", score("_values"))
+            scored = _score_by_group(packed, self.table, series, evaluate)
         else:
-            packed, table = (side.withColumn("_fleet", F.lit(0)) for side in (packed, self.table))
-            scored = self._score_by_group(packed, table, Series.of(packed, ["_fleet"]), evaluate)
-
+            scored = _score_fleet_wide(packed, self.table, evaluate)
         slots = [(target, name, task.columns.index(target)) for target in task.target_names for name in names]
         target, model, column = (F.get(F.lit(list(values)), "_slot") for values in zip(*slots))
         return (
@@ -173,19 +194,6 @@ class CondensedModels(Models):
             .select(*carried, "target", "model", "actual", "predicted")
         )
 
-    @staticmethod
-    def _score_by_group(packed: DataFrame, table: DataFrame, series: Series, evaluate: partial) -> DataFrame:
-        columns = packed.columns
-
-        def score(rows: pa.Table, parts: pa.Table) -> pa.Table:
-            if not rows.num_rows:
-                return rows.select(columns).append_column("_predictions", pa.array([], pa.list_(pa.float64())))
-            predictions = evaluate(parts.to_pylist(), to_matrix(rows["_values"]))
-            return rows.select(columns).append_column("_predictions", predictions)
-
-        schema = StructType([*packed.schema.toNullable(), *StructType.fromDDL("_predictions array<double>")])
-        return series.cogroup(packed, table).applyInArrow(score, schema)
-
     def weights(self) -> DataFrame:
         key, targets = self.task.model_key, self.task.targets
         predictors = F.create_map(*(F.lit(part) for entry in targets for part in (entry.name, list(entry.predictors))))

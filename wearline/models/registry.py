@@ -16,7 +16,7 @@ from wearline.models.tournament import Tournament, outcomes, predictions_of, wit
 from wearline.operators.filters import usable
 from wearline.operators.scoring import with_deviation
 from wearline.operators.series import Series
-from wearline.operators.splits import held_out_rows
+from wearline.operators.splits import training_rows
 from wearline.session import concurrently, materialize
 from wearline.sources.store import Commit, Store
 from wearline.workflow import Agent, Rule, Target
@@ -52,6 +52,13 @@ def _save_parameters(commit: Commit, models: Models, won: DataFrame, pairs: Sequ
     }
 
 
+def _parameters_of_other_machines(store: Store, tournament: Tournament) -> dict[str, dict]:
+    """The notes on earlier parameter tables that machines outside this tournament still rely on."""
+    others = store.read("winners").join(tournament.report, list(tournament.task.keys), "left_anti")
+    runs = {row.run for row in others.select("run").distinct().collect()}
+    return {table: entry for table, entry in store.note["parameters"].items() if entry["run"] in runs}
+
+
 def save_winners(store: Store, agent: Agent, tournament: Tournament, holdout: bool = True, **note: object) -> None:
     """Publish the agent's ``winners``, their parameters, the ``report`` and the ``holdout`` files, all at once.
 
@@ -61,16 +68,15 @@ def save_winners(store: Store, agent: Agent, tournament: Tournament, holdout: bo
     task = tournament.task
     definition = json.loads(json.dumps({**asdict(agent.without_paths()), "keys": task.keys}))
     is_update = bool(task.keys) and store.note.get("definition") == definition
-    won = held_out_rows(tournament.report.where("is_best")).select(*task.model_key)
+    won = training_rows(tournament.report.where("is_best")).select(*task.model_key)
     pairs = won.select("target", "model").distinct().collect()
     family_of = {candidate.name: candidate.family for candidate in tournament.candidates}
     position = F.array_position(F.lit(task.target_names), F.col("target"))
     predictors = F.lit([list(target.predictors) for target in task.targets]).cast("array<array<string>>")
 
-    kept = dict(store.note["parameters"]) if is_update else {}
+    kept = _parameters_of_other_machines(store, tournament) if is_update else {}
     with store.commit(**note, definition=definition, parameters=kept) as commit:
-        if not is_update:
-            commit.forget_tables()
+        commit.keep_only([*kept, "winners", "report"])
         publish = partial(commit.upsert, keys=task.keys) if is_update else commit.replace
         about = {"model_id": position, "predictors": predictors[position - 1], "run": F.lit(commit.number)}
         writes = [
@@ -135,7 +141,8 @@ class TrainedAgent:
 
     def residuals(self, admitted: DataFrame, machines: Series | None) -> DataFrame:
         """One row per admitted row and target, with ``actual``, the winner's ``predicted`` and their ``deviation``."""
-        series, carried = machines if self.keys else None, Task(self.agent.targets).carried(admitted)
+        series = machines if self.keys else None
+        carried = Task(self.agent.targets).carried(admitted)
         admitted = materialize(admitted)
         scorers = [partial(predictions_of, models, admitted, series, carried) for models in self.families]
         predictions = reduce(DataFrame.unionByName, concurrently(admitted.sparkSession, scorers))

@@ -22,10 +22,13 @@ TREE_MEDIAN = "tree_median"
 
 _SPLIT = np.dtype([("predictor", "<i2"), ("threshold", "<f4")])
 _LEAF = np.dtype("<f4")
+_TINY = 1e-300
+# Weights, and errors relative to the target's range, below this are floating-point noise.
+_NEGLIGIBLE = 1e-12
 # Bootstrapped trees are grown side by side until they hold this many cells between them.
 _CELLS_PER_PASS = 8_000
-# A forest has at most this many leaves per training cell; more would only repeat each other.
-_LEAVES_PER_CELL = 64
+# On a short history a forest gets at most this many leaves per training row; more would only repeat each other.
+_LEAVES_PER_ROW = 64
 _MIN_LEAVES = 32
 _TREES_PER_PART = 25
 # When boosting watches rows that are set aside, a smaller relative drop in their error is no improvement.
@@ -81,6 +84,13 @@ def _descend(sample: _Sample, predictor: np.ndarray, cut: np.ndarray) -> _Sample
     return sample._replace(node=2 * node + (bins > cut.take(node)))
 
 
+def _gains(left: np.ndarray, right: np.ndarray, min_leaf_weight: float) -> np.ndarray:
+    """By how much each split lowers the squared error, given the sums on its two sides; 0 if a side is too light."""
+    excess = left.imag * right.real - left.real * right.imag
+    excess *= np.minimum(left.real, right.real) >= min_leaf_weight
+    return excess * excess / (left.real * right.real * (left.real + right.real) + _TINY)
+
+
 def _grow(samples: Shards, grid: Grid, n_trees: int, depth: int, min_leaf_weight: float) -> tuple[_Trees, Shards]:
     """Grow trees by least squares, one pass per level. The returned samples know their leaves."""
     width, bins_each = grid.edges.shape
@@ -88,20 +98,17 @@ def _grow(samples: Shards, grid: Grid, n_trees: int, depth: int, min_leaf_weight
     for level in range(depth):
         nodes = np.arange(n_trees << level)
         histogram = samples.reduce(partial(_histogram, n_nodes=len(nodes), n_bins=grid.edges.size))
-        left = histogram.reshape(-1, bins_each).cumsum(axis=1)
-        left, right = left.ravel(), (left[:, -1:] - left).ravel()
-        excess = left.imag * right.real - left.real * right.imag
-        excess *= np.minimum(left.real, right.real) >= min_leaf_weight
-        gain = excess * excess / (left.real * right.real * (left.real + right.real) + 1e-300)
-        first_bin = nodes * grid.edges.size
-        cut = gain.reshape(len(nodes), -1).argmax(axis=1)
-        gain = gain.take(first_bin + cut)
+        running = histogram.reshape(-1, bins_each).cumsum(axis=1)
+        left, right = running.ravel(), (running[:, -1:] - running).ravel()
+        offers = _gains(left, right, min_leaf_weight).reshape(len(nodes), -1)
+        cut = offers.argmax(axis=1)
+        gain = offers[nodes, cut]
         cut[gain == 0] = bins_each - 1
         predictor = cut // bins_each
         np.add.at(gains, (nodes >> level) * width + predictor, gain)
         levels.append(cut)
         samples = samples.map(partial(_descend, predictor=predictor, cut=cut))
-    sums = np.array([left.take(first_bin + cut), right.take(first_bin + cut)]).ravel("F")
+    sums = np.array([side.take(nodes * grid.edges.size + cut) for side in (left, right)]).ravel("F")
     leaves = sums.imag / np.where(sums.real > 0, sums.real, np.inf)
     return _Trees(levels, leaves, gains.reshape(n_trees, width)), samples
 
@@ -146,6 +153,12 @@ def tree_median(basis: bytes, weights: np.ndarray, inputs: np.ndarray) -> np.nda
     return answers[rows, order[rows, middle]]
 
 
+def _size(numbered: tuple[int, _Sample]) -> np.ndarray:
+    """How many cells and rows a shard has."""
+    _, sample = numbered
+    return np.array([len(sample.weight), sample.weight.sum()])
+
+
 def _resampled(numbered: tuple[int, _Sample], seed: int | None, trees: range) -> _Sample:
     """A Poisson bootstrap for each tree, which draws every row once on average; without a seed, exactly once."""
     shard, sample = numbered
@@ -174,8 +187,8 @@ class Forest(Learner):
     def learn(self, cells: Shards, grid: Grid) -> Learned:
         """Grow this slice's trees. Importances are the plain mean over the whole forest's trees."""
         cells = cells.map(lambda shard: (shard.shard, _all_rows(shard))).keep()
-        n_cells = cells.reduce(lambda numbered: len(numbered[1].label))
-        useful_leaves = max(min(2 * n_cells, n_cells * _LEAVES_PER_CELL // self.n_trees), _MIN_LEAVES)
+        n_cells, n_rows = map(int, cells.reduce(_size))
+        useful_leaves = max(min(2 * n_cells, n_rows * _LEAVES_PER_ROW // self.n_trees), _MIN_LEAVES)
         depth = min(self.max_depth, useful_leaves.bit_length() - 1)
         members, step = self.members or range(self.n_trees), max(_CELLS_PER_PASS // n_cells, 1)
         grown = []
@@ -260,9 +273,9 @@ class AdaBoost(Learner):
         samples = cells.map(lambda shard: _at_root(shard.bins, shard.n_rows, shard.label)).keep()
         grown, votes = [], []
         while len(grown) < self.n_trees:
-            trees, samples = _grow(samples, grid, 1, self.depth, 1e-12)
+            trees, samples = _grow(samples, grid, 1, self.depth, _NEGLIGIBLE)
             total, missed, worst = samples.reduce(partial(_miss_summary, leaves=trees.leaves), _merge_miss_summaries)
-            loss = missed / (total * worst) if worst > 1e-12 * (grid.high - grid.low) else 0.0
+            loss = missed / (total * worst) if worst > _NEGLIGIBLE * (grid.high - grid.low) else 0.0
             if loss >= 0.5 and grown:
                 break
             grown.append(trees)

@@ -16,7 +16,7 @@ from wearline.operators.metrics import METRICS, error_metrics
 from wearline.operators.scoring import StoredAgents, linear_residuals
 from wearline.operators.series import Series
 from wearline.plans.diagnosis import Check, diagnose_history, score_agents
-from wearline.plans.snapshots import SnapshotJudge, merge_latest_snapshots, start_result_store
+from wearline.plans.snapshots import SnapshotJudge, judge_latest_snapshots, merge_results, start_result_store
 from wearline.queries.common import in_service, master_models, published, under_load
 from wearline.schema import MACHINE, READ_AT, READING_ID
 from wearline.session import concurrently, materialize, scratch_folder, spread
@@ -165,6 +165,12 @@ def score_pump_agents(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_result_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let each rig's latest snapshot replace its historical verdicts, so repaired rigs keep no stale alarms."""
     workflow = in_service(spark, data_dir, "rig_readings")
-    store = start_result_store(diagnose_history(spark, workflow).read("diagnosis"), scratch_folder(spark, "results"))
-    merge_latest_snapshots(store, read_table(spark, data_dir, "rig_snapshots"), SnapshotJudge.of(spark, workflow))
+    snapshots, examiner = read_table(spark, data_dir, "rig_snapshots"), SnapshotJudge.of(spark, workflow)
+    evaluations = [
+        lambda: diagnose_history(spark, workflow).read("diagnosis"),
+        lambda: judge_latest_snapshots(snapshots, examiner, f"{workflow.folder}/latest_snapshots"),
+    ]
+    historical, latest = concurrently(spark, evaluations)
+    store = start_result_store(historical, f"{workflow.folder}/fleet")
+    merge_results(store, latest)
     return store.read("results")

@@ -8,8 +8,9 @@ and nothing is ever overwritten or deleted. A store has one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
@@ -22,6 +23,7 @@ from wearline.sources.filesystem import SharedPath
 # An upserted table is rewritten whole once it is spread over this many folders, which keeps reads cheap.
 MAX_UPSERT_VERSIONS = 16
 
+_VERSION_FOLDER = r"version=\d{9}-[0-9a-f]{8}"
 # Folder names are URL-encoded, so any text works on any file system. This stands for the empty text.
 _EMPTY_TEXT = "~"
 # Only writers are told this format, to keep microseconds. Readers parse it faster without being told.
@@ -105,12 +107,14 @@ class Store:
 
     def superseded(self) -> list[str]:
         """Folders of replaced or unfinished writes, which a retention policy may clear while no job is writing."""
-        return [
+        current = {folder for name in self._tables for folder in self.locations(name)}
+        written = (
             f"{self.folder}/{name}/{child}"
-            for name, table in self._tables.items()
+            for name in SharedPath(self.spark, self.folder).children()
             for child in SharedPath(self.spark, f"{self.folder}/{name}").children()
-            if child.removeprefix("version=") not in table.versions
-        ]
+            if re.fullmatch(_VERSION_FOLDER, child)
+        )
+        return [folder for folder in written if folder not in current]
 
     @contextmanager
     def commit(self, **note: object) -> Iterator[Commit]:
@@ -167,9 +171,10 @@ class Commit:
         self.tables[name] = replace(self.tables[name], keys=keys)
         return written
 
-    def forget_tables(self) -> None:
-        """Start from an empty manifest, so that no table of an earlier commit stays current."""
-        self.tables.clear()
+    def keep_only(self, names: Collection[str]) -> None:
+        """Take every other table out of the manifest."""
+        for name in self.tables.keys() - set(names):
+            del self.tables[name]
 
     def new_folder(self, name: str) -> str:
         """An unused path for files that are not a table, such as a saved MLlib model."""
