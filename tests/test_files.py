@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, configured, run_sql
-from wearline.plans.preprocessing import ingest_pump_exports, loaded_lines, preprocess_pump_folder, preprocess_rigs
-from wearline.queries import preparation_sql
+from wearline.cli import main
+from wearline.plans.preprocessing import ingest_pump_exports, loaded_lines, preprocess_log, preprocess_pump_folder
+from wearline.queries import features_sql, preparation_sql
 from wearline.sources.files import read_readings
+from wearline.sources.store import Store
 from wearline.sources.tables import read_table
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 5000, "spark.sql.files.openCostInBytes": 100}
@@ -49,12 +51,18 @@ def test_delimited_files_are_read_in_file_order_with_declared_types(spark, cut_f
     assert [row.read_at for row in rows[999:1002]] == [datetime(2025, 3, 1, 10), datetime(2025, 3, 2), None]
 
 
-def test_rig_files_may_use_their_own_headings(spark, small_fleet, tmp_path):
-    headings = {"motor_current": "Current", "flow": "Flow (l/min)"}
-    readings = pd.read_parquet(f"{small_fleet}/rig_readings.parquet").rename(columns={**headings, "read_at": "Date"})
+@pytest.mark.parametrize(
+    ("kind", "statement"),
+    [("rig", preparation_sql.PREPROCESS_RIG_FLEET), ("pump", features_sql.PUMP_FLEET_FEATURES)],
+    ids=["rig", "pump"],
+)
+def test_log_files_may_use_their_own_headings(spark, small_fleet, tmp_path, kind, statement):
+    headings = {"motor_current": "Current", "flow": "Flow (l/min)", "speed": "r.p.m."}
+    readings = pd.read_parquet(f"{small_fleet}/{kind}_readings.parquet").rename(columns={**headings, "read_at": "Date"})
     readings.to_csv(tmp_path / "log.csv", sep=";", index=False)
-    store = preprocess_rigs(spark, str(tmp_path / "log.csv"), str(tmp_path / "out"), headings)
-    assert_same_rows(store.read("features"), run_sql(preparation_sql.PREPROCESS_RIG_FLEET, small_fleet))
+    options = [f"--heading={sensor}={name}" for sensor, name in headings.items()]
+    main(["preprocess", kind, f"{tmp_path}/log.csv", f"{tmp_path}/out", *options])
+    assert_same_rows(Store(spark, f"{tmp_path}/out").read("features"), run_sql(statement, small_fleet))
 
 
 def test_missing_and_textual_sensors_are_refused_before_any_output(spark, small_fleet, tmp_path):
@@ -63,5 +71,5 @@ def test_missing_and_textual_sensors_are_refused_before_any_output(spark, small_
     for complaint, rows in broken.items():
         rows.write.parquet(str(tmp_path / complaint))
         with pytest.raises(ValueError, match=complaint):
-            preprocess_rigs(spark, str(tmp_path / complaint), str(tmp_path / "out"))
+            preprocess_log(spark, "rig", str(tmp_path / complaint), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()

@@ -10,7 +10,7 @@ import yaml
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from wearline.jobs import diagnose, preprocess_pump_folder, preprocess_rigs, score_workflow, train_workflow
+from wearline.jobs import diagnose, preprocess_log, preprocess_pump_folder, score_workflow, train_workflow
 from wearline.models.catalog import standard_candidates
 from wearline.session import build_session
 from wearline.sources.store import Store
@@ -21,23 +21,26 @@ def _workflow(path: str) -> Workflow:
     return Workflow.from_dict(yaml.safe_load(Path(path).read_text(encoding="utf-8")))
 
 
-def _ensemble_size(text: str) -> tuple[str, int]:
-    name, _, size = text.partition("=")
-    return name, int(size)
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wearline", description="Condition monitoring for fleets of machines.")
     jobs = parser.add_subparsers(dest="job", required=True)
 
-    preprocess = jobs.add_parser("preprocess", help="derive features from raw readings")
+    preprocess = jobs.add_parser("preprocess", help="derive features from a log of raw readings")
     preprocess.add_argument("kind", choices=["rig", "pump"])
-    preprocess.add_argument("source", help="raw rig readings, or a folder of pump exports")
-    preprocess.add_argument("folder", help="where to publish the features")
+    preprocess.add_argument("--heading", type=_assignment, action="append", default=[], metavar="SENSOR=NAME")
+    exports = jobs.add_parser("preprocess-exports", help="derive features from pump exports, setting bad lines aside")
+    for job in (preprocess, exports):
+        job.add_argument("source", help="where the input lies")
+        job.add_argument("folder", help="where to publish the features")
 
     train = jobs.add_parser("train", help="choose and save a model for every target")
     train.add_argument("--per-machine", action="store_true", help="give each machine its own models")
-    train.add_argument("--trees", type=_ensemble_size, action="append", default=[], metavar="CANDIDATE=N")
+    train.add_argument("--trees", type=_assignment, action="append", default=[], metavar="CANDIDATE=N")
 
     diagnose = jobs.add_parser("diagnose", help="judge the Master, and the subsystems where it is red")
     diagnose.add_argument("--live", action="store_true", help="judge each arriving file alone, without onsets")
@@ -67,10 +70,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     match options.job:
         case "preprocess":
-            job = preprocess_rigs if options.kind == "rig" else preprocess_pump_folder
-            print(*job(spark, options.source, options.folder).locations("features"))
+            store = preprocess_log(spark, options.kind, options.source, options.folder, dict(options.heading))
+            print(*store.locations("features"))
+        case "preprocess-exports":
+            print(*preprocess_pump_folder(spark, options.source, options.folder).locations("features"))
         case "train":
-            candidates = standard_candidates(dict(options.trees))
+            candidates = standard_candidates({name: int(size) for name, size in options.trees})
             stores = train_workflow(spark, options.workflow, candidates, per_machine=options.per_machine)
             for agent, store in stores.items():
                 _show_winners(agent, store)

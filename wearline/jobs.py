@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from wearline.operators.health import DEFAULT_POLICY, AlarmPolicy
 from wearline.plans.diagnosis import current_results, diagnose_history, score_workflow
-from wearline.plans.preprocessing import preprocess_pump_folder, preprocess_rigs
+from wearline.plans.preprocessing import preprocess_log, preprocess_pump_folder
 from wearline.plans.training import train_workflow
 from wearline.sources.store import Store
 from wearline.streaming.snapshots import diagnose_arrivals, live_results
@@ -15,8 +15,8 @@ from wearline.workflow import Workflow
 __all__ = [
     "current_results",
     "diagnose",
+    "preprocess_log",
     "preprocess_pump_folder",
-    "preprocess_rigs",
     "score_workflow",
     "train_workflow",
 ]

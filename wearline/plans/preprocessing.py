@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.operators.features import PUMP_STAGES, RIG_STAGES, derive
+from wearline.operators.features import PUMP_STAGES, STAGES_BY_KIND, derive
 from wearline.operators.series import Series
-from wearline.schema import PUMP_FEATURES, PUMP_SENSORS, RIG_SENSORS
+from wearline.schema import COLUMNS_BY_KIND, PUMP_FEATURES, PUMP_SENSORS, READING_COLUMNS, SENSORS_BY_KIND
 from wearline.session import concurrently, materialize
 from wearline.sources.files import read_readings
 from wearline.sources.pump_exports import (
@@ -27,13 +27,16 @@ from wearline.sources.pump_exports import (
 from wearline.sources.store import Store
 
 
-def preprocess_rigs(spark: SparkSession, source: str, folder: str, headings: Mapping[str, str] | None = None) -> Store:
-    """Publish the rig ``features`` table from a Parquet table or delimited files of raw readings.
+def preprocess_log(
+    spark: SparkSession, kind: str, source: str, folder: str, headings: Mapping[str, str] | None = None
+) -> Store:
+    """Publish the ``features`` table of a "rig" or "pump" log, which is a Parquet table or clean delimited files.
 
-    ``headings`` gives the source's own name for any of the six sensors that it calls something else.
+    ``headings`` gives the source's own name for any sensor that it calls something else.
     """
-    sensors = {(headings or {}).get(sensor, sensor): sensor for sensor in RIG_SENSORS}
-    features = derive(read_readings(spark, source, list(sensors)).withColumnsRenamed(sensors), RIG_STAGES)
+    sensors = {(headings or {}).get(sensor, sensor): sensor for sensor in SENSORS_BY_KIND[kind]}
+    readings = read_readings(spark, source, list(sensors)).toDF(*READING_COLUMNS, *sensors.values())
+    features = derive(readings, STAGES_BY_KIND[kind]).select(*READING_COLUMNS, *COLUMNS_BY_KIND[kind])
     store = Store(spark, folder)
     with store.commit() as commit:
         commit.replace("features", features)

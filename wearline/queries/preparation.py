@@ -23,7 +23,7 @@ def preprocess_pump_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_rig_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the rig feature table. Its three windows cost each machine at least its first 27 readings."""
     source = table_path(data_dir, "rig_readings")
-    return preprocessing.preprocess_rigs(spark, source, scratch_folder(spark, "rig-features")).read("features")
+    return preprocessing.preprocess_log(spark, "rig", source, scratch_folder(spark, "rig-features")).read("features")
 
 
 def ingest_pump_files(spark: SparkSession, data_dir: str) -> DataFrame:
