@@ -150,7 +150,8 @@ def test_held_out_rows_do_not_influence_a_fit(spark, small_fleet):
     tampered = rows.withColumn("flow", F.expr("if(split = 'test', -flow, flow)"))
     candidates = [*EVERY_LEARNER, catalog.LINEAR, catalog.KNN]
     honest, misled = (hold_tournament(table, regressors.FLOW, candidates).predictions for table in (rows, tampered))
-    assert_same_rows(misled.drop("actual"), honest.drop("actual"))
+    for actual, expected in zip(misled, honest, strict=True):
+        assert_same_rows(actual.drop("actual"), expected.drop("actual"))
 
 
 @pytest.mark.parametrize(

@@ -129,6 +129,15 @@ def test_retraining_some_machines_replaces_their_models_whole_and_keeps_the_othe
     assert_same_rows(after, expected)
 
 
+def test_refitting_a_stored_agent_twice_gives_the_same_store(spark, awkward_fleet, tmp_path):
+    store = training.start_model_store(read_table(spark, awkward_fleet, "stored_models"), str(tmp_path))
+    versions = []
+    for _ in range(2):
+        training.refit_stored_agent(store, read_table(spark, awkward_fleet, "rig_history"), FLOW_AGENT)
+        versions.append(store.read("models").drop("terms"))
+    assert_same_rows(*versions)
+
+
 def test_the_saved_filter_and_range_are_used_for_scoring(spark, fleet):
     scored = regressors.model_store_roundtrip(spark, fleet).toPandas().sort_values("reading_id")
     width = np.ptp(loaded_rows(fleet, "rig_history").flow)

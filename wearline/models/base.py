@@ -78,6 +78,8 @@ class Models(ABC):
     settings: Mapping[str, Mapping] = field(default_factory=dict)
 
     family: ClassVar[str]
+    # Whether ``predict`` returns computed rows, so that reading some of them again is cheaper than a second call.
+    keeps_predictions: ClassVar[bool] = False
     families: ClassVar[dict[str, type[Models]]] = {}
 
     def __init_subclass__(cls, **options):

@@ -28,6 +28,7 @@ from wearline.schema import MACHINE, READING_ID
 from wearline.workflow import Target
 
 T = TypeVar("T")
+Predictor = Callable[[np.ndarray], np.ndarray]
 
 MIN_BINS = 16
 MAX_BINS = 128

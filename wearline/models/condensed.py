@@ -107,6 +107,17 @@ def _fit_across_cluster(
         loaded.release()
 
 
+def _apply_model(parts: Sequence[dict], inputs: np.ndarray) -> np.ndarray:
+    """Add up one model's parts, in a fixed order so that a saved copy gives the very same numbers."""
+    total = np.full(len(inputs), parts[0]["mean"])
+    for part in sorted(parts, key=lambda part: part["basis"]):
+        predict = _FORMS[part["form"]](part["basis"], np.array(part["weights"]))
+        step = _PAIRS_PER_BLOCK // len(part["weights"]) + 1
+        for first in range(0, len(inputs), step):
+            total[first : first + step] += predict(inputs[first : first + step]) + part["offset"]
+    return total.clip(parts[0]["floor"], parts[0]["ceiling"])
+
+
 def _evaluate(task: Task, names: Sequence[str], parts: Sequence[dict], values: np.ndarray) -> pa.ListArray:
     """Predict rows of the task's columns: a list per row by target and then model, NaN where there is no model."""
     by_model = defaultdict(list)
@@ -118,13 +129,7 @@ def _evaluate(task: Task, names: Sequence[str], parts: Sequence[dict], values: n
         inputs = values.take(columns, axis=1) if columns else np.zeros((len(values), 1))
         for model_no, name in enumerate(names):
             if model := by_model[target.name, name]:
-                total = np.full(len(values), model[0]["mean"])
-                for part in sorted(model, key=lambda part: part["basis"]):
-                    evaluate = partial(_FORMS[part["form"]], part["basis"], np.array(part["weights"]))
-                    step = _PAIRS_PER_BLOCK // len(part["weights"]) + 1
-                    for first in range(0, len(values), step):
-                        total[first : first + step] += evaluate(inputs[first : first + step]) + part["offset"]
-                predictions[:, target_no, model_no] = total.clip(model[0]["floor"], model[0]["ceiling"])
+                predictions[:, target_no, model_no] = _apply_model(model, inputs)
     return from_matrix(predictions.reshape(len(values), len(task.targets) * len(names)))
 
 

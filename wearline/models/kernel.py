@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 from wearline.models.arrays import squared_distances
-from wearline.models.cells import Cells, Grid, Learned, Learner, Shards
+from wearline.models.cells import Cells, Grid, Learned, Learner, Predictor, Shards
 
 KERNEL_SUM = "kernel_sum"
 
@@ -64,10 +64,11 @@ def _normal_equations(design: _Design, solution: np.ndarray, epsilon: float, sof
     return np.column_stack([weighted.T @ weighted, weighted.T @ (aim * root_weight)])
 
 
-def kernel_sum(basis: bytes, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """The weighted similarity of each input to the landmarks, which ``basis`` holds after gamma."""
+def kernel_sum(basis: bytes, weights: np.ndarray) -> Predictor:
+    """Predict the weighted similarity of each input to the landmarks, which ``basis`` holds after gamma."""
     numbers = np.frombuffer(basis, "<f8")
-    return (_similarity(inputs, numbers[1:].reshape(len(weights), -1), numbers[0]) * weights).sum(axis=1)
+    gamma, landmarks = numbers[0], numbers[1:].reshape(len(weights), -1)
+    return lambda inputs: (_similarity(inputs, landmarks, gamma) * weights).sum(axis=1)
 
 
 @dataclass(frozen=True)

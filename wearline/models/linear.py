@@ -84,7 +84,8 @@ def moments(rows: DataFrame, task: Task) -> DataFrame:
     names = [quoted(name) for name in task.columns]
     if not task.keys:
         values = rows.selectExpr(*(f"{name} AS _{index}" for index, name in enumerate(names)))
-        return values.mapInArrow(_summarise, _MOMENTS).repartition(1).mapInArrow(_summarise, _MOMENTS)
+        one_row_per_partition = values.mapInArrow(_summarise, _MOMENTS)
+        return one_row_per_partition.repartition(1).mapInArrow(_summarise, _MOMENTS)
     if len(names) > _MAX_COLUMNS_AT_ONCE and not rows.isStreaming:
         return _moments_by_column(rows, task.keys, names)
     pairs = combinations_with_replacement(names, 2)

@@ -37,6 +37,7 @@ def with_winner_columns(predictions: DataFrame, winners: DataFrame, series: Seri
 class Tournament:
     """The outcome of ``hold_tournament``.
 
+    ``predictions`` has a table for each of the ``families``.
     ``report`` has one row per model and split, with the error metrics, the target's ``min_value`` and
     ``max_value`` over both splits, and ``is_best``. The winner is chosen on the test rows that it is reported on,
     so its test score is a little optimistic.
@@ -44,15 +45,23 @@ class Tournament:
 
     task: Task
     candidates: Sequence[Candidate]
+    rows: DataFrame
     series: Series | None
     families: Sequence[Models]
-    predictions: DataFrame
+    predictions: Sequence[DataFrame]
     report: DataFrame
 
     def holdout(self) -> DataFrame:
         """The winners' predictions for the test rows, with their ``test_r2``."""
         winners = held_out_rows(self.report.where("is_best")).selectExpr(*self.task.model_key, "r2 AS test_r2")
-        return with_winner_columns(held_out_rows(self.predictions), winners, self.series)
+        test, carried = held_out_rows(self.rows), self.task.carried(self.rows)
+        predictions = [
+            held_out_rows(known)
+            if models.keeps_predictions
+            else predictions_of(models.only(winners), test, self.series, carried)
+            for models, known in zip(self.families, self.predictions)
+        ]
+        return with_winner_columns(reduce(DataFrame.unionByName, predictions), winners, self.series)
 
     def report_with_weights(self) -> DataFrame:
         """``report`` with a map of each model's coefficients or importances; null for models that have neither."""
@@ -135,4 +144,4 @@ def hold_tournament(rows: DataFrame, task: Task, candidates: Sequence[Candidate]
 
     fitted, predictions, scores = zip(*concurrently(rows.sparkSession, [partial(compete, name) for name in families]))
     report = materialize(_with_verdict(reduce(DataFrame.unionByName, scores), task, names, tie))
-    return Tournament(task, candidates, series, fitted, reduce(DataFrame.unionByName, predictions), report)
+    return Tournament(task, candidates, rows, series, fitted, predictions, report)

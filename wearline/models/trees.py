@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wearline.models.cells import Cells, Grid, Learned, Learner, Shards
+from wearline.models.cells import Cells, Grid, Learned, Learner, Predictor, Shards
 
 TREE_SUM = "tree_sum"
 TREE_MEDIAN = "tree_median"
@@ -126,31 +126,42 @@ def _encode(grown: Sequence[_Trees], grid: Grid) -> bytes:
     return splits.tobytes() + np.concatenate([trees.leaves for trees in grown]).astype(_LEAF).tobytes()
 
 
-def _leaf_values(basis: bytes, n_trees: int, inputs: np.ndarray) -> np.ndarray:
-    """What each encoded tree says of each row of ``inputs``: one row per input, one column per tree."""
+def _decode(basis: bytes, n_trees: int) -> Predictor:
+    """A function that gives what each encoded tree says of each input: one row per input, one column per tree."""
     n_splits = (len(basis) - n_trees * _LEAF.itemsize) // (_SPLIT.itemsize + _LEAF.itemsize)
     splits = np.frombuffer(basis, _SPLIT, n_splits)
-    values, row_start = inputs.astype(np.float32).ravel(), np.arange(len(inputs))[:, None] * inputs.shape[1]
-    node, first = np.arange(n_trees), 0
-    while first < n_splits:
-        level = splits[first : 2 * first + n_trees]
-        observed = values.take(level["predictor"].astype(np.intp).take(node) + row_start)
-        node = 2 * node + (observed > level["threshold"].take(node))
-        first += len(level)
-    return np.frombuffer(basis, _LEAF, offset=splits.nbytes).astype(float).take(node)
-
-
-def tree_sum(basis: bytes, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """The weighted sum of the trees' answers."""
-    return (_leaf_values(basis, len(weights), inputs) * weights).sum(axis=1)
-
-
-def tree_median(basis: bytes, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """The weighted median of the trees' answers."""
-    answers = _leaf_values(basis, len(weights), inputs)
-    order, rows = answers.argsort(axis=1), np.arange(len(answers))
-    middle = (weights.take(order).cumsum(axis=1) >= weights.sum() / 2).argmax(axis=1)
-    return answers[rows, order[rows, middle]]
+    predictors, thresholds = splits["predictor"].astype(np.intp), splits["threshold"].copy()
+    leaves = np.frombuffer(basis, _LEAF, offset=splits.nbytes).astype(float)
+
+    def answers(inputs: np.ndarray) -> np.ndarray:
+        values, row_start = inputs.astype(np.float32).ravel(), np.arange(len(inputs))[:, None] * inputs.shape[1]
+        node, level_start = np.arange(n_trees), 0
+        while level_start < n_splits:
+            observed = values.take(predictors[level_start:].take(node) + row_start)
+            node = 2 * node + (observed > thresholds[level_start:].take(node))
+            level_start = 2 * level_start + n_trees
+        return leaves.take(node)
+
+    return answers
+
+
+def tree_sum(basis: bytes, weights: np.ndarray) -> Predictor:
+    """Predict the weighted sum of the trees' answers."""
+    answers = _decode(basis, len(weights))
+    return lambda inputs: (answers(inputs) * weights).sum(axis=1)
+
+
+def tree_median(basis: bytes, weights: np.ndarray) -> Predictor:
+    """Predict the weighted median of the trees' answers."""
+    answers = _decode(basis, len(weights))
+
+    def median(inputs: np.ndarray) -> np.ndarray:
+        given, rows = answers(inputs), np.arange(len(inputs))
+        order = given.argsort(axis=1)
+        middle = (weights.take(order).cumsum(axis=1) >= weights.sum() / 2).argmax(axis=1)
+        return given[rows, order[rows, middle]]
+
+    return median
 
 
 def _size(numbered: tuple[int, _Sample]) -> np.ndarray:
