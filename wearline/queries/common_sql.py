@@ -8,8 +8,8 @@ from wearline.schema import RIG_SENSORS
 
 
 def _is_nan(value: str) -> str:
-    """The addition keeps DuckDB from answering out of Parquet's column statistics, which leave NaN out."""
-    return f"isnan({value} + 0)"
+    """Going by the text keeps DuckDB from answering out of Parquet's column statistics, which leave NaN out."""
+    return f"suffix(({value})::varchar, 'nan')"
 
 
 def defined(value: str) -> str:
