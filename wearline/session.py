@@ -78,6 +78,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table on shared storage, so that later reads prune columns and rows."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than the cluster has cores. Larger inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
