@@ -1,5 +1,6 @@
 """Trees, boosting and kernel regression: against plain versions on the rows, and by held-out accuracy."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -9,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, loaded_rows, r_squared, tuned
-from wearline.models import CondensedModels, Task, catalog, condensed
+from wearline.models import IterativeModels, Task, catalog, iterative
+from wearline.models.readings import Readings
 from wearline.models.tournament import hold_tournament
 from wearline.operators.series import Series
+from wearline.operators.splits import hashed_split
 from wearline.queries import regressors
 from wearline.queries.common import split_history
 from wearline.schema import RIG_SENSORS
@@ -27,17 +30,17 @@ def table_of(spark, x, y, machine=1):
 
 
 def fitted_values(rows, candidates, task=TASK):
-    models = CondensedModels.fit(rows, task, candidates)
+    models = IterativeModels.fit(rows, task, candidates)
     predictions = models.predict(rows, Series.of(rows) if task.keys else None).toPandas()
     return predictions.pivot(index="reading_id", columns="model", values="predicted")
 
 
 @pytest.fixture
 def coarse_rows():
-    """Few enough distinct values that binning loses nothing."""
+    """Predictors with few enough distinct values that binning loses nothing, and a continuous target."""
     random = np.random.default_rng(1)
     x = random.integers(0, 9, (600, 2)).astype(float)
-    return x, np.floor(4 * np.sin(x[:, 0]) + x[:, 0] * x[:, 1] / 3 + random.normal(0, 2, len(x)))
+    return x, 4 * np.sin(x[:, 0]) + x[:, 0] * x[:, 1] / 3 + random.normal(0, 2, len(x))
 
 
 def plain_tree(x, y, weight, depth, min_rows=1):
@@ -72,9 +75,9 @@ def test_trees_and_boosting_equal_their_plain_versions(spark, coarse_rows):
 
     candidates = [replace(catalog.TREE, max_depth=4), replace(catalog.BOOST_HISTOGRAM, n_trees=10)]
     fitted = fitted_values(table_of(spark, x, y), [*candidates, replace(catalog.ADABOOST, n_trees=7)])
-    np.testing.assert_allclose(fitted.tree, plain_tree(x, y, np.ones(len(y)), 4), atol=1e-5)
-    np.testing.assert_allclose(fitted.boost_histogram, boosted, atol=1e-5)
-    np.testing.assert_allclose(fitted.adaboost, median, atol=1e-5)
+    np.testing.assert_allclose(fitted.tree, plain_tree(x, y, np.ones(len(y)), 4), atol=1e-9)
+    np.testing.assert_allclose(fitted.boost_histogram, boosted, atol=1e-9)
+    np.testing.assert_allclose(fitted.adaboost, median, atol=1e-9)
 
 
 def exact_svr(x, y, queries, cost=1.0, epsilon=0.1):
@@ -109,24 +112,53 @@ def test_support_vectors_are_close_to_the_exact_solution(spark, small_fleet):
     assert np.sqrt(np.mean(gap**2)) < 0.02 * y.std()
 
 
-def test_fitting_across_the_cluster_equals_fitting_in_a_task(spark, coarse_rows):
-    rows, task = table_of(spark, *coarse_rows, machine=[1] * 19 + [2]), replace(TASK, keys=("equipment_id",))
-    candidates = [
-        replace(catalog.TREE, max_depth=3),
-        replace(catalog.BOOST_SLOW, n_trees=3, depth=2),
-        replace(catalog.ADABOOST, n_trees=3, depth=2),
-        replace(catalog.SVR, max_iterations=5),
-    ]
-    in_task = fitted_values(rows, candidates, task)
-    with tuned(spark, maxTaskCells=300):
-        pd.testing.assert_frame_equal(fitted_values(rows, candidates, task), in_task, atol=1e-3)
+def test_a_support_vector_fit_reports_where_it_stopped(spark, coarse_rows):
+    hasty = replace(catalog.SVR, name="hasty", max_landmarks=4, max_iterations=2)
+    report = hold_tournament(hashed_split(table_of(spark, *coarse_rows)), TASK, [catalog.SVR, hasty])
+    found = {row.model: row.diagnostics for row in report.report_with_weights().collect()}
+    assert found["svr"]["converged"] == 1 and found["svr"]["kernel_error"] <= catalog.SVR.kernel_tolerance
+    assert (found["hasty"]["converged"], found["hasty"]["landmarks"]) == (0, 4) and found["hasty"]["kernel_error"] > 0.1
+
+
+def test_each_tree_of_a_forest_is_the_plain_tree_of_its_own_resampled_rows(spark, coarse_rows):
+    x, y = coarse_rows
+    rows, bagging = table_of(spark, x, y), replace(catalog.BAGGING, n_trees=3, max_depth=2)
+    seeds = rows.select(F.xxhash64("equipment_id", "reading_id")).toArrow()[0].to_numpy().view(np.uint64)
+    uniform = Readings(None, None, y, seeds).draws((bagging.seed << 32) + np.arange(3))
+    counts = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(18)]).searchsorted(uniform)
+    assert counts.mean() == pytest.approx(1, abs=0.1) and abs(np.corrcoef(counts)[0, 1]) < 0.15
+    expected = np.mean([plain_tree(x, y, weight, 2) for weight in counts], axis=0)
+    np.testing.assert_allclose(fitted_values(rows, [bagging]).bagging, expected, atol=1e-9)
+
+
+@pytest.mark.parametrize("keys", [(), ("equipment_id",)], ids=["fleet-wide", "with one long machine"])
+def test_models_do_not_depend_on_how_the_readings_are_dealt_out(spark, keys):
+    x = np.random.default_rng(4).normal(size=(900, 2))
+    y = np.sin(3 * x[:, 0]) * x[:, 1] + np.random.default_rng(5).normal(0, 0.3, len(x))
+    rows, task = table_of(spark, x, y, machine=[1] * 19 + [2]), replace(TASK, keys=keys)
+    trees = [catalog.TREE, replace(catalog.FOREST, n_trees=25), replace(catalog.ADABOOST, n_trees=5)]
+    candidates = [*trees, replace(catalog.BOOST_SLOW, n_trees=3), replace(catalog.SVR, max_iterations=5)]
+    in_one_block = fitted_values(rows, candidates, task)
+    with tuned(spark, minBlockRows=100):
+        dealt_out = fitted_values(rows.repartition(7), candidates, task)
+    pd.testing.assert_frame_equal(dealt_out.drop(columns="svr"), in_one_block.drop(columns="svr"), atol=1e-9)
+    np.testing.assert_allclose(dealt_out.svr, in_one_block.svr, atol=1e-3)
+
+
+def test_a_large_offset_in_a_predictor_changes_nothing_and_few_bins_do(spark):
+    x = np.random.default_rng(6).uniform(0, 20, (2000, 2))
+    candidates = [catalog.TREE, catalog.GBT]
+    plain, shifted = (fitted_values(table_of(spark, x + offset, x[:, 0]), candidates) for offset in (0, 1e9))
+    pd.testing.assert_frame_equal(shifted, plain)
+    assert r_squared(x[:, 0], shifted.tree) > 0.9999
+    assert r_squared(x[:, 0], fitted_values(table_of(spark, x, x[:, 0]), candidates, replace(TASK, bins=3)).tree) < 0.9
 
 
 def test_models_too_large_to_broadcast_predict_the_same(spark, coarse_rows, cut_finely, monkeypatch):
     rows = table_of(spark, *coarse_rows)
-    models = CondensedModels.fit(rows, TASK, [catalog.FOREST])
+    models = IterativeModels.fit(rows, TASK, [catalog.FOREST])
     broadcast = models.predict(rows, None)
-    monkeypatch.setattr(condensed, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(iterative, "MAX_BROADCAST_BYTES", 0)
     assert_same_rows(models.predict(rows, None), broadcast)
 
 
@@ -137,7 +169,7 @@ def test_lone_rows_and_stuck_sensors_give_constant_models(spark):
     fitted = fitted_values(rows, EVERY_LEARNER, task)
     assert (fitted[:31].to_numpy() == y[:31, None]).all()
     assert (fitted[31:].nunique() == 1).all() and fitted[31:].stack().between(1, 3).all()
-    assert {row.weight for row in CondensedModels.fit(rows, task, EVERY_LEARNER).weights().collect()} == {0}
+    assert {row.weight for row in IterativeModels.fit(rows, task, EVERY_LEARNER).weights().collect()} == {0}
 
 
 def test_a_target_without_predictors_is_predicted_by_its_mean(spark, coarse_rows):

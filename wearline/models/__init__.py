@@ -2,15 +2,15 @@
 
 from wearline.models.base import Candidate, Models, Task
 from wearline.models.baselines import MachineMeanModels, QuadraticModels
-from wearline.models.condensed import CondensedModels
 from wearline.models.estimators import EstimatorModels
+from wearline.models.iterative import IterativeModels
 from wearline.models.linear import LinearModels
 from wearline.models.neighbours import NeighbourModels
 
 __all__ = [
     "Candidate",
-    "CondensedModels",
     "EstimatorModels",
+    "IterativeModels",
     "LinearModels",
     "MachineMeanModels",
     "Models",

@@ -16,17 +16,23 @@ from pyspark.sql.types import StructType
 from wearline.operators.series import Series
 from wearline.workflow import Target, columns_of
 
+DEFAULT_BINS = 256
+
 
 @dataclass(frozen=True)
 class Task:
     """What to learn: a model of each target for every value of ``keys``, or for the whole fleet if there are none.
 
-    ``bins``, a power of two, overrides how finely tree and kernel models resolve each predictor.
+    Trees split each predictor between ``bins`` quantile bins.
     """
 
     targets: tuple[Target, ...]
     keys: tuple[str, ...] = ()
-    bins: int | None = None
+    bins: int = DEFAULT_BINS
+
+    def __post_init__(self) -> None:
+        if self.bins < 2:
+            raise ValueError(f"Trees need at least two bins, not {self.bins}.")
 
     @property
     def columns(self) -> list[str]:
@@ -102,6 +108,10 @@ class Models(ABC):
         """The ``weight`` of each ``predictor`` in each model, for families that can tell."""
         return None
 
+    def diagnostics(self) -> DataFrame | None:
+        """Each model's map of ``diagnostics``, for families whose fits may stop short of the optimum."""
+        return None
+
     def only(self, chosen: DataFrame) -> Models:
         """The models whose ``model_key`` is among ``chosen``."""
         return replace(self, table=self.table.join(chosen, self.task.model_key, "left_semi"))

@@ -6,10 +6,11 @@ from collections.abc import Mapping
 from dataclasses import replace
 
 from wearline.models.base import Candidate
+from wearline.models.boosting import AdaBoost, GradientBoosting
+from wearline.models.forest import Forest
 from wearline.models.kernel import SupportVector
 from wearline.models.linear import Linear
 from wearline.models.neighbours import Neighbours
-from wearline.models.trees import AdaBoost, Forest, GradientBoosting
 from wearline.workflow import REGRESSION, TIME_SERIES
 
 LINEAR = Linear("linear")

@@ -1,67 +1,90 @@
-"""Support-vector regression with a radial kernel, solved in the primal so that its cost is linear in the cells.
+"""Support-vector regression with a radial kernel, solved in the primal so that its cost is linear in the readings.
 
-The kernel is replaced by its projection on a few landmark points (the Nyström method), picked greedily until the
-rest is negligible. The ε-insensitive loss is then minimised by reweighted least squares, whose normal equations
-add up across shards.
+The kernel is replaced by its projection on a few landmark readings (the Nyström method). They are picked greedily from
+all readings until what is left of any reading's kernel is negligible. The ε-insensitive loss is then minimised by
+reweighted least squares, whose normal equations add up across blocks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 
 from wearline.models.arrays import squared_distances
-from wearline.models.cells import Cells, Grid, Learned, Learner, Predictor, Shards
+from wearline.models.passes import Fit, Learned, Learner, Predictor, Total
+from wearline.models.readings import Grid, Readings
 
 KERNEL_SUM = "kernel_sum"
 
-_KERNEL_TOLERANCE = 1e-8
-_LANDMARK_POOL = 4096
 # Iteration ends once predictions move by less than this share of the typical error.
 _CONVERGED = 1e-4
+_ROWS_AT_ONCE = 1024
 
 
-class _Design(NamedTuple):
-    """A shard's cells in kernel coordinates, with a last coordinate of 1 for the offset."""
+def _similarity(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
+    return np.exp(-gamma * squared_distances(points, landmarks))
 
-    coordinates: np.ndarray
-    n_rows: np.ndarray
-    label: np.ndarray
 
+@dataclass(frozen=True)
+class _Projection:
+    """Coordinates in which dot products equal the kernel, as far as the landmarks can describe it."""
 
-def _similarity(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    return np.exp(-gamma * squared_distances(points, landmarks))
+    gamma: float
+    landmarks: np.ndarray
+    whitening: np.ndarray
+
+    @classmethod
+    def onto(cls, landmarks: np.ndarray, gamma: float) -> _Projection:
+        return cls(gamma, landmarks, np.linalg.inv(np.linalg.cholesky(_similarity(landmarks, landmarks, gamma))).T)
+
+    def of(self, points: np.ndarray) -> np.ndarray:
+        return _similarity(points, self.landmarks, self.gamma) @ self.whitening
 
+    def further(self, points: np.ndarray, tolerance: float, limit: int) -> tuple[float, np.ndarray]:
+        """The most that is unexplained of any point, and the points that pivoted Cholesky would add as landmarks."""
+        size, factor, chosen = len(self.landmarks), np.empty((limit, len(points))), []
+        factor[:size] = self.of(points).T
+        unexplained = 1 - (factor[:size] ** 2).sum(axis=0)
+        error = unexplained.max(initial=0.0)
+        while size < limit and unexplained.max(initial=0.0) > tolerance:
+            chosen.append(worst := unexplained.argmax())
+            news = _similarity(points[[worst]], points, self.gamma)[0] - factor[:size, worst] @ factor[:size]
+            factor[size] = news / np.sqrt(unexplained[worst])
+            unexplained, size = unexplained - factor[size] ** 2, size + 1
+        return error, points[chosen]
 
-def _landmarks(points: np.ndarray, gamma: float, limit: int) -> np.ndarray:
-    """Pivoted Cholesky: keep adding the point that the landmarks so far describe worst."""
-    points = points[:: len(points) // _LANDMARK_POOL + 1]
-    unexplained, factor, chosen = np.ones(len(points)), np.empty((limit, len(points))), []
-    while len(chosen) < limit and unexplained[worst := unexplained.argmax()] > _KERNEL_TOLERANCE:
-        known = factor[: len(chosen)]
-        news = _similarity(points[[worst]], points, gamma)[0] - known[:, worst] @ known
-        factor[len(chosen)] = news / np.sqrt(unexplained[worst])
-        unexplained -= factor[len(chosen)] ** 2
-        chosen.append(worst)
-    return points[chosen]
 
+def _portions(readings: Readings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for first in range(0, len(readings.label), _ROWS_AT_ONCE):
+        yield readings.values.T[first : first + _ROWS_AT_ONCE], readings.label[first : first + _ROWS_AT_ONCE]
 
-def _design(cells: Cells, landmarks: np.ndarray, whitening: np.ndarray, gamma: float) -> _Design:
-    coordinates = _similarity(cells.centres.T, landmarks, gamma) @ whitening
-    return _Design(np.column_stack([coordinates, np.ones(len(coordinates))]), cells.n_rows, cells.label)
 
+def _proposal(readings: Readings, state: None, further) -> tuple[float, np.ndarray]:
+    return _best_of(*(further(points) for points, _ in _portions(readings)), further=further)
 
-def _normal_equations(design: _Design, solution: np.ndarray, epsilon: float, softness: float) -> np.ndarray:
+
+def _best_of(*proposals: tuple[float, np.ndarray], further) -> tuple[float, np.ndarray]:
+    errors, points = zip(*proposals)
+    return max(errors), further(np.vstack(points))[1] if len(points) > 1 else points[0]
+
+
+def _normal_equations(
+    readings: Readings, state: None, projection: _Projection, solution: np.ndarray, epsilon: float, softness: float
+) -> np.ndarray:
     """The quadratic that touches the loss from above at ``solution``, as a matrix with its right side appended."""
-    error = design.label - design.coordinates @ solution
-    above, below = (np.maximum(np.abs(error - edge), softness) for edge in (epsilon, -epsilon))
-    root_weight = np.sqrt(design.n_rows * (1 / above + 1 / below) / 2)
-    aim = design.label - epsilon * (below - above) / (below + above)
-    weighted = design.coordinates * root_weight[:, None]
-    return np.column_stack([weighted.T @ weighted, weighted.T @ (aim * root_weight)])
+    equations = 0.0
+    for points, label in _portions(readings):
+        coordinates = np.column_stack([projection.of(points), np.ones(len(points))])
+        error = label - coordinates @ solution
+        above, below = (np.maximum(np.abs(error - edge), softness) for edge in (epsilon, -epsilon))
+        root_weight = np.sqrt((1 / above + 1 / below) / 2)
+        aim = label - epsilon * (below - above) / (below + above)
+        weighted = coordinates * root_weight[:, None]
+        equations = equations + np.column_stack([weighted.T @ weighted, weighted.T @ (aim * root_weight)])
+    return equations
 
 
 def kernel_sum(basis: bytes, weights: np.ndarray) -> Predictor:
@@ -73,33 +96,43 @@ def kernel_sum(basis: bytes, weights: np.ndarray) -> Predictor:
 
 @dataclass(frozen=True)
 class SupportVector(Learner):
-    """Radial-kernel regression on unscaled predictors, with gamma = 1 / (their number × their joint variance)."""
+    """Radial-kernel regression on unscaled predictors, with gamma = 1 / (their number × their joint variance).
+
+    A model's diagnostics give its ``landmarks`` and ``iterations``, whether it ``converged`` (1 or 0), and its
+    ``kernel_error``, the most by which the kernel of two training readings is off. That is below
+    ``kernel_tolerance`` unless ``max_landmarks`` were too few.
+    """
 
     cost: float = 1.0
     epsilon: float = 0.1
-    max_landmarks: int = 128
-    max_iterations: int = 100
-    needs_bands = True
+    kernel_tolerance: float = 1e-7
+    max_landmarks: int = 512
+    max_iterations: int = 200
 
-    def learn(self, cells: Shards, grid: Grid) -> Learned:
+    def learn(self, grid: Grid, task_rows: int) -> Fit:
         """Choose the landmarks, then iterate to the optimum. The offset is not penalised."""
         gamma = 1 / (len(grid.edges) * grid.predictor_variance) if grid.predictor_variance > 0 else 1.0
-        choose = partial(_landmarks, gamma=gamma, limit=self.max_landmarks)
-        landmarks = cells.reduce(lambda shard: choose(shard.centres.T), lambda *both: choose(np.vstack(both)))
-        whitening = np.linalg.inv(np.linalg.cholesky(_similarity(landmarks, landmarks, gamma))).T
-        designs = cells.map(partial(_design, landmarks=landmarks, whitening=whitening, gamma=gamma)).keep()
-        n_rows, spread = designs.reduce(lambda shard: np.array([shard.n_rows.sum(), shard.n_rows @ abs(shard.label)]))
-        tolerance = _CONVERGED * (spread / n_rows or 1.0)
-
-        penalty = np.diag(np.r_[np.full(len(landmarks), 1 / self.cost), 0.0])
-        solution = np.zeros(len(penalty))
-        for _ in range(self.max_iterations):
-            touch = partial(_normal_equations, solution=solution, epsilon=self.epsilon, softness=10 * tolerance)
-            equations = designs.reduce(touch)
+        projection = _Projection.onto(np.empty((0, len(grid.edges))), gamma)
+        while True:
+            further = partial(projection.further, tolerance=self.kernel_tolerance, limit=self.max_landmarks)
+            kernel_error, added = yield Total(partial(_proposal, further=further), partial(_best_of, further=further))
+            if not len(added):
+                break
+            projection = _Projection.onto(np.vstack([projection.landmarks, added]), gamma)
+
+        spread = yield Total(lambda readings, _: np.abs(readings.label).sum())
+        tolerance = _CONVERGED * (spread / grid.n_rows or 1.0)
+        penalty = np.diag(np.r_[np.full(len(projection.landmarks), 1 / self.cost), 0.0])
+        touch = partial(_normal_equations, projection=projection, epsilon=self.epsilon, softness=10 * tolerance)
+        solution, iterations, converged = np.zeros(len(penalty)), 0, False
+        while iterations < self.max_iterations and not converged:
+            equations = yield Total(partial(touch, solution=solution))
             curvature = equations[:, :-1]
             step = np.linalg.solve(curvature + penalty, equations[:, -1]) - solution
-            solution = solution + step
-            if step @ curvature @ step <= tolerance**2 * curvature[-1, -1]:
-                break
-        basis = np.r_[gamma, landmarks.ravel()].astype("<f8").tobytes()
-        return Learned(KERNEL_SUM, basis, whitening @ solution[:-1], None, False, solution[-1])
+            solution, iterations = solution + step, iterations + 1
+            converged = step @ curvature @ step <= tolerance**2 * curvature[-1, -1]
+
+        account = {"landmarks": len(penalty) - 1, "kernel_error": kernel_error, "iterations": iterations}
+        diagnostics = {name: float(value) for name, value in {**account, "converged": converged}.items()}
+        basis = np.r_[gamma, projection.landmarks.ravel()].astype("<f8").tobytes()
+        return Learned(KERNEL_SUM, basis, projection.whitening @ solution[:-1], None, False, solution[-1], diagnostics)

@@ -29,6 +29,7 @@ _MAX_COLUMNS_AT_ONCE = 6
 # Eigenvalues of a correlation matrix below this are floating-point noise: the predictors are dependent.
 _RANK_TOLERANCE = 1e-11
 _OPTIMALITY_TOLERANCE = 1e-10
+_DESCENT_TOLERANCE = 1e-3
 _MAX_SWEEPS = 20_000
 _SWEEPS_PER_CHECK = 10
 
@@ -135,16 +136,23 @@ def _sparse_solution(gram: np.ndarray, pull: np.ndarray, l1: float) -> np.ndarra
         signs = np.sign(weights)
         used = signs != 0
         direct = _smallest_solution(gram * used[:, :, None] * used[:, None, :], (pull - l1 * signs) * used)
-        slope = pull - np.einsum("gij,gj->gi", gram, direct)
-        violation = np.where(direct != 0, np.abs(slope - l1 * np.sign(direct)), np.abs(slope) - l1)
-        optimal = (violation <= _OPTIMALITY_TOLERANCE * (l1 + np.abs(pull))).all(axis=1)
+        optimal = _is_optimal(gram, pull, l1, direct, _OPTIMALITY_TOLERANCE)
         solved[pending] = np.where(optimal[:, None], direct, weights)
         pending, gram, pull, weights = (part[~optimal] for part in (pending, gram, pull, weights))
         if not len(pending):
-            break
+            return solved
+    # With dependent predictors the direct solution can miss an optimum that the descent itself has reached.
+    if not _is_optimal(gram, pull, l1, weights, _DESCENT_TOLERANCE).all():
+        raise ArithmeticError(f"A sparse linear fit has not converged in {_MAX_SWEEPS} sweeps.")
     return solved
 
 
+def _is_optimal(gram: np.ndarray, pull: np.ndarray, l1: float, weights: np.ndarray, tolerance: float) -> np.ndarray:
+    slope = pull - np.einsum("gij,gj->gi", gram, weights)
+    violation = np.where(weights != 0, np.abs(slope - l1 * np.sign(weights)), np.abs(slope) - l1)
+    return ~(violation > tolerance * (l1 + np.abs(pull))).any(axis=1)
+
+
 @dataclass(frozen=True)
 class LinearModels(Models):
     """One row per model, with its ``intercept`` and ``terms``: the layout of the fleet's stored models."""

@@ -64,20 +64,25 @@ class Tournament:
         return with_winner_columns(reduce(DataFrame.unionByName, predictions), winners, self.series)
 
     def report_with_weights(self) -> DataFrame:
-        """``report`` with a map of each model's coefficients or importances; null for models that have neither."""
-        tables = [table for family in self.families if (table := family.weights()) is not None]
-        if not tables:
-            return self.report.withColumn("weights", F.lit(None).cast("map<string, double>"))
-        key = self.task.model_key
-        weights = (
-            reduce(DataFrame.unionByName, tables)
-            .repartition(*key)
-            .groupBy(*key, "predictor")
-            .agg(F.expr("sum(weight) AS weight"))
-            .groupBy(*key)
-            .agg(F.expr("map_from_entries(collect_list(struct(predictor, weight))) AS weights"))
-        )
-        return self.report.join(weights, key, "left")
+        """``report`` with two maps, null for models that have no such thing.
+
+        ``weights`` holds coefficients or importances, and ``diagnostics`` says how far an approximate fit got.
+        """
+        key, report = self.task.model_key, self.report
+        total = F.expr("sum(weight) AS weight")
+        entries = F.expr("map_from_entries(collect_list(struct(predictor, weight))) AS weights")
+        weights = [
+            table.repartition(*key).groupBy(*key, "predictor").agg(total).groupBy(*key).agg(entries)
+            for family in self.families
+            if (table := family.weights()) is not None
+        ]
+        diagnostics = [table for family in self.families if (table := family.diagnostics()) is not None]
+        for name, tables in (("weights", weights), ("diagnostics", diagnostics)):
+            if tables:
+                report = report.join(reduce(DataFrame.unionByName, tables), key, "left")
+            else:
+                report = report.withColumn(name, F.lit(None).cast("map<string, double>"))
+        return report
 
 
 def leaderboard(report: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -115,7 +120,7 @@ def _with_verdict(scores: DataFrame, task: Task, names: list[str], tie: float) -
         {
             "min_value": F.min("min_actual").over(rivals),
             "max_value": F.max("max_actual").over(rivals),
-            "_on_top": test_r2 >= F.max(test_r2).over(rivals) - tie if len(names) > 1 else F.lit(True),
+            "_on_top": test_r2 >= F.max(test_r2).over(rivals) - tie if len(names) > 1 or task.keys else F.lit(True),
         }
     )
     first_on_top = F.min(F.when(F.col("_on_top"), position)).over(rivals)
@@ -125,9 +130,9 @@ def _with_verdict(scores: DataFrame, task: Task, names: list[str], tie: float) -
 def hold_tournament(rows: DataFrame, task: Task, candidates: Sequence[Candidate], tie: float = 0.0) -> Tournament:
     """Fit all candidates on the training rows, measure them on both splits and pick each target's winner.
 
-    The highest test R² wins; of those within ``tie`` of it, the earliest candidate. A lone candidate wins
-    unopposed. Nothing is refitted. ``rows`` has a ``split`` column, is finite in the task's columns, and is read
-    several times.
+    The highest test R² wins; of those within ``tie`` of it, the earliest candidate. A lone fleet-wide candidate wins
+    even without a test score. Nothing is refitted. ``rows`` has a ``split`` column, is finite in the task's columns,
+    and is read several times.
     """
     names = [candidate.name for candidate in candidates]
     if len(set(names)) != len(names):

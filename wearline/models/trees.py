@@ -1,146 +1,41 @@
-"""Regression trees, forests and boosting, grown level by level from histograms of condensed cells.
-
-Histograms add up across shards, so the same code fits a small machine inside one task and a large summary across
-the cluster. Trees are stored complete: node ``i`` of a level has children ``2i`` and ``2i + 1`` in the next, and
-a node that has no useful split sends everything left.
-"""
+"""How fitted trees are stored and applied. Thresholds and leaves are doubles."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from typing import NamedTuple
-
 import numpy as np
 
-from wearline.models.cells import Cells, Grid, Learned, Learner, Predictor, Shards
+from wearline.models.passes import Predictor
+from wearline.models.splitting import LEAF
 
 TREE_SUM = "tree_sum"
 TREE_MEDIAN = "tree_median"
 
-_SPLIT = np.dtype([("predictor", "<i2"), ("threshold", "<f4")])
-_LEAF = np.dtype("<f4")
-_TINY = 1e-300
-# Weights, and errors relative to the target's range, below this are floating-point noise.
-_NEGLIGIBLE = 1e-12
-# Bootstrapped trees are grown side by side until they hold this many cells between them.
-_CELLS_PER_PASS = 8_000
-# On a short history a forest gets at most this many leaves per training row; more would only repeat each other.
-_LEAVES_PER_ROW = 64
-_MIN_LEAVES = 32
-_TREES_PER_PART = 25
-# When boosting watches rows that are set aside, a smaller relative drop in their error is no improvement.
-_LEAST_IMPROVEMENT = 1e-3
-
-
-class _Sample(NamedTuple):
-    """A shard's cells while trees grow on them. ``spare`` counts each cell's rows that are set aside."""
-
-    bins: np.ndarray
-    weight: np.ndarray
-    label: np.ndarray
-    node: np.ndarray
-    spare: np.ndarray | None = None
-
-
-class _Trees(NamedTuple):
-    """Trees grown side by side: per level each node's last bin on the left, leaf values, and gain per predictor."""
-
-    levels: list[np.ndarray]
-    leaves: np.ndarray
-    gains: np.ndarray
-
-
-def _at_root(bins: np.ndarray, weight: np.ndarray, label: np.ndarray, spare: np.ndarray | None = None) -> _Sample:
-    return _Sample(bins, weight, label, np.zeros(len(label), np.intp), spare)
-
-
-def _merged(bins: np.ndarray, n_rows: np.ndarray, total: np.ndarray) -> _Sample:
-    """Merge cells that differ only in their target band, which squared error has no use for, and drop empty ones."""
-    starts = np.flatnonzero(np.diff(bins, prepend=-1).any(axis=0))
-    n_rows, total = np.add.reduceat(n_rows, starts), np.add.reduceat(total, starts)
-    used = n_rows > 0
-    return _at_root(bins.take(starts[used], 1), n_rows[used], total[used] / n_rows[used])
-
-
-def _all_rows(cells: Cells) -> _Sample:
-    return _merged(cells.bins, cells.n_rows, cells.n_rows * cells.label)
-
+# ``value`` is a split's threshold or a leaf's answer.
+_STORED_NODE = np.dtype([("predictor", "<i2"), ("value", "<f8")])
 
-def _histogram(sample: _Sample, n_nodes: int, n_bins: int) -> np.ndarray:
-    """Weight and weighted label, as real and imaginary part, by node and bin."""
-    amounts = np.empty(sample.bins.shape, complex)
-    amounts.real, amounts.imag = sample.weight, sample.weight * sample.label
-    histogram = np.zeros(n_nodes * n_bins, complex)
-    np.add.at(histogram, (sample.node * n_bins + sample.bins).ravel(), amounts.ravel())
-    return histogram
 
-
-def _descend(sample: _Sample, predictor: np.ndarray, cut: np.ndarray) -> _Sample:
-    node = sample.node
-    bins = sample.bins.take(predictor.take(node) * len(node) + np.arange(len(node)))
-    return sample._replace(node=2 * node + (bins > cut.take(node)))
-
-
-def _gains(left: np.ndarray, right: np.ndarray, min_leaf_weight: float) -> np.ndarray:
-    """By how much each split lowers the squared error, given the sums on its two sides; 0 if a side is too light."""
-    excess = left.imag * right.real - left.real * right.imag
-    excess *= np.minimum(left.real, right.real) >= min_leaf_weight
-    return excess * excess / (left.real * right.real * (left.real + right.real) + _TINY)
-
-
-def _grow(samples: Shards, grid: Grid, n_trees: int, depth: int, min_leaf_weight: float) -> tuple[_Trees, Shards]:
-    """Grow trees by least squares, one pass per level. The returned samples know their leaves."""
-    width, bins_each = grid.edges.shape
-    levels, gains = [], np.zeros(n_trees * width)
-    for level in range(depth):
-        nodes = np.arange(n_trees << level)
-        histogram = samples.reduce(partial(_histogram, n_nodes=len(nodes), n_bins=grid.edges.size))
-        running = histogram.reshape(-1, bins_each).cumsum(axis=1)
-        left, right = running.ravel(), (running[:, -1:] - running).ravel()
-        offers = _gains(left, right, min_leaf_weight).reshape(len(nodes), -1)
-        cut = offers.argmax(axis=1)
-        gain = offers[nodes, cut]
-        cut[gain == 0] = bins_each - 1
-        predictor = cut // bins_each
-        np.add.at(gains, (nodes >> level) * width + predictor, gain)
-        levels.append(cut)
-        samples = samples.map(partial(_descend, predictor=predictor, cut=cut))
-    sums = np.array([side.take(nodes * grid.edges.size + cut) for side in (left, right)]).ravel("F")
-    leaves = sums.imag / np.where(sums.real > 0, sums.real, np.inf)
-    return _Trees(levels, leaves, gains.reshape(n_trees, width)), samples
-
-
-def _shares(gains: np.ndarray) -> np.ndarray:
-    """Scale the last axis to sum to 1, unless it is all zero."""
-    total = gains.sum(axis=-1, keepdims=True)
-    return np.divide(gains, total, out=np.zeros_like(gains), where=total > 0)
-
-
-def _encode(grown: Sequence[_Trees], grid: Grid) -> bytes:
-    """The splits of all trees, level after level, followed by their leaves."""
-    cuts = np.concatenate([level for levels in zip(*(trees.levels for trees in grown)) for level in levels])
-    splits = np.rec.fromarrays([cuts // grid.edges.shape[1], grid.edges.take(cuts)], dtype=_SPLIT)
-    return splits.tobytes() + np.concatenate([trees.leaves for trees in grown]).astype(_LEAF).tobytes()
+def encode(nodes: np.ndarray, edges: np.ndarray) -> bytes:
+    """All trees' nodes, level after level. The children of the n-th split are the n-th pair after the roots."""
+    nodes = nodes.take(np.lexsort([nodes["place"], nodes["tree"], np.frexp(nodes["place"])[1]]))
+    values = np.where(nodes["predictor"] == LEAF, nodes["mean"], edges[nodes["predictor"], nodes["cut"]])
+    return np.rec.fromarrays([nodes["predictor"], values], dtype=_STORED_NODE).tobytes()
 
 
 def _decode(basis: bytes, n_trees: int) -> Predictor:
     """A function that gives what each encoded tree says of each input: one row per input, one column per tree."""
-    n_splits = (len(basis) - n_trees * _LEAF.itemsize) // (_SPLIT.itemsize + _LEAF.itemsize)
-    splits = np.frombuffer(basis, _SPLIT, n_splits)
-    predictors, thresholds = splits["predictor"].astype(np.intp), splits["threshold"].copy()
-    leaves = np.frombuffer(basis, _LEAF, offset=splits.nbytes).astype(float)
+    nodes = np.frombuffer(basis, _STORED_NODE)
+    splits, values = nodes["predictor"] != LEAF, nodes["value"].copy()
+    filled = n_trees + 2 * splits.cumsum()
+    successors = np.where(splits, filled - 2, np.arange(len(nodes)))
+    predictors, thresholds = nodes["predictor"].clip(0).astype(np.intp), np.where(splits, values, np.inf)
 
     def answers(inputs: np.ndarray) -> np.ndarray:
-        values, row_start = inputs.astype(np.float32).ravel(), np.arange(len(inputs))[:, None] * inputs.shape[1]
-        node, level_start = np.arange(n_trees), 0
-        while level_start < n_splits:
-            observed = values.take(predictors[level_start:].take(node) + row_start)
-            node = 2 * node + (observed > thresholds[level_start:].take(node))
-            level_start = 2 * level_start + n_trees
-        return leaves.take(node)
+        observed, row_start = inputs.ravel(), np.arange(len(inputs))[:, None] * inputs.shape[1]
+        node, level_end = np.broadcast_to(np.arange(n_trees), (len(inputs), n_trees)), n_trees
+        while level_end < len(nodes):
+            node = successors.take(node) + (observed.take(predictors.take(node) + row_start) > thresholds.take(node))
+            level_end = filled[level_end - 1]
+        return values.take(node)
 
     return answers
 
@@ -164,138 +59,7 @@ def tree_median(basis: bytes, weights: np.ndarray) -> Predictor:
     return median
 
 
-def _size(numbered: tuple[int, _Sample]) -> np.ndarray:
-    """How many cells and rows a shard has."""
-    _, sample = numbered
-    return np.array([len(sample.weight), sample.weight.sum()])
-
-
-def _resampled(numbered: tuple[int, _Sample], seed: int | None, trees: range) -> _Sample:
-    """A Poisson bootstrap for each tree, which draws every row once on average; without a seed, exactly once."""
-    shard, sample = numbered
-    draws = np.tile(sample.weight, (len(trees), 1))
-    if seed is not None:
-        draws = np.random.default_rng([seed, trees.start, shard]).poisson(draws)
-    tree, cell = draws.nonzero()
-    return _Sample(sample.bins.take(cell, 1), draws[tree, cell].astype(float), sample.label[cell], tree)
-
-
-@dataclass(frozen=True)
-class Forest(Learner):
-    """The plain mean of unpruned trees that may split on any predictor, each on its own bootstrap sample."""
-
-    n_trees: int = 100
-    max_depth: int = 10
-    bootstrap: bool = True
-    seed: int = 42
-    members: range | None = None
-
-    def parts(self) -> list[Forest]:
-        """Slices of the forest that separate tasks can grow."""
-        trees = range(self.n_trees)
-        return [replace(self, members=trees[first : first + _TREES_PER_PART]) for first in trees[::_TREES_PER_PART]]
-
-    def learn(self, cells: Shards, grid: Grid) -> Learned:
-        """Grow this slice's trees. Importances are the plain mean over the whole forest's trees."""
-        cells = cells.map(lambda shard: (shard.shard, _all_rows(shard))).keep()
-        n_cells, n_rows = map(int, cells.reduce(_size))
-        useful_leaves = max(min(2 * n_cells, n_rows * _LEAVES_PER_ROW // self.n_trees), _MIN_LEAVES)
-        depth = min(self.max_depth, useful_leaves.bit_length() - 1)
-        members, step = self.members or range(self.n_trees), max(_CELLS_PER_PASS // n_cells, 1)
-        grown = []
-        for trees in (members[first : first + step] for first in range(0, len(members), step)):
-            samples = cells.map(partial(_resampled, seed=self.seed if self.bootstrap else None, trees=trees))
-            grown.append(_grow(samples, grid, len(trees), depth, 1)[0])
-        importances = _shares(np.concatenate([trees.gains for trees in grown])).sum(axis=0) / self.n_trees
-        return Learned(TREE_SUM, _encode(grown, grid), np.full(len(members), 1 / self.n_trees), importances, True)
-
-
-def _with_spare_rows(cells: Cells) -> _Sample:
-    """Set the spare rows aside, as cells of no weight that still travel down the trees."""
-    spare_total = cells.n_spare * cells.spare_label
-    spare = _merged(cells.bins, cells.n_spare, spare_total)
-    used = _merged(cells.bins, cells.n_rows - cells.n_spare, cells.n_rows * cells.label - spare_total)
-    weight, spare_weight = np.r_[used.weight, 0 * spare.weight], np.r_[0 * used.weight, spare.weight]
-    return _at_root(np.hstack([used.bins, spare.bins]), weight, np.r_[used.label, spare.label], spare_weight)
-
-
-def _minus_tree(sample: _Sample, leaves: np.ndarray) -> _Sample:
-    return sample._replace(label=sample.label - leaves.take(sample.node), node=np.zeros_like(sample.node))
-
-
-@dataclass(frozen=True)
-class GradientBoosting(Learner):
-    """Trees fitted in turn to the remaining squared-error residuals and added at ``rate``.
-
-    With ``patience``, a tenth of the training rows is set aside, and boosting ends at the tree that did best on
-    them once that many more have failed to improve on it.
-    """
-
-    n_trees: int = 100
-    depth: int = 3
-    rate: float = 0.1
-    min_leaf_rows: int = 1
-    patience: int | None = None
-
-    def learn(self, cells: Shards, grid: Grid) -> Learned:
-        """Boost. Importances are shares of the error that all trees together removed."""
-        samples = cells.map(_with_spare_rows if self.patience else _all_rows).keep()
-        watched = self.patience and samples.reduce(lambda sample: sample.spare.sum()) > 0
-        grown, n_useful, least_error = [], 0, math.inf
-        while len(grown) < self.n_trees and not (watched and len(grown) >= n_useful + self.patience):
-            trees, samples = _grow(samples, grid, 1, self.depth, self.min_leaf_rows)
-            samples = samples.map(partial(_minus_tree, leaves=self.rate * trees.leaves)).keep()
-            grown.append(trees)
-            error = samples.reduce(lambda sample: sample.spare @ sample.label**2) if watched else math.inf
-            if not watched or error < least_error * (1 - _LEAST_IMPROVEMENT) or not n_useful:
-                n_useful, least_error = len(grown), error
-        importances = _shares(sum(trees.gains[0] for trees in grown[:n_useful]))
-        return Learned(TREE_SUM, _encode(grown[:n_useful], grid), np.full(n_useful, self.rate), importances, False)
-
-
-def _miss_summary(sample: _Sample, leaves: np.ndarray) -> np.ndarray:
-    """The total weight, the weighted absolute error and the worst error."""
-    miss = np.abs(sample.label - leaves.take(sample.node))
-    return np.array([sample.weight.sum(), sample.weight @ miss, miss.max(where=sample.weight > 0, initial=0.0)])
-
-
-def _merge_miss_summaries(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return np.array([one[0] + other[0], one[1] + other[1], max(one[2], other[2])])
-
-
-def _reweighted(sample: _Sample, leaves: np.ndarray, worst: float, beta: float, total: float) -> _Sample:
-    loss = np.abs(sample.label - leaves.take(sample.node)) / worst
-    return sample._replace(weight=sample.weight / total * beta ** (1 - loss), node=np.zeros_like(sample.node))
-
-
-@dataclass(frozen=True)
-class AdaBoost(Learner):
-    """AdaBoost.R2 with linear loss (Drucker 1997): badly predicted rows gain weight, and the trees' median decides.
-
-    Rows of one cell share a weight; their targets differ by less than one band.
-    """
-
-    n_trees: int = 50
-    depth: int = 3
-    needs_bands = True
-
-    def learn(self, cells: Shards, grid: Grid) -> Learned:
-        """Boost until a tree is perfect or no better than chance. Importances are weighted as the trees are."""
-        samples = cells.map(lambda shard: _at_root(shard.bins, shard.n_rows, shard.label)).keep()
-        grown, votes = [], []
-        while len(grown) < self.n_trees:
-            trees, samples = _grow(samples, grid, 1, self.depth, _NEGLIGIBLE)
-            total, missed, worst = samples.reduce(partial(_miss_summary, leaves=trees.leaves), _merge_miss_summaries)
-            loss = missed / (total * worst) if worst > _NEGLIGIBLE * (grid.high - grid.low) else 0.0
-            if loss >= 0.5 and grown:
-                break
-            grown.append(trees)
-            if not 0 < loss < 0.5:
-                votes.append(1.0)
-                break
-            beta = loss / (1 - loss)
-            votes.append(-math.log(beta))
-            samples = samples.map(partial(_reweighted, leaves=trees.leaves, worst=worst, beta=beta, total=total)).keep()
-        weights = np.array(votes)
-        importances = _shares(weights @ _shares(np.concatenate([trees.gains for trees in grown])))
-        return Learned(TREE_MEDIAN, _encode(grown, grid), weights, importances, True)
+def shares(gains: np.ndarray) -> np.ndarray:
+    """Scale the last axis to sum to 1, unless it is all zero."""
+    total = gains.sum(axis=-1, keepdims=True)
+    return np.divide(gains, total, out=np.zeros_like(gains), where=total > 0)

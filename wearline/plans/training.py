@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions.numeric import quoted
 from wearline.models import Candidate, Task
+from wearline.models.base import DEFAULT_BINS
 from wearline.models.catalog import RIDGE, standard_candidates
 from wearline.models.linear import Linear, moments, solve
 from wearline.models.registry import agent_store, save_winners
@@ -43,7 +44,7 @@ def train_agent(
     *,
     per_machine: bool = False,
     split: Callable[[DataFrame], DataFrame] | None = None,
-    bins: int | None = None,
+    bins: int = DEFAULT_BINS,
     holdout: bool = True,
     attempt: str | None = None,
 ) -> Store:

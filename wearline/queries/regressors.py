@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.numeric import all_finite
-from wearline.models import Candidate, CondensedModels, NeighbourModels, Task, catalog
+from wearline.models import Candidate, IterativeModels, NeighbourModels, Task, catalog
 from wearline.models.neighbours import Neighbours
 from wearline.models.registry import TrainedAgent, agent_store, save_winners
 from wearline.models.tournament import hold_tournament
@@ -29,7 +29,7 @@ MOTOR_LOAD_AGENT = Agent("Motors", (Target("rig_motor_load", ("pressure", "therm
 
 def _held_out_predictions(rows: DataFrame, task: Task, candidate: Candidate) -> DataFrame:
     """Fit one candidate, publish its metrics for both splits, and predict the test rows."""
-    predictions = CondensedModels.fit(training_rows(rows), task, [candidate]).predict(spread(rows), None)
+    predictions = IterativeModels.fit(training_rows(rows), task, [candidate]).predict(spread(rows), None)
     published(error_metrics(predictions, [*task.model_key, "split"]), "report")
     return held_out_rows(predictions).select(READING_ID, MACHINE, "actual", "predicted")
 
@@ -91,7 +91,7 @@ def fit_boost_slow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sensors each of the five tree-based models relies on to predict flow."""
-    models = CondensedModels.fit(training_rows(split_history(spark, data_dir)), FLOW, catalog.TREE_CANDIDATES)
+    models = IterativeModels.fit(training_rows(split_history(spark, data_dir)), FLOW, catalog.TREE_CANDIDATES)
     return models.weights().selectExpr("model", "predictor", "weight AS importance")
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,8 +25,8 @@ SETTINGS = {
     "minLongRows": 10_000,
     # A neighbour search with no more points than this is never cut into regions.
     "minRegionPoints": 8_000,
-    # A model whose training summary has more cells than this is fitted across the cluster, not inside a task.
-    "maxTaskCells": 500_000,
+    # Training readings are not dealt out in blocks of fewer rows than this.
+    "minBlockRows": 30_000,
 }
 
 
@@ -37,6 +39,10 @@ def build_session(master: str | None = None, config: Mapping[str, object] | None
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.requireAllClusterKeysForCoPartition": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Over loopback TCP, every Python task waits for delayed acknowledgements, which doubles the time of a pass.
+        # A socket's path must be short, and a container's own temporary folder often is not.
+        "spark.python.unix.domain.socket.enabled": os.name == "posix",
+        "spark.python.unix.domain.socket.dir": "/tmp",
     }
     builder = SparkSession.builder.appName("wearline").config(map={**defaults, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
@@ -47,6 +53,17 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.wearline.{name}", str(SETTINGS[name])))
 
 
+@contextmanager
+def overriding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give one of Spark's settings another value for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def parallelism(spark: SparkSession, n_rows: int | None = None) -> int:
     """How many tasks a compute-heavy stage should have: one per core, up to the shuffle width if rows warrant it."""
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -59,9 +76,12 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="wearline-"))
+        if folder is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+            folder = f"{tempfile.gettempdir()}/wearline-{uuid.uuid4().hex}"
+            SharedPath(spark, folder).make_temporary_folder()
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
