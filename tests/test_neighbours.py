@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import loaded_rows
+from wearline.models import neighbours
 from wearline.models.neighbours import Search, nearest_neighbours
 from wearline.models.regions import nearest_points
 from wearline.queries import regressors
@@ -26,7 +27,22 @@ def test_the_search_within_a_task_is_exact_even_among_ties(n_points, n_axes, n_v
     np.testing.assert_array_equal(nearest_points(points, queries, k), brute_force(points, queries, k))
 
 
-def test_the_distributed_search_is_exact_for_piles_strays_and_sparse_groups(spark, cut_finely):
+@pytest.fixture(params=["regions", "slices"])
+def bounded_tasks(request, monkeypatch, cut_finely):
+    """Fail any task that is given many points, also when there may be only a few regions."""
+    search_region = neighbours._search_region
+
+    def guarded(positions, points, k):
+        if points.num_rows > 500:
+            raise MemoryError(points.num_rows)
+        return search_region(positions, points, k)
+
+    monkeypatch.setattr(neighbours, "_search_region", guarded)
+    if request.param == "slices":
+        monkeypatch.setattr(neighbours, "MAX_REGIONS", 2)
+
+
+def test_the_distributed_search_is_exact_for_piles_strays_and_sparse_groups(spark, bounded_tasks):
     random = np.random.default_rng(0)
     cloud = random.integers(0, 40, (2000, 3)) / 10
     points = {"piled": np.vstack([cloud, np.ones((1000, 3))]), "sparse": cloud[:3], "unasked": cloud[:50]}

@@ -1,9 +1,11 @@
 """Cutting a series changes where its rows are processed, never what is computed."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, configured, tuned
+from wearline.operators import series as series_module
 from wearline.operators.series import Series, time_order
 
 WHOLE = Series(("equipment_id",), ("reading_id",))
@@ -60,3 +62,13 @@ def test_no_group_holds_most_of_a_long_series(spark, rows, by_time):
         series = Series.of(rows, order=time_order() if by_time else ["reading_id"])
     pieces = series.windowed(rows, 0, lambda ordered: {"place": F.row_number().over(ordered)})
     assert pieces.agg(F.max("place")).first()[0] < 1500
+
+
+def test_pieces_that_outgrow_a_task_are_loaded_in_slices(spark, rows, cut_finely, monkeypatch):
+    def sizes(own, side):
+        return pa.table({"n_rows": [len(own)], "n_side": [len(side)]})
+
+    monkeypatch.setattr(series_module, "MAX_CUTS", 2)
+    pieces = Series.of(rows).cogroup(rows, rows.select("equipment_id").distinct())
+    loaded = pieces.applyInArrow(sizes, "n_rows long, n_side long").toPandas()
+    assert loaded.n_rows.sum() == 6000 and loaded.n_rows.max() < 500 and set(loaded.n_side) == {1}

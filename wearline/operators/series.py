@@ -26,7 +26,7 @@ from wearline.session import parallelism, setting
 # A series is long if it has more rows than a task's even share, or than this.
 MAX_TASK_ROWS = 4_000_000
 PIECES_PER_TASK = 4
-# The cuts travel inside the plan, so pieces grow rather than outnumber this.
+# The cuts travel inside the plan, so pieces grow rather than outnumber this. Windows and joins stream such pieces.
 MAX_CUTS = 200_000
 SAMPLES_PER_PIECE = 32
 
@@ -126,12 +126,14 @@ class Series:
 
     Any ``cuts`` give the same results, so those measured on a table also serve every table derived from it.
     ``tasks`` is the width of stages that compute in Python, which adaptive execution would size by bytes, not work.
+    Where pieces have grown too large to load whole, ``cogroup`` divides each into ``slices``.
     """
 
     keys: tuple[str, ...]
     order: tuple[Column | str, ...]
     cuts: Cuts | None = None
     tasks: int | None = None
+    slices: int = 1
 
     @classmethod
     def of(
@@ -145,8 +147,9 @@ class Series:
         limit = max(even_share, setting(spark, "minLongRows"))
         if not total or longest <= limit:
             return whole
-        piece_rows = max(limit // PIECES_PER_TASK, total // MAX_CUTS, 1)
-        return replace(whole, cuts=Cuts.sampled(rows, whole, piece_rows))
+        wanted_rows = max(limit // PIECES_PER_TASK, 1)
+        piece_rows = max(wanted_rows, total // MAX_CUTS)
+        return replace(whole, cuts=Cuts.sampled(rows, whole, piece_rows), slices=-(-piece_rows // wanted_rows))
 
     def pinned(self, rows: DataFrame) -> DataFrame:
         """Attach each row's piece as a working column, so that the joins and windows to come share one shuffle."""
@@ -234,8 +237,12 @@ class Series:
         """Pair each piece of ``rows`` with its series' rows of ``side``, for compute-heavy work in Python."""
         tasks = tasks or self.tasks or parallelism(rows.sparkSession)
         # Renaming gives the side columns of its own, even if it was derived from ``rows``.
-        tables = (self.pinned(rows), self._copied(rows, side.toDF(*side.columns)))
-        left, right = (table.repartition(tasks, *self._group).groupBy(*self._group) for table in tables)
+        rows, side, group = self.pinned(rows), self._copied(rows, side.toDF(*side.columns)), self._group
+        if self.slices > 1:
+            rows = rows.withColumn("_share", F.pmod(F.hash(*self.order), F.lit(self.slices)))
+            side = side.withColumn("_share", F.expr(f"explode(sequence(0, {self.slices - 1}))"))
+            group = [*group, "_share"]
+        left, right = (table.repartition(tasks, *group).groupBy(*group) for table in (rows, side))
         return left.cogroup(right)
 
     @property
