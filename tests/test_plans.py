@@ -35,6 +35,11 @@ def test_batching_scoring_and_the_onset_search_share_one_shuffle_of_the_readings
     assert plan_of(health.anomaly_onset).count("Exchange") == 2
 
 
+def test_the_onset_search_rolls_up_batch_totals_and_does_not_double_the_residuals(plan_of):
+    plan = plan_of(health.anomaly_onset)
+    assert plan.index("explode(array(batch_no") < plan.index("partial_sum(deviation")
+
+
 @pytest.mark.parametrize(
     "query",
     [health.batch_health, health.site_health_summary, preparation.filter_replay, linear.pooled_versus_own_models],

@@ -67,17 +67,17 @@ def judge(residuals: DataFrame, scope: Sequence[str], policy: AlarmPolicy = DEFA
     The discrepancy is the root of the summed deviations per target. It is not divided by the number of rows,
     so it grows with the length of what is judged; ``n_rows`` is there to read it by.
     """
+    return _verdicts(deviation_totals(residuals, scope), scope, policy)
+
+
+def _verdicts(totals: DataFrame, scope: Sequence[str], policy: AlarmPolicy) -> DataFrame:
     span = ("n_rows", "first_reading_id", "last_reading_id", "first_read_at", "last_read_at")
-    verdicts = (
-        deviation_totals(residuals, scope)
-        .groupBy(*scope)
-        .agg(
-            *(F.expr(f"max({name}) AS {name}") for name in span),
-            F.expr("count(*) AS n_targets"),
-            F.expr("sum(total_deviation) AS deviation_sum"),
-            F.expr("sqrt(avg(total_deviation)) AS discrepancy"),
-            F.expr("sort_array(collect_list(struct(-total_deviation, model_id, target, total_deviation))) AS weights"),
-        )
+    verdicts = totals.groupBy(*scope).agg(
+        *(F.expr(f"max({name}) AS {name}") for name in span),
+        F.expr("count(*) AS n_targets"),
+        F.expr("sum(total_deviation) AS deviation_sum"),
+        F.expr("sqrt(avg(total_deviation)) AS discrepancy"),
+        F.expr("sort_array(collect_list(struct(-total_deviation, model_id, target, total_deviation))) AS weights"),
     )
 
     def weighted(entry: Column) -> Column:
@@ -93,13 +93,25 @@ def judge(residuals: DataFrame, scope: Sequence[str], policy: AlarmPolicy = DEFA
 def judge_with_onset(residuals: DataFrame, scope: Sequence[str], policy: AlarmPolicy = DEFAULT_POLICY) -> DataFrame:
     """``judge`` residuals that carry a ``batch_no``, adding ``n_red_batches`` and the first of them as ``onset``.
 
-    Each residual counts towards its batch and towards the whole, so one pass yields both kinds of verdict.
+    Residuals are summed once, by batch. Those totals are rolled up, so one pass yields both kinds of verdict.
     """
-    both_levels = residuals.withColumn("batch_no", F.expr("explode(array(batch_no, NULL))"))
+    both_levels = (
+        deviation_totals(residuals, [*scope, "batch_no"])
+        .withColumn("batch_no", F.expr("explode(array(batch_no, NULL))"))
+        .groupBy(*scope, "batch_no", "model_id", "target")
+        .agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(total_deviation) AS total_deviation"),
+            F.expr("min(first_reading_id) AS first_reading_id"),
+            F.expr("max(last_reading_id) AS last_reading_id"),
+            F.expr("min_by(first_read_at, first_reading_id) AS first_read_at"),
+            F.expr("max_by(last_read_at, last_reading_id) AS last_read_at"),
+        )
+    )
     whole = "struct(n_rows, discrepancy, status, weights, top_target, top_weight)"
     batch = "struct(batch_no, first_reading_id, first_read_at, last_read_at, weights)"
     return (
-        judge(both_levels, [*scope, "batch_no"], policy)
+        _verdicts(both_levels, [*scope, "batch_no"], policy)
         .where(F.isnull("batch_no") | is_red())
         .groupBy(*scope)
         .agg(
