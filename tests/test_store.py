@@ -58,8 +58,30 @@ def test_an_unfinished_commit_changes_nothing(spark, tmp_path):
     assert contents(spark, tmp_path) == [(1, "old"), (2, "new")]
 
 
-def test_upserts_replace_whole_keys_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_VERSIONS", 3)
+def test_a_manifest_stays_short_however_often_a_table_is_revised(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_LISTED_VERSIONS", 2)
+    store = Store(spark, str(tmp_path))
+    for number in range(7):
+        with store.commit() as commit:
+            commit.revise("table", pairs(spark, (number % 5, f"take {number}")), keys=["machine"])
+    assert contents(spark, tmp_path) == sorted((number % 5, f"take {number}") for number in range(2, 7))
+    sizes = [path.stat().st_size for path in sorted((tmp_path / "_commits").glob("*.json"))]
+    assert max(sizes) == sizes[1] and len(store.locations("table")) == 7 and not store.superseded()
+
+
+def test_discarding_rewrites_only_the_folders_with_such_rows(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with store.commit() as commit:
+        for rows in ([(1, "a")], [(2, "b"), (3, "c")], [(2, "d")]):
+            commit.append("table", pairs(spark, *rows), "csv", ["agent"])
+    first = store.locations("table")[0]
+    with store.commit() as commit:
+        commit.discard("table", pairs(spark, (2, "")).select("machine"))
+    assert contents(spark, tmp_path) == [(1, "a"), (3, "c")]
+    assert store.locations("table")[:-1] == [first]
+
+
+def test_upserts_replace_whole_keys_and_stay_in_few_folders(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     changes = [[(1, "Master"), (1, "Motors"), (2, "Master")], [(1, "Master")], [(3, "Master")], [(3, "Motors")]]
     for rows in changes:

@@ -3,11 +3,12 @@
 from dataclasses import replace
 from functools import partial
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, configured, run_sql
 from wearline.models import Task
 from wearline.models.catalog import RIDGE
 from wearline.models.linear import moments, solve
@@ -16,7 +17,7 @@ from wearline.queries.common import FLOW_AGENT, in_service, master_models, under
 from wearline.sources.filesystem import SharedPath
 from wearline.sources.store import Store
 from wearline.streaming import exports, logs, snapshots
-from wearline.streaming.runner import stream_table
+from wearline.streaming.runner import start, stream_parquet, stream_table
 
 
 @pytest.fixture
@@ -58,6 +59,31 @@ def test_exports_are_written_once(replay, awkward_fleet):
     assert_holds(store, "features", preparation_sql.PREPROCESS_PUMP_FILES, awkward_fleet)
 
 
+def test_exports_are_scored_once(spark, replay, awkward_fleet, tmp_path):
+    paths = (str(tmp_path / "inbox"), f"{awkward_fleet}/stored_models.parquet")
+    store = replay("pump_files", lambda stream, folder: exports.score_arrivals(spark, *paths, folder))
+    expected = f"SELECT * EXCLUDE n_skipped FROM ({live_sql.STREAM_SCORE_PUMP_FILES})"
+    assert_holds(store, "diagnosis", expected, awkward_fleet)
+    assert not store.read("quarantine").isEmpty()
+
+
+def test_a_long_stream_reads_only_its_new_files_and_still_drops_late_copies(spark, tmp_path, monkeypatch):
+    def step(batch, store, commit):
+        commit.append("ids", batch)
+
+    (tmp_path / "inbox").mkdir()
+    for number in range(20):
+        pq.write_table(pa.table({"id": [number, 0]}), tmp_path / "inbox" / f"{number}.parquet")
+    stream = stream_parquet(spark, str(tmp_path / "inbox"), "id long", files_per_batch=1)
+    with monkeypatch.context() as patch, configured(spark, {"spark.sql.shuffle.partitions": 1}):
+        patch.delattr(Store, "read")
+        query = start(stream, str(tmp_path / "out"), step, once_per="id")
+        query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [2] * 20
+    assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert sorted(row.id for row in Store(spark, str(tmp_path / "out")).read("ids").collect()) == list(range(20))
+
+
 @pytest.mark.parametrize(
     ("job", "table", "order", "output", "statement"),
     [

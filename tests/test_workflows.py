@@ -18,13 +18,13 @@ from wearline.models.estimators import FromEstimator
 from wearline.models.registry import ModelNotFoundError, TrainedAgent, agent_store
 from wearline.operators.splits import hashed_split
 from wearline.plans import training
-from wearline.plans.diagnosis import current_results, diagnose_history, score_workflow
-from wearline.queries import linear, preparation, preparation_sql, regressors, tournaments
+from wearline.plans.diagnosis import diagnose_history, score_workflow
+from wearline.queries import health_sql, linear, live, live_sql, preparation, preparation_sql, regressors, tournaments
 from wearline.queries.common import FLOW_AGENT, in_service
 from wearline.schema import COLUMNS_BY_KIND
 from wearline.sources.store import Store
 from wearline.sources.tables import configured_agents, read_table
-from wearline.workflow import REGRESSION, RIG_MASTER, Agent, Target, Workflow, WorkflowError
+from wearline.workflow import REGRESSION, RIG_MASTER, Agent, Rule, Target, Workflow, WorkflowError
 
 QUICK = {REGRESSION: [catalog.LINEAR]}
 
@@ -43,6 +43,11 @@ def test_the_rig_workflow_trains_its_sound_agents(spark, awkward_fleet):
     assert_sound_leaderboard(board, {"Master": 66, "Motors": 6, "Hydraulics": 22, "Électrique/aux": 22})
 
 
+def test_the_rig_masters_flow_winner_is_accurate(spark, small_fleet):
+    board = tournaments.train_rig_workflow(spark, small_fleet)
+    assert board.where("is_best AND agent = 'Master' AND target = 'flow'").first().test_r2 >= 0.9
+
+
 def test_the_pump_workflow_needs_no_master(spark, small_fleet):
     board = tournaments.train_pump_workflow(spark, small_fleet).toPandas()
     assert_sound_leaderboard(board, {"Motors": 33, "Hydraulics": 33, "Electrics": 33})
@@ -88,6 +93,27 @@ def test_trained_winners_find_the_faults_that_least_squares_finds(spark, small_f
     assert (trained.groupby("equipment_id").size() == master.status.eq("red").sort_index() * 3 + 1).all()
 
 
+def test_own_winners_agree_with_the_models_in_service(spark, small_fleet):
+    found = tournaments.diagnose_with_machine_winners(spark, small_fleet).toPandas()
+    stored = run_sql(health_sql.DIAGNOSE_HISTORICAL, small_fleet).to_pandas().query("agent == 'Master'")
+    assert len(found) == 15 * len(stored) and found.total_deviation.isna().equals(found.status.isna())
+    master = found.query("agent == 'Master' and target == 'flow'")
+    both = master.merge(stored, on="equipment_id").dropna(subset=["status_x", "status_y"])
+    assert (both.status_x == both.status_y).mean() >= 0.85 and both.n_rows_x.equals(both.n_rows_y)
+    red = master.equipment_id[master.status == "red"]
+    unconsulted = found[(found.agent != "Master") & ~found.equipment_id.isin(red)]
+    assert unconsulted.status.isna().all() and unconsulted.n_rows.any() and unconsulted.model.notna().any()
+
+
+def test_trained_winners_agree_with_the_models_in_service_on_clear_snapshots(spark, small_fleet):
+    found = live.stream_diagnose_with_trained_winners(spark, small_fleet).toPandas()
+    stored = run_sql(live_sql.DIAGNOSE_LIVE, small_fleet).to_pandas().query("agent == 'Master'")
+    assert len(found) == 15 * len(stored) and found.total_deviation.isna().equals(found.status.isna())
+    both = found.query("agent == 'Master' and target == 'flow'").merge(stored, on="snapshot_id")
+    clear = both[np.isfinite(both.discrepancy_y) & ~both.discrepancy_y.between(2, 8)]
+    assert (clear.status_x == clear.status_y).mean() >= 0.95 and both.n_rows_x.equals(both.n_rows_y)
+
+
 @pytest.mark.parametrize(
     ("candidate", "per_machine"),
     [
@@ -117,16 +143,19 @@ def test_retraining_some_machines_replaces_their_models_whole_and_keeps_the_othe
 
     def train_and_score(rows, folder="shared"):
         candidates = [catalog.RIDGE, catalog.KNN]
-        training.train_agent(rows, FLOW_AGENT, f"{tmp_path}/{folder}", candidates, per_machine=True, holdout=False)
+        training.train_agent(rows, FLOW_AGENT, f"{tmp_path}/{folder}", candidates, per_machine=True)
         scored = TrainedAgent.load(spark, f"{tmp_path}/{folder}", "Master").score(history)
         return scored.select("equipment_id", "reading_id", "model", "predicted", "deviation")
 
     before = train_and_score(history)
+    held_out = agent_store(spark, f"{tmp_path}/shared", "Master").read("holdout").where("equipment_id NOT IN (3, 10)")
     overhauled = history.where("equipment_id = 3").withColumn("flow", history.flow + 10)
     too_short = history.where("equipment_id = 10").limit(3)
     after = train_and_score(overhauled.union(too_short))
     expected = before.where("equipment_id NOT IN (3, 10)").union(train_and_score(overhauled, "alone"))
     assert_same_rows(after, expected)
+    shared, alone = (agent_store(spark, f"{tmp_path}/{name}", "Master").read("holdout") for name in ("shared", "alone"))
+    assert_same_rows(shared, held_out.union(alone))
 
 
 def test_refitting_a_stored_agent_twice_gives_the_same_store(spark, awkward_fleet, tmp_path):
@@ -213,10 +242,13 @@ def test_a_rerun_replaces_a_machines_results_whole_and_keeps_the_others(spark, a
 
     assert before.where("equipment_id = 3").count() > 1
     assert_same_rows(store.read("diagnosis").where("equipment_id != 3"), before.where("equipment_id != 3"))
-    summaries = {row.equipment_id: row.statuses for row in current_results(store, "summary").collect()}
+    summaries = {row.equipment_id: row.statuses for row in store.read("summary").collect()}
     assert summaries[3] == {"Master": "green"} and summaries[1]["Master"] == "red"
     for name, agents in (("residuals", {"Master"}), ("health", {"Master"}), ("onsets", set())):
-        assert {row.agent for row in current_results(store, name).where("equipment_id = 3").collect()} == agents
+        assert {row.agent for row in store.read(name).where("equipment_id = 3").collect()} == agents
+    files = [path for folder in store.locations("summary") for path in Path(folder).glob("*.json")]
+    documents = [json.loads(line) for path in files for line in path.read_text().splitlines()]
+    assert sorted(document["equipment_id"] for document in documents) == sorted(summaries)
 
 
 def test_machines_are_scored_by_their_own_winners_without_a_master(spark, awkward_fleet, tmp_path):
@@ -226,6 +258,19 @@ def test_machines_are_scored_by_their_own_winners_without_a_master(spark, awkwar
     statuses = {row.equipment_id: row.status for row in score_workflow(spark, workflow).read("diagnosis").collect()}
     assert (statuses[3], statuses[9]) == ("red", "green") and 8 not in statuses
 
+    first, again = Store(spark, f"{tmp_path}/results"), score_workflow(spark, workflow)
+    for name in ("diagnosis", "residuals", "health", "summary"):
+        assert again.read(name).count() == first.read(name).count() and len(again.locations(name)) == 1
+
+
+def test_an_agent_without_winners_is_listed_with_a_null_status(spark, awkward_fleet, tmp_path):
+    idle = replace(FLOW_AGENT, name="Idle", rules=(Rule("flow", "Greater than", 1e9),))
+    workflow = Workflow((RIG_MASTER, idle), str(tmp_path))
+    workflow = workflow.reading_from(*(f"{awkward_fleet}/rig_{log}.parquet" for log in ("history", "readings")))
+    training.train_workflow(spark, workflow, QUICK)
+    summaries = {row.equipment_id: row.statuses for row in diagnose_history(spark, workflow).read("summary").collect()}
+    assert summaries[3] == {"Master": "red", "Idle": None}
+
 
 def test_one_machine_from_plain_files_on_the_command_line(spark, tmp_path):
     random = np.random.default_rng(0)
@@ -255,10 +300,24 @@ def test_one_machine_from_plain_files_on_the_command_line(spark, tmp_path):
 
     healthy[healthy.columns[::-1]].to_csv(tmp_path / "inbox" / "later.csv", sep=";", index=False)
     (tmp_path / "inbox" / "silent.csv").write_text("Date;Current\n")
-    main(["diagnose", str(config), "--live"])
-    live = Store(spark, f"{tmp_path}/plant/live_results").read("summary").collect()
+    # Made-up corrupt lines under a quoted header.
+    dirty = ['"Date";"Current";"Flow (l.min)";"Motor load"', '2025-05-01;"3";90;9', "2025-05-01;3,5;90;9", "reboot"]
+    (tmp_path / "inbox" / "dirty.csv").write_text("\n".join([*dirty, "yesterday;3;90;9"]))
+    (tmp_path / "inbox" / "mistyped.csv").write_text("Date;Curent\n2025-05-01;3\n")
+    main(["diagnose", str(config), "--live", "--files-per-batch", "3"])
+    results = Store(spark, f"{tmp_path}/plant/live_results")
+    assert results.commits == 2
+    assert {(Path(row.snapshot_id).stem, row.line_no, row.verdict) for row in results.read("quarantine").collect()} == {
+        ("dirty", 3, "bad_number"),
+        ("dirty", 4, "bad_width"),
+        ("dirty", 5, "bad_date"),
+        ("mistyped", 2, "bad_header"),
+    }
+    live = results.read("summary").collect()
     assert {Path(row.snapshot_id).stem: row.statuses for row in live} == {
         "faulty": summary["statuses"],
         "later": {"Master": "green"},
         "silent": {"Master": None},
+        "dirty": {"Master": "green"},
+        "mistyped": {"Master": None},
     }

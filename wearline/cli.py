@@ -11,9 +11,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from wearline.jobs import diagnose, preprocess_log, preprocess_pump_folder, score_workflow, train_workflow
+from wearline.models.base import DEFAULT_BINS
 from wearline.models.catalog import standard_candidates
 from wearline.session import build_session
 from wearline.sources.store import Store
+from wearline.streaming.runner import FILES_PER_BATCH
 from wearline.workflow import Workflow
 
 
@@ -41,10 +43,12 @@ def _parser() -> argparse.ArgumentParser:
     train = jobs.add_parser("train", help="choose and save a model for every target")
     train.add_argument("--per-machine", action="store_true", help="give each machine its own models")
     train.add_argument("--trees", type=_assignment, action="append", default=[], metavar="CANDIDATE=N")
+    train.add_argument("--bins", type=int, default=DEFAULT_BINS, help="quantile bins that trees split between")
 
     diagnose = jobs.add_parser("diagnose", help="judge the Master, and the subsystems where it is red")
     diagnose.add_argument("--live", action="store_true", help="judge each arriving file alone, without onsets")
     diagnose.add_argument("--every", metavar="INTERVAL", help='with --live, keep running: e.g. "30 seconds"')
+    diagnose.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="with --live, a batch's size")
 
     score = jobs.add_parser("score", help="judge every agent, for workflows without a Master")
     for job in (train, diagnose, score):
@@ -76,10 +80,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(*preprocess_pump_folder(spark, options.source, options.folder).locations("features"))
         case "train":
             candidates = standard_candidates({name: int(size) for name, size in options.trees})
-            stores = train_workflow(spark, options.workflow, candidates, per_machine=options.per_machine)
+            settings = {"per_machine": options.per_machine, "bins": options.bins}
+            stores = train_workflow(spark, options.workflow, candidates, **settings)
             for agent, store in stores.items():
                 _show_winners(agent, store)
         case "diagnose":
-            _show_statuses(diagnose(spark, options.workflow, live=options.live, every=options.every))
+            settings = {"live": options.live, "every": options.every, "files_per_batch": options.files_per_batch}
+            _show_statuses(diagnose(spark, options.workflow, **settings))
         case "score":
             _show_statuses(score_workflow(spark, options.workflow))

@@ -5,18 +5,29 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from wearline.operators.health import DEFAULT_POLICY, AlarmPolicy
-from wearline.plans.diagnosis import current_results, diagnose_history, score_workflow
+from wearline.plans.cycles import diagnose_from_files, diagnose_with_own_winners
+from wearline.plans.diagnosis import diagnose_history, score_workflow
+from wearline.plans.exports import evaluate_candidate, export_blame, export_holdout, export_report, export_residuals
 from wearline.plans.preprocessing import preprocess_log, preprocess_pump_folder
 from wearline.plans.training import train_workflow
 from wearline.sources.store import Store
+from wearline.streaming.exports import score_arrivals
+from wearline.streaming.runner import FILES_PER_BATCH
 from wearline.streaming.snapshots import diagnose_arrivals, live_results
 from wearline.workflow import Workflow
 
 __all__ = [
-    "current_results",
     "diagnose",
+    "diagnose_from_files",
+    "diagnose_with_own_winners",
+    "evaluate_candidate",
+    "export_blame",
+    "export_holdout",
+    "export_report",
+    "export_residuals",
     "preprocess_log",
     "preprocess_pump_folder",
+    "score_arrivals",
     "score_workflow",
     "train_workflow",
 ]
@@ -29,6 +40,7 @@ def diagnose(
     live: bool = False,
     policy: AlarmPolicy = DEFAULT_POLICY,
     every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> Store:
     """Judge the workflow's Master and, where that is red, its subsystems, and return the published results.
 
@@ -37,5 +49,5 @@ def diagnose(
     """
     if not live:
         return diagnose_history(spark, workflow, policy)
-    diagnose_arrivals(spark, workflow, policy, every=every).awaitTermination()
+    diagnose_arrivals(spark, workflow, policy, every=every, files_per_batch=files_per_batch).awaitTermination()
     return live_results(spark, workflow)

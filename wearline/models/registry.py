@@ -8,9 +8,10 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wearline.functions.numeric import quoted
 from wearline.models.base import Models, Task
 from wearline.models.tournament import Tournament, outcomes, predictions_of, with_winner_columns
 from wearline.operators.filters import usable
@@ -52,9 +53,9 @@ def _save_parameters(commit: Commit, models: Models, won: DataFrame, pairs: Sequ
     }
 
 
-def _parameters_of_other_machines(store: Store, tournament: Tournament) -> dict[str, dict]:
-    """The notes on earlier parameter tables that machines outside this tournament still rely on."""
-    others = store.read("winners").join(tournament.report, list(tournament.task.keys), "left_anti")
+def _parameters_of_other_machines(store: Store, retrained: DataFrame) -> dict[str, dict]:
+    """The notes on earlier parameter tables that machines which are not retrained still rely on."""
+    others = store.read("winners").join(retrained, retrained.columns, "left_anti")
     runs = {row.run for row in others.select("run").distinct().collect()}
     return {table: entry for table, entry in store.note["parameters"].items() if entry["run"] in runs}
 
@@ -62,8 +63,8 @@ def _parameters_of_other_machines(store: Store, tournament: Tournament) -> dict[
 def save_winners(store: Store, agent: Agent, tournament: Tournament, holdout: bool = True, **note: object) -> None:
     """Publish the agent's ``winners``, their parameters, the ``report`` and the ``holdout`` files, all at once.
 
-    Everything saved before is replaced, except that a per-machine run of an unchanged agent keeps the winners
-    and reports of the machines that it had no history for.
+    Everything saved before is replaced, except that a per-machine run of an unchanged agent keeps the winners,
+    reports and held-out rows of the machines that it had no history for.
     """
     task = tournament.task
     definition = json.loads(json.dumps({**asdict(agent.without_paths()), "keys": task.keys}))
@@ -74,17 +75,19 @@ def save_winners(store: Store, agent: Agent, tournament: Tournament, holdout: bo
     position = F.array_position(F.lit(task.target_names), F.col("target"))
     predictors = F.lit([list(target.predictors) for target in task.targets]).cast("array<array<string>>")
 
-    kept = _parameters_of_other_machines(store, tournament) if is_update else {}
+    retrained = materialize(tournament.rows.select(*task.keys).distinct()) if is_update else None
+    kept = _parameters_of_other_machines(store, retrained) if is_update else {}
+    updated = ["winners", "report", "holdout"] if is_update else []
     with store.commit(**note, definition=definition, parameters=kept) as commit:
-        commit.keep_only([*kept, "winners", "report"])
-        publish = partial(commit.upsert, keys=task.keys) if is_update else commit.replace
+        commit.keep_only([*kept, *updated])
+        concurrently(store.spark, [partial(commit.discard, name, retrained) for name in updated])
         about = {"model_id": position, "predictors": predictors[position - 1], "run": F.lit(commit.number)}
         writes = [
-            lambda: publish("winners", outcomes(tournament.report, task.keys).withColumns(about)),
-            lambda: publish("report", tournament.report_with_weights()),
+            lambda: commit.append("winners", outcomes(tournament.report, task.keys).withColumns(about)),
+            lambda: commit.append("report", tournament.report_with_weights()),
         ]
         if holdout:
-            writes.append(lambda: commit.replace("holdout", tournament.holdout().drop("split"), "csv", ["target"]))
+            writes.append(lambda: commit.append("holdout", tournament.holdout().drop("split"), "csv", ["target"]))
         for models in tournament.families:
             if own := [pair for pair in pairs if family_of[pair.model] == models.family]:
                 writes.append(partial(_save_parameters, commit, models, won, own))
@@ -110,12 +113,16 @@ class TrainedAgent:
     families: Sequence[Models]
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, name: str) -> TrainedAgent:
-        """Load an agent from the store alone; neither its configuration nor its training data is needed."""
+    def load(cls, spark: SparkSession, folder: str, name: str, require_winners: bool = True) -> TrainedAgent:
+        """Load an agent from the store alone; neither its configuration nor its training data is needed.
+
+        An agent scores a machine only if it has a winner for every target. Without ``require_winners``, one that has
+        them for no machine is loaded all the same, and scores nothing.
+        """
         store = agent_store(spark, folder, name)
         if not store.commits:
             raise ModelNotFoundError(f"Agent {name!r} has not been trained in {folder}.")
-        if missing := unmodelled_targets(store):
+        if (missing := unmodelled_targets(store)) and require_winners:
             raise ModelNotFoundError(f"Agent {name!r} has no model of {missing}: no candidate had a test score.")
         saved = dict(store.note["definition"])
         keys = tuple(saved.pop("keys"))
@@ -145,5 +152,8 @@ class TrainedAgent:
         carried = Task(self.agent.targets).carried(admitted)
         admitted = materialize(admitted)
         scorers = [partial(predictions_of, models, admitted, series, carried) for models in self.families]
-        predictions = reduce(DataFrame.unionByName, concurrently(admitted.sparkSession, scorers))
-        return with_deviation(with_winner_columns(predictions, self.winners, series))
+        none = admitted.selectExpr(*map(quoted, carried), "'' target", "'' model", "0D actual", "0D predicted").limit(0)
+        predictions = reduce(DataFrame.unionByName, concurrently(admitted.sparkSession, scorers), none)
+        n_won = F.count("model").over(Window.partitionBy(*self.keys, "run"))
+        winners = self.winners.withColumn("n_won", n_won).where(F.col("n_won") == len(self.agent.targets)).drop("n_won")
+        return with_deviation(with_winner_columns(predictions, winners, series))

@@ -16,7 +16,7 @@ from wearline.functions.numeric import double_columns, finite_sql, quoted, relat
 from wearline.functions.rules import passes_rules
 from wearline.operators.series import Series
 from wearline.schema import MACHINE
-from wearline.workflow import Rule
+from wearline.workflow import Agent, Rule
 
 
 def _resolved(models: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -74,6 +74,11 @@ def linear_residuals(rows: DataFrame, models: DataFrame, series: Series | None)
     return with_deviation(linear_predictions(rows, models, series))
 
 
+def agent_residuals(rows: DataFrame, models: DataFrame, agent: Agent, machines: Series) -> DataFrame:
+    """The residuals of rows that are usable for an agent, under its models among the stored ``models``."""
+    return linear_residuals(rows, models.where(F.col("agent") == agent.name), machines)
+
+
 @dataclass(frozen=True)
 class StoredAgents:
     """Agents defined by each machine's own rows in a table of linear models, and by their configured rules."""

@@ -69,10 +69,15 @@ def train_workflow(
     candidates: Mapping[str, Sequence[Candidate]] | None = None,
     *,
     per_machine: bool = False,
+    splits: Mapping[str, Callable[[DataFrame], DataFrame]] = SPLITS,
+    bins: int = DEFAULT_BINS,
     resume: bool = True,
 ) -> dict[str, Store]:
     """Validate a workflow, train its agents side by side, and return each one's store.
 
+    ``candidates``, which carry the trees' number and depth, and ``splits`` go by model type. Trees split each
+    predictor between ``bins`` quantile bins. None of these changes with the amount of data.
+
     An agent's outputs are replaced only once it has succeeded. If the last run stopped before all were done,
     those that it finished with the same settings are kept, unless ``resume`` is off.
     """
@@ -81,7 +86,9 @@ def train_workflow(
     finished_runs = Store(spark, f"{workflow.folder}/training_runs")
 
     def attempt_of(agent: Agent) -> str:
-        return repr((finished_runs.commits, agent, workflow.raw_kind, candidates[agent.model_type], per_machine))
+        split = splits[agent.model_type]
+        settings = (candidates[agent.model_type], getattr(split, "__name__", split), per_machine, bins)
+        return repr((finished_runs.commits, agent, workflow.raw_kind, workflow.headings, *settings))
 
     def is_done(agent: Agent) -> bool:
         return resume and agent_store(spark, workflow.folder, agent.name).note.get("attempt") == attempt_of(agent)
@@ -91,7 +98,8 @@ def train_workflow(
 
     def train(agent: Agent) -> Store:
         rows, entrants = inputs[agent.name].features, candidates[agent.model_type]
-        return train_agent(rows, agent, workflow.folder, entrants, per_machine=per_machine, attempt=attempt_of(agent))
+        options = {"per_machine": per_machine, "split": splits[agent.model_type], "bins": bins}
+        return train_agent(rows, agent, workflow.folder, entrants, attempt=attempt_of(agent), **options)
 
     concurrently(spark, [partial(train, agent) for agent in pending.agents])
     with finished_runs.commit(agents=[agent.name for agent in workflow.agents]):

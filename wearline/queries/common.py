@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +9,8 @@ from pyspark.sql import functions as F
 
 from wearline.operators.filters import usable
 from wearline.operators.splits import hashed_split
-from wearline.schema import MASTER
+from wearline.schema import COLUMNS_BY_KIND, MASTER
 from wearline.session import scratch_folder
-from wearline.sources.store import Store
 from wearline.sources.tables import read_table, read_workflow, table_path
 from wearline.workflow import RIG_MASTER, Workflow
 
@@ -42,8 +40,8 @@ def in_service(spark: SparkSession, data_dir: str, readings: str) -> Workflow:
     return replace(workflow, folder=folder, raw_kind="rig", stored_models=table_path(data_dir, "stored_models"))
 
 
-def published(rows: DataFrame, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write one table to a scratch store and read it back."""
-    spark = rows.sparkSession
-    with Store(spark, scratch_folder(spark, name)).commit() as commit:
-        return commit.replace(name, rows, file_format, partition_by)
+def trainable_workflow(spark: SparkSession, data_dir: str, kind: str) -> Workflow:
+    """The sound agents of the workflow for rigs or pumps, set to read that kind's raw logs."""
+    workflow = read_workflow(spark, data_dir, kind, kind=kind).without_faulty_agents(COLUMNS_BY_KIND[kind])
+    workflow = workflow.reading_from(table_path(data_dir, f"{kind}_history"), table_path(data_dir, f"{kind}_readings"))
+    return replace(workflow, folder=scratch_folder(spark, f"{kind}-workflow"), raw_kind=kind)

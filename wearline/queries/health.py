@@ -16,9 +16,10 @@ from wearline.operators.metrics import METRICS, error_metrics
 from wearline.operators.scoring import StoredAgents, linear_residuals
 from wearline.operators.series import Series
 from wearline.plans.diagnosis import Check, diagnose_history, score_agents
+from wearline.plans.exports import export_blame, export_residuals
 from wearline.plans.snapshots import SnapshotJudge, judge_latest_snapshots, merge_results, start_result_store
-from wearline.queries.common import in_service, master_models, published, under_load
-from wearline.schema import MACHINE, READ_AT, READING_ID
+from wearline.queries.common import in_service, master_models, under_load
+from wearline.schema import MACHINE
 from wearline.session import concurrently, materialize, scratch_folder, spread
 from wearline.sources.tables import read_table, read_workflow
 from wearline.workflow import RIG_MASTER
@@ -35,9 +36,9 @@ def _master_residuals(
 
 def residual_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every loaded reading's actual value, prediction and deviation for each Master target."""
-    columns = (READING_ID, "target", MACHINE, READ_AT, "actual", "predicted", "deviation")
-    residuals = _master_residuals(spark, data_dir).select(*columns, "agent")
-    return published(residuals, "residuals", "csv", ["agent", "target"]).select(*columns)
+    readings, models = read_table(spark, data_dir, "rig_readings"), master_models(spark, data_dir)
+    store = export_residuals(readings, models, RIG_MASTER, scratch_folder(spark, "residuals"))
+    return store.read("residuals").drop("agent")
 
 
 def stored_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +74,8 @@ def machine_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each rig's sensors by their share of the blame, from one JSON document per machine."""
-    verdicts = judge(_master_residuals(spark, data_dir), [MACHINE])
-    documents = published(verdicts.select(MACHINE, "weights", "discrepancy", "status"), "health", "json")
+    readings, models = read_table(spark, data_dir, "rig_readings"), master_models(spark, data_dir)
+    documents = export_blame(readings, models, RIG_MASTER, scratch_folder(spark, "blame")).read("health")
     return documents.selectExpr(MACHINE, "posexplode(weights)").selectExpr(MACHINE, "col.*", "pos + 1 AS blame_rank")
 
 

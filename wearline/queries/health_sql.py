@@ -27,7 +27,7 @@ def master_residuals(rows: str) -> str:
     return _scored(f"{numbered} JOIN stored_models USING (equipment_id) WHERE agent = 'Master'", RIG_SENSORS)
 
 
-def _agent_residuals(features: str, kind: str, key: str = "equipment_id") -> str:
+def agent_residuals(features: str, kind: str, key: str = "equipment_id") -> str:
     """Feature rows scored by every stored agent that admits them, with their ``place`` among that agent's rows."""
     columns = COLUMNS_BY_KIND[kind]
     admitted = f"""(
@@ -93,7 +93,7 @@ def _escalated(evaluations: str, key: str, judged: str, columns: str) -> str:
 
 _RESIDUALS = master_residuals("rig_readings")
 _BATCH = "equipment_id, place // 20 AS batch_no"
-_RIG_RESIDUALS = _agent_residuals(rig_features("rig_readings"), "rig")
+_RIG_RESIDUALS = agent_residuals(rig_features("rig_readings"), "rig")
 _RIG_VERDICTS = _with_onsets(_RIG_RESIDUALS)
 
 RESIDUAL_EXPORT = f"SELECT reading_id, target, equipment_id, read_at, actual, predicted, deviation FROM {_RESIDUALS}"
@@ -204,10 +204,10 @@ SCORE_PUMP_AGENTS = f"""
            discrepancy, status, top_target, top_weight
     FROM (SELECT DISTINCT equipment_id, agent FROM stored_models SEMI JOIN pump_readings USING (equipment_id))
     LEFT JOIN (SELECT equipment_id, count(*) AS n_all FROM features GROUP BY ALL) USING (equipment_id)
-    LEFT JOIN {verdicts(_agent_residuals("features", "pump"), "equipment_id, agent")} USING (equipment_id, agent)
+    LEFT JOIN {verdicts(agent_residuals("features", "pump"), "equipment_id, agent")} USING (equipment_id, agent)
 """
 
-_SNAPSHOT_RESIDUALS = _agent_residuals(rig_features(SNAPSHOT_READINGS, "snapshot_id"), "rig", "snapshot_id")
+_SNAPSHOT_RESIDUALS = agent_residuals(rig_features(SNAPSHOT_READINGS, "snapshot_id"), "rig", "snapshot_id")
 SNAPSHOT_DIAGNOSIS = _escalated(
     f"(SELECT snapshot_id, equipment_id, taken_at FROM {SNAPSHOTS})",
     "snapshot_id",

@@ -14,15 +14,16 @@ from wearline.models.catalog import ELASTIC_NET, LASSO, LINEAR, LINEAR_CANDIDATE
 from wearline.models.linear import Linear, moments, solve
 from wearline.models.tournament import hold_tournament, leaderboard, outcomes
 from wearline.operators.features import PUMP_STAGES
-from wearline.operators.metrics import METRICS
+from wearline.operators.metrics import METRICS, NEGLIGIBLE_ERROR
 from wearline.operators.scoring import linear_predictions
 from wearline.operators.series import Series
 from wearline.operators.splits import chronological_split, hashed_split, held_out_rows, training_rows
+from wearline.plans.exports import export_holdout, export_report
 from wearline.plans.screening import screen_fleet, screen_machines
 from wearline.plans.training import refit_stored_agent, start_model_store, train_agent
-from wearline.queries.common import published, split_history
+from wearline.queries.common import split_history
 from wearline.queries.features import timeseries_features
-from wearline.schema import COLUMNS_BY_KIND, MACHINE, READ_AT, READING_ID, RIG_SENSORS
+from wearline.schema import COLUMNS_BY_KIND, MACHINE, RIG_SENSORS
 from wearline.session import materialize, scratch_folder, spread
 from wearline.sources.tables import read_table, read_workflow
 from wearline.workflow import RIG_MASTER, Target, each_from_the_others
@@ -69,8 +70,8 @@ def fit_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store seven metrics on both splits for each rig's four linear candidates, with weights and ranges."""
-    tournament = hold_tournament(spread(split_history(spark, data_dir)), PER_MACHINE, LINEAR_CANDIDATES)
-    report = published(tournament.report_with_weights(), "report")
+    rows, folder = split_history(spark, data_dir), scratch_folder(spark, "report")
+    report = export_report(rows, PER_MACHINE, LINEAR_CANDIDATES, folder).read("report")
     return report.select(*PER_MACHINE.model_key, "split", "n_rows", *METRICS, "min_value", "max_value")
 
 
@@ -84,19 +85,14 @@ def best_model_per_machine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each rig's held-out dates, true values and ridge predictions, one folder per target."""
-    rows = split_history(spark, data_dir)
-    held_out = held_out_rows(rows)
-    predictions = linear_predictions(spread(held_out), _fitted(rows, PER_MACHINE, RIDGE), Series.of(held_out))
-    export = predictions.select(READING_ID, "target", MACHINE, READ_AT, "actual", "predicted")
-    return published(export, "holdout", "csv", ["target"])
+    rows, folder = split_history(spark, data_dir), scratch_folder(spark, "holdout")
+    return export_holdout(rows, PER_MACHINE, RIDGE, folder).read("holdout")
 
 
 def custom_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let two caller-supplied regressors compete with least squares. A constant test target has no winner."""
+    """Let two caller-supplied regressors compete with least squares."""
     candidates = [LINEAR, Quadratic("quadratic"), MachineMean("machine_mean")]
-    report = hold_tournament(spread(split_history(spark, data_dir)), FLEET_WIDE, candidates).report
-    varies = F.expr("bool_or(split = 'test' AND min_actual < max_actual) OVER (PARTITION BY target)")
-    report = report.withColumns({"r2": F.when(varies, F.col("r2")), "is_best": varies & F.col("is_best")})
+    report = hold_tournament(spread(split_history(spark, data_dir)), FLEET_WIDE, candidates, NEGLIGIBLE_ERROR).report
     return leaderboard(report).select("target", "model", "n_test", "test_rmse", "test_r2", "is_best")
 
 

@@ -2,7 +2,7 @@
 
 from wearline.queries.common_sql import SNAPSHOT_READINGS
 from wearline.queries.features_sql import pump_features
-from wearline.queries.health_sql import SNAPSHOT_DIAGNOSIS, master_residuals, verdicts
+from wearline.queries.health_sql import SNAPSHOT_DIAGNOSIS, agent_residuals, master_residuals, verdicts
 from wearline.queries.preparation_sql import INGEST_PUMP_FILES, PREPROCESS_PUMP_FILES
 
 DIAGNOSE_LIVE = f"SELECT snapshot_id, agent, * EXCLUDE (snapshot_id, agent) FROM ({SNAPSHOT_DIAGNOSIS})"
@@ -16,6 +16,18 @@ STREAM_PREPROCESS_PUMP_FILES = f"""
     GROUP BY ALL
 """
 
+_EXPORT_FEATURES = f"(SELECT *, line_no AS reading_id, NULL AS read_at FROM ({PREPROCESS_PUMP_FILES}))"
+
+STREAM_SCORE_PUMP_FILES = f"""
+    WITH features AS MATERIALIZED {_EXPORT_FEATURES}
+    SELECT file_id, agent, equipment_id, exported_at, coalesce(n_rows, 0) AS n_rows,
+           coalesce(n_features, 0) - coalesce(n_rows, 0) AS n_skipped, discrepancy, status, top_target, top_weight
+    FROM (SELECT DISTINCT file_id, equipment_id, exported_at FROM pump_files)
+    JOIN (SELECT DISTINCT equipment_id, agent FROM stored_models) USING (equipment_id)
+    LEFT JOIN (SELECT file_id, count(*) AS n_features FROM features GROUP BY ALL) USING (file_id)
+    LEFT JOIN {verdicts(agent_residuals("features", "pump", "file_id"), "file_id, agent")} USING (file_id, agent)
+"""
+
 STREAM_RESIDUALS = f"""
     SELECT snapshot_id, reading_id::int AS reading_no, target, equipment_id, read_at, actual, predicted, deviation
     FROM {master_residuals(SNAPSHOT_READINGS)}

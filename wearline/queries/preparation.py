@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators import audits, filters, splits
 from wearline.plans import preprocessing
-from wearline.queries.common import published, under_load
+from wearline.plans.exports import export_rules
+from wearline.queries.common import under_load
 from wearline.schema import MACHINE, PUMP_SENSORS, READ_AT, READING_ID, RIG_SENSORS
 from wearline.session import scratch_folder
 from wearline.sources.pump_exports import LINE_COLUMNS, distinct_files, lines_of_texts
@@ -50,7 +51,7 @@ def agent_filtering(spark: SparkSession, data_dir: str) -> DataFrame:
     rig_agents = read_table(spark, data_dir, "agents").where("kind = 'rig'")
     agents = configured_agents(rig_agents, None, read_table(spark, data_dir, "agent_filters"))
     rule_sets = {agent_id: agent.rules for agent_id, agent in agents.items()}
-    published(filters.rule_sets_table(spark, rule_sets), "rule_sets")
+    export_rules(spark, rule_sets, scratch_folder(spark, "rules"))
     kept = filters.rows_by_rule_set(read_table(spark, data_dir, "rig_readings"), rule_sets)
     return kept.select("agent_id", READING_ID, MACHINE)
 

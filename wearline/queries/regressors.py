@@ -12,12 +12,12 @@ from wearline.models.registry import TrainedAgent, agent_store, save_winners
 from wearline.models.tournament import hold_tournament
 from wearline.operators.features import RIG_MOTOR_LOAD
 from wearline.operators.filters import usable
-from wearline.operators.metrics import error_metrics
 from wearline.operators.scoring import with_deviation
 from wearline.operators.series import Series
 from wearline.operators.splits import held_out_rows, training_rows
+from wearline.plans.exports import evaluate_candidate
 from wearline.plans.training import prepare
-from wearline.queries.common import FLOW_AGENT, published, split_history, under_load
+from wearline.queries.common import FLOW_AGENT, split_history, under_load
 from wearline.schema import MACHINE, READ_AT, READING_ID, RIG_SENSORS
 from wearline.session import scratch_folder, spread
 from wearline.sources.tables import read_table
@@ -28,10 +28,8 @@ MOTOR_LOAD_AGENT = Agent("Motors", (Target("rig_motor_load", ("pressure", "therm
 
 
 def _held_out_predictions(rows: DataFrame, task: Task, candidate: Candidate) -> DataFrame:
-    """Fit one candidate, publish its metrics for both splits, and predict the test rows."""
-    predictions = IterativeModels.fit(training_rows(rows), task, [candidate]).predict(spread(rows), None)
-    published(error_metrics(predictions, [*task.model_key, "split"]), "report")
-    return held_out_rows(predictions).select(READING_ID, MACHINE, "actual", "predicted")
+    store = evaluate_candidate(rows, task, candidate, scratch_folder(rows.sparkSession, candidate.name))
+    return held_out_rows(store.read("predictions")).select(READING_ID, MACHINE, "actual", "predicted")
 
 
 def _flow(spark: SparkSession, data_dir: str, candidate: Candidate) -> DataFrame:

@@ -40,16 +40,14 @@ _PUMP = ", ".join(f"{sensor} double" for sensor in PUMP_SENSORS)
 _READING = "reading_id bigint, equipment_id bigint, read_at timestamp_ntz"
 RULES_TYPE = "array<struct<sensor string, op string, threshold double>>"
 TERMS_TYPE = "array<struct<predictor string, coefficient double>>"
+SNAPSHOT_SCHEMA = "snapshot_id bigint, equipment_id bigint, taken_at timestamp_ntz, readings array<struct<{fields}>>"
 
 TABLE_SCHEMAS = {
     "rig_readings": f"{_READING}, {_RIG}",
     "rig_history": f"{_READING}, {_RIG}",
     "pump_readings": f"{_READING}, {_PUMP}",
     "pump_history": f"{_READING}, {_PUMP}",
-    "rig_snapshots": (
-        "snapshot_id bigint, equipment_id bigint, taken_at timestamp_ntz, "
-        f"readings array<struct<read_at timestamp_ntz, {_RIG}>>"
-    ),
+    "rig_snapshots": SNAPSHOT_SCHEMA.format(fields=f"read_at timestamp_ntz, {_RIG}"),
     "pump_files": "file_id bigint, equipment_id bigint, exported_at timestamp_ntz, csv_text string",
     "equipment": f"equipment_id bigint, kind string, site string, saved_filters {RULES_TYPE}",
     "stored_models": (

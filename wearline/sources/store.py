@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wearline.functions.numeric import quoted
 from wearline.sources.filesystem import SharedPath
 
-# An upserted table is rewritten whole once it is spread over this many folders, which keeps reads cheap.
-MAX_UPSERT_VERSIONS = 16
+# A manifest lists about this many of a table's folders, and refers to an earlier manifest for the rest.
+MAX_LISTED_VERSIONS = 32
 
 _VERSION_FOLDER = r"version=\d{9}-[0-9a-f]{8}"
 # Folder names are URL-encoded, so any text works on any file system. This stands for the empty text.
@@ -44,28 +45,17 @@ FORMAT_OPTIONS = {
 
 @dataclass(frozen=True)
 class _Table:
-    """A table's entry in the manifest. If it has ``keys``, the newest version that mentions a key holds its rows."""
+    """A table's entry in the manifest. Folders before its ``versions`` are listed by the commit ``earlier``.
+
+    A table with ``keys`` is a log of revisions: the newest version that mentions a key holds its rows.
+    """
 
     schema: dict
     file_format: str
     partition_by: Sequence[str]
     versions: Sequence[str]
     keys: Sequence[str] = ()
-
-
-def _scan(spark: SparkSession, folder: str, table: _Table) -> DataFrame:
-    schema = StructType.fromJson(table.schema)
-    rows = (
-        spark.read.format(table.file_format)
-        .schema(StructType(list(schema)).add("version", "string"))
-        .options(basePath=folder, **FORMAT_OPTIONS[table.file_format])
-        .load([f"{folder}/version={version}" for version in table.versions])
-    )
-    if table.keys and len(table.versions) > 1:
-        age = F.rank().over(Window.partitionBy(*table.keys).orderBy(F.desc("version")))
-        rows = rows.withColumn("version", age).where("version = 1")
-    values = {name: F.expr(f"url_decode(replace({name}, '{_EMPTY_TEXT}'))") for name in table.partition_by}
-    return rows.withColumns(values).to(schema.toNullable())
+    earlier: int = 0
 
 
 class Store:
@@ -92,6 +82,25 @@ class Store:
                 step //= 2
         return known
 
+    def _versions(self, name: str, table: _Table) -> list[str]:
+        versions = list(table.versions)
+        while table.earlier:
+            table = _Table(**json.loads(self._manifest(table.earlier).read_text())["tables"][name])
+            versions[:0] = table.versions
+        return versions
+
+    def _scan(self, name: str, table: _Table) -> DataFrame:
+        """A table's rows, each with the ``version`` that holds it."""
+        schema = StructType.fromJson(table.schema).add("version", "string")
+        rows = (
+            self.spark.read.format(table.file_format)
+            .schema(schema)
+            .options(basePath=f"{self.folder}/{name}", **FORMAT_OPTIONS[table.file_format])
+            .load([f"{self.folder}/{name}/version={version}" for version in self._versions(name, table)])
+        )
+        values = {by: F.expr(f"url_decode(replace({by}, '{_EMPTY_TEXT}'))") for by in table.partition_by}
+        return rows.withColumns(values).to(schema.toNullable())
+
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
@@ -99,11 +108,15 @@ class Store:
         """The current rows of a table."""
         if name not in self:
             raise FileNotFoundError(f"No table {name!r} has been published in {self.folder}.")
-        return _scan(self.spark, f"{self.folder}/{name}", self._tables[name])
+        rows, keys = self._scan(name, self._tables[name]), self._tables[name].keys
+        if keys:
+            age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("version")))
+            rows = rows.withColumn("version", age).where("version = 1")
+        return rows.drop("version")
 
     def locations(self, name: str) -> list[str]:
-        """The folders that hold a table's current files, for tools that read them directly."""
-        return [f"{self.folder}/{name}/version={version}" for version in self._tables[name].versions]
+        """The folders that hold a table's current files, oldest first, for tools that read them directly."""
+        return [f"{self.folder}/{name}/version={version}" for version in self._versions(name, self._tables[name])]
 
     def superseded(self) -> list[str]:
         """Folders of replaced or unfinished writes, which a retention policy may clear while no job is writing."""
@@ -119,7 +132,7 @@ class Store:
     @contextmanager
     def commit(self, **note: object) -> Iterator[Commit]:
         """Publish everything written in the block, together with ``note``, if the block succeeds."""
-        pending = Commit(self.spark, self.folder, self.commits + 1, dict(self._tables), note)
+        pending = Commit(self, self.commits + 1, dict(self._tables), note)
         yield pending
         tables = {name: asdict(table) for name, table in pending.tables.items()}
         self._manifest(pending.number).create_text(json.dumps({"note": note, "tables": tables}))
@@ -130,8 +143,7 @@ class Store:
 class Commit:
     """Writes that become visible together. Each returns the written rows, read back from their files."""
 
-    spark: SparkSession
-    folder: str
+    store: Store
     number: int
     tables: dict[str, _Table]
     note: dict
@@ -146,31 +158,58 @@ class Commit:
             .write.format(file_format)
             .options(timestampNTZFormat=_FULL_PRECISION, **FORMAT_OPTIONS[file_format])
             .partitionBy(*partition_by)
-            .save(f"{self.folder}/{name}/version={version}")
+            .save(f"{self.store.folder}/{name}/version={version}")
         )
         self.tables[name] = _Table(rows.schema.jsonValue(), file_format, partition_by, [version])
-        return _scan(self.spark, f"{self.folder}/{name}", self.tables[name])
+        return self.store._scan(name, self.tables[name]).drop("version")
 
     def append(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Add ``rows`` to the table."""
-        earlier = self.tables[name].versions if name in self.tables else []
+        before = self.tables.get(name)
         written = self.replace(name, rows, file_format, partition_by)
-        self.tables[name] = replace(self.tables[name], versions=[*earlier, *self.tables[name].versions])
+        if before:
+            is_full = len(before.versions) >= MAX_LISTED_VERSIONS and before is self.store._tables.get(name)
+            listed, earlier = ([], self.number - 1) if is_full else (before.versions, before.earlier)
+            added = self.tables[name]
+            self.tables[name] = replace(added, versions=[*listed, *added.versions], earlier=earlier)
         return written
 
+    def revise(self, name: str, rows: DataFrame, file_format: str = "parquet", *, keys: Sequence[str]) -> DataFrame:
+        """Append rows that supersede earlier ones with the same ``keys``, as a stream in update mode emits them."""
+        written = self.append(name, rows, file_format)
+        self.tables[name] = replace(self.tables[name], keys=keys)
+        return written
+
+    def discard(self, name: str, chosen: DataFrame) -> None:
+        """Take out the rows that match a row of ``chosen`` in its columns. Only their folders are written anew."""
+        if not (table := self.tables.pop(name, None)):
+            return
+        matching = self.store._scan(name, table).join(chosen, chosen.columns, "left_semi")
+        touched = [row.version for row in matching.select("version").distinct().collect()]
+        if untouched := [version for version in self.store._versions(name, table) if version not in touched]:
+            self.tables[name] = replace(table, versions=untouched, earlier=0)
+        if touched:
+            others = self._others(name, replace(table, versions=touched, earlier=0), chosen)
+            if not others.isEmpty():
+                self.append(name, others, table.file_format, table.partition_by)
+
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace all rows of every key that ``rows`` mentions, and leave other keys alone.
 
-        Only the changed keys are written. This suits tables with a few rows per key, such as models and statuses.
+        The whole table is written anew, so this is for tables with a few rows per machine.
         """
-        written = self.append(name, rows)
-        if len(self.tables[name].versions) >= MAX_UPSERT_VERSIONS:
-            self.replace(name, _scan(self.spark, f"{self.folder}/{name}", replace(self.tables[name], keys=keys)))
-        self.tables[name] = replace(self.tables[name], keys=keys)
+        before = self.tables.get(name)
+        written = self.replace(name, rows)
+        if before:
+            self.append(name, self._others(name, before, written.select(*keys)).to(written.schema))
         return written
 
+    def _others(self, name: str, table: _Table, chosen: DataFrame) -> DataFrame:
+        rows = self.store._scan(name, table).drop("version")
+        return rows.join(chosen, chosen.columns, "left_anti").select(*map(quoted, rows.columns))
+
     def keep_only(self, names: Collection[str]) -> None:
         """Take every other table out of the manifest."""
         for name in self.tables.keys() - set(names):
@@ -178,7 +217,7 @@ class Commit:
 
     def new_folder(self, name: str) -> str:
         """An unused path for files that are not a table, such as a saved MLlib model."""
-        return f"{self.folder}/{name}/version={self._new_version()}"
+        return f"{self.store.folder}/{name}/version={self._new_version()}"
 
     def _new_version(self) -> str:
         return f"{self.number:09d}-{uuid.uuid4().hex[:8]}"

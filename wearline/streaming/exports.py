@@ -1,16 +1,24 @@
-"""Turning pump exports into feature rows as they land."""
+"""Live jobs over raw pump exports, each of which is a series of its own."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wearline.functions.dates import parse_logger_date
+from wearline.operators.health import DEFAULT_POLICY, AlarmPolicy
+from wearline.operators.scoring import StoredAgents
+from wearline.operators.series import Series
+from wearline.plans.diagnosis import Check, Examination
 from wearline.plans.preprocessing import export_features
+from wearline.schema import MACHINE, READ_AT, READING_ID, TABLE_SCHEMAS
 from wearline.session import concurrently, materialize
 from wearline.sources.pump_exports import ACCEPTED, lines_of_texts, parse_lines, rejected_lines
 from wearline.sources.store import Commit, Store
-from wearline.streaming.runner import once_per, start
+from wearline.streaming.runner import FILES_PER_BATCH, start, stream_table
+
+EXPORT = ("file_id", MACHINE, "exported_at")
 
 
 def preprocess_arrivals(files: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -35,4 +43,37 @@ def preprocess_arrivals(files: DataFrame, folder: str, every: str | None = None)
         )
         commit.append("ledger", ledger)
 
-    return start(files, folder, once_per("file_id", step), every)
+    return start(files, folder, step, every, once_per="file_id")
+
+
+def score_arrivals(
+    spark: SparkSession,
+    source: str,
+    stored_models: str,
+    folder: str,
+    policy: AlarmPolicy = DEFAULT_POLICY,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Judge each export that arrives at ``source`` alone, by every agent that its pump has stored models for.
+
+    Appends to ``diagnosis``, ``residuals``, ``health`` and ``summary``, to ``quarantine``, and to ``feature_rows``,
+    which counts them per file. A file without usable rows gets null statuses.
+    """
+    agents = StoredAgents(spark.read.schema(TABLE_SCHEMAS["stored_models"]).parquet(stored_models))
+
+    def step(batch: DataFrame, store: Store, commit: Commit) -> None:
+        parsed, exports = materialize(parse_lines(lines_of_texts(batch))), batch.select(*EXPORT)
+        placed = {READING_ID: F.col("line_no").cast("bigint"), READ_AT: parse_logger_date(F.col("date_text"))}
+        files = Series.of(parsed, ["file_id"], ["line_no"])
+        rows = materialize(files.join(export_features(parsed), exports.drop(MACHINE)).withColumns(placed))
+        check = Check(agents, rows, Series.of(rows, [MACHINE], ["file_id", READING_ID]))
+        examination = Examination(commit, EXPORT, policy, find_onsets=False)
+        writes = [
+            lambda: examination.publish(examination.ungated(exports, [check])),
+            lambda: commit.append("quarantine", rejected_lines(parsed)),
+            lambda: commit.append("feature_rows", rows.groupBy("file_id").count()),
+        ]
+        concurrently(batch.sparkSession, writes)
+
+    return start(stream_table(spark, source, "pump_files", files_per_batch), folder, step, every, once_per="file_id")

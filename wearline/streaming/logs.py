@@ -17,14 +17,17 @@ from wearline.models.linear import Linear, moments, solve
 from wearline.operators.features import PUMP_DYNAMICS, WindowStage
 from wearline.operators.filters import usable
 from wearline.operators.health import DEFAULT_POLICY, AlarmPolicy, is_red, judge
-from wearline.operators.scoring import linear_residuals
+from wearline.operators.scoring import agent_residuals, linear_residuals
 from wearline.operators.series import Series
-from wearline.schema import MACHINE, READ_AT
+from wearline.schema import MACHINE, READ_AT, READING_ID
 from wearline.session import concurrently, materialize
 from wearline.sources.store import Commit, Store
-from wearline.streaming.runner import start, state_for
+from wearline.streaming.runner import carried_rows, start
 from wearline.workflow import RIG_MASTER, Agent
 
+# A stream cannot be measured beforehand, so each machine's readings meet its models in this many tasks.
+MODEL_COPIES = 16
+
 _ALERT = "batch_no, last_reading_id, first_read_at AS onset_from, last_read_at AS onset_to, discrepancy, top_target"
 
 
@@ -36,24 +39,28 @@ def keep_daily_health(
     policy: AlarmPolicy = DEFAULT_POLICY,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep a verdict per machine and calendar day in ``health``. A late reading revises its day, however late."""
+    """Keep a verdict per machine and calendar day in ``health``. A late reading revises its day, however late.
+
+    The running sums are in Spark's state store, and each micro-batch writes only the days that it has changed.
+    """
     day = [MACHINE, "read_day"]
+    dated = usable(readings, agent).dropna(subset=READ_AT).withColumn("read_day", F.to_date(READ_AT))
+    n_targets = F.expr(f"count(*) OVER (PARTITION BY {MACHINE})")
+    own = models.where(F.col("agent") == agent.name).withColumn("n_targets", n_targets)
+    residuals = linear_residuals(
+        dated.withColumn("salt", F.pmod(F.hash(READING_ID), F.lit(MODEL_COPIES))),
+        own.withColumn("salt", F.explode(F.lit(list(range(MODEL_COPIES))))),
+        Series((MACHINE, "salt"), ()),
+    )
+    days = residuals.groupBy(*day).agg(
+        F.expr("count(*) div max(n_targets) AS n_rows"),
+        F.expr("sqrt(coalesce(sum(deviation), 0) / max(n_targets)) AS discrepancy"),
+    )
 
-    def step(batch: DataFrame, store: Store, commit: Commit) -> None:
-        residuals = linear_residuals(batch, models.where(F.col("agent") == agent.name), Series.of(batch))
-        parts = judge(residuals, day).selectExpr(*day, "n_rows", "deviation_sum / n_targets AS squared_discrepancy")
-        if "health" in store:
-            parts = parts.unionByName(state_for(batch, store, "health", day).select(*parts.columns))
-        days = (
-            parts.groupBy(*day)
-            .agg(F.sum("n_rows").alias("n_rows"), F.sum("squared_discrepancy").alias("squared_discrepancy"))
-            .withColumn("discrepancy", F.sqrt("squared_discrepancy"))
-            .withColumn("status", policy.status(F.col("discrepancy")))
-        )
-        commit.upsert("health", days, day)
+    def step(changed: DataFrame, store: Store, commit: Commit) -> None:
+        commit.revise("health", changed.withColumn("status", policy.status(F.col("discrepancy"))), keys=day)
 
-    dated = usable(readings, agent).dropna(subset=READ_AT).withColumn("read_day", F.to_date(READ_AT))
-    return start(dated, folder, step, every)
+    return start(days, folder, step, every, output_mode="update")
 
 
 def raise_onset_alerts(
@@ -73,7 +80,7 @@ def raise_onset_alerts(
     def step(batch: DataFrame, store: Store, commit: Commit) -> None:
         machines, rows = Series.of(batch), batch.withColumn("batches_done", F.lit(0).cast("bigint"))
         if "progress" in store:
-            progress = materialize(state_for(batch, store, "progress"))
+            progress = materialize(carried_rows(batch, store, "progress"))
             rows = batch.unionByName(progress.select(MACHINE, F.inline("waiting")))
             rows = machines.join(rows, progress.drop("waiting"), "left").where("alerted IS NOT TRUE")
             rows = rows.drop("alerted").fillna(0, ["batches_done"])
@@ -86,7 +93,7 @@ def raise_onset_alerts(
             )
         )
         full = rows.where("batch_no < batches_done")
-        residuals = linear_residuals(full, models.where(F.col("agent") == agent.name), machines)
+        residuals = agent_residuals(full, models, agent, machines)
         alerts = (
             judge(residuals, [MACHINE, "batch_no"], policy)
             .where(is_red())
@@ -113,7 +120,7 @@ def append_rolling_features(
     def step(batch: DataFrame, store: Store, commit: Commit) -> None:
         machines, rows = Series.of(batch), batch.withColumn("_is_new", F.lit(True))
         if "recent" in store:
-            rows = rows.unionByName(materialize(state_for(batch, store, "recent")), allowMissingColumns=True)
+            rows = rows.unionByName(materialize(carried_rows(batch, store, "recent")), allowMissingColumns=True)
         writes = [
             lambda: commit.append("features", stage.apply(rows, machines).where("_is_new").drop("_is_new")),
             lambda: commit.upsert("recent", machines.last_rows(rows, stage.lookback).drop("_is_new"), [MACHINE]),

@@ -6,78 +6,82 @@ is one commit, so a batch that Spark replays after a stop either is found finish
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wearline.schema import MACHINE, TABLE_SCHEMAS
-from wearline.session import concurrently, materialize
+from wearline.session import materialize, overriding
 from wearline.sources.filesystem import SharedPath
 from wearline.sources.store import Commit, Store
 
 Step = Callable[[DataFrame, Store, Commit], None]
 
+# A backlog is worked off in micro-batches of this many files.
+FILES_PER_BATCH = 1000
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     # By default Spark ignores files stamped a week before the newest one, but late deliveries must count.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
 
 
-def stream_table(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that are or arrive at ``path``, with the declared schema of ``table``."""
+def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the Parquet files that are or arrive at ``path``."""
     if SharedPath(spark, path).is_file():
         # A file stream needs a folder or a pattern, so a single file is given as a pattern that matches only it.
         path = f"{path[:-1]}[{path[-1]}]"
-    return _reader(spark, files_per_batch).schema(TABLE_SCHEMAS[table]).parquet(path)
-
-
-def stream_texts(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the text files that are or arrive under ``folder``, one row per file."""
-    return _reader(spark, files_per_batch).text(folder, wholetext=True, recursiveFileLookup=True)
-
+    return _reader(spark, files_per_batch).schema(schema).parquet(path)
 
-def state_for(batch: DataFrame, store: Store, name: str, keys: Sequence[str] = (MACHINE,)) -> DataFrame:
-    """The rows that a table holds so far for the keys that occur in this batch."""
-    return store.read(name).join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
+def stream_table(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """``stream_parquet`` with the declared schema of one of the fleet's tables."""
+    return stream_parquet(spark, path, TABLE_SCHEMAS[table], files_per_batch)
 
-def once_per(key: str, step: Step) -> Step:
-    """Give ``step`` only the first delivery of each ``key``, however late the copies come.
 
-    The keys seen so far are a table in the store. Spark's own deduplication would either hold them all in
-    executor state for ever or, with a watermark, let late copies through.
-    """
+def stream_texts(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the text files that are or arrive under ``folder``, one row per file."""
+    return _reader(spark, files_per_batch).text(folder, wholetext=True, recursiveFileLookup=True)
 
-    def first_deliveries(batch: DataFrame, store: Store, commit: Commit) -> None:
-        new = batch.dropDuplicates([key])
-        if "delivered" in store:
-            new = new.join(state_for(batch, store, "delivered", [key]), key, "left_anti")
-        new = materialize(new)
-        work = [lambda: step(new, store, commit), lambda: commit.upsert("delivered", new.select(key), [key])]
-        concurrently(batch.sparkSession, work)
 
-    return first_deliveries
+def carried_rows(batch: DataFrame, store: Store, name: str) -> DataFrame:
+    """What a table with a few rows per machine holds for the machines in this batch."""
+    return store.read(name).join(batch.select(MACHINE).distinct(), MACHINE, "left_semi")
 
 
 def start(
-    stream: DataFrame, folder: str, step: Step, every: str | None = None, output_mode: str = "append"
+    stream: DataFrame,
+    folder: str,
+    step: Step,
+    every: str | None = None,
+    output_mode: str = "append",
+    once_per: str | None = None,
 ) -> StreamingQuery:
     """Call ``step(batch, store as of the batch before, commit)`` for each micro-batch.
 
-    With ``every``, such as "30 seconds", the job keeps running; otherwise it ends once it has caught up.
+    With ``every``, such as "30 seconds", the job keeps running; otherwise it ends once it has caught up. With
+    ``once_per``, only the first row with each value of that column is passed on, however late its copies come.
+    Spark keeps such state in RocksDB, unless the session names another provider.
     """
+    spark = stream.sparkSession
+    is_stateful, adaptive = once_per or output_mode == "update", spark.conf.get(_ADAPTIVE)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # State is committed by computing the batch, which must happen exactly once, also if it is found published.
+        batch = materialize(batch) if is_stateful else batch
         store = Store(batch.sparkSession, folder)
         if batch_id > store.note.get("batch_id", -1):
-            with store.commit(batch_id=batch_id) as commit:
+            # Spark turns adaptive execution off for a stream, but the step's queries are plain batch ones.
+            with overriding(batch.sparkSession, _ADAPTIVE, adaptive), store.commit(batch_id=batch_id) as commit:
                 step(batch, store, commit)
-        else:
-            # A finished batch must still be computed, for upstream aggregations to commit their state.
-            batch.write.format("noop").mode("append").save()
 
+    stream = stream.dropDuplicates([once_per]) if once_per else stream
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_progress")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.foreachBatch(publish).trigger(**trigger).start()
+    with overriding(spark, _STATE_PROVIDER, spark.conf.get(_STATE_PROVIDER, _ROCKSDB)):
+        return writer.foreachBatch(publish).trigger(**trigger).start()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from wearline.schema import MASTER, RIG_SENSORS, SENSORS_BY_KIND
 
@@ -46,7 +46,10 @@ def columns_of(targets: Iterable[Target]) -> list[str]:
 
 @dataclass(frozen=True)
 class Agent:
-    """A named group of targets that is trained and judged as one, on the rows that pass its rules."""
+    """A named group of targets that is trained and judged as one, on the rows that pass its rules.
+
+    ``input_columns`` declares what its input holds, where that is more than its own targets and rules name.
+    """
 
     name: str
     targets: tuple[Target, ...]
@@ -55,6 +58,7 @@ class Agent:
     training_type: str | None = SEMI_SUPERVISED
     history_path: str | None = None
     readings_path: str | None = None
+    input_columns: tuple[str, ...] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -63,7 +67,7 @@ class Agent:
 
     def without_paths(self) -> Agent:
         """What the agent is, apart from where its inputs happen to lie."""
-        return replace(self, history_path=None, readings_path=None)
+        return replace(self, history_path=None, readings_path=None, input_columns=None)
 
     def problems(self, known_columns: Collection[str]) -> list[tuple[str, str | None]]:
         """What keeps the agent from being trained, as (problem, offending item) pairs."""
@@ -84,16 +88,22 @@ class Workflow:
 
     If ``raw_kind`` is "rig" or "pump", the inputs hold only sensors and that kind's features are derived first.
     If ``stored_models`` is the path of a table of linear models, diagnosis uses it instead of trained winners.
+    ``headings`` gives the workflow's own name for any standard sensor or feature that it calls something else.
+    ``residual_format`` is "parquet", or "csv" for semicolon-separated files.
     """
 
     agents: tuple[Agent, ...]
     folder: str | None = None
     raw_kind: str | None = None
     stored_models: str | None = None
+    headings: Mapping[str, str] = field(default_factory=dict)
+    residual_format: str = "parquet"
 
     def __post_init__(self) -> None:
         if self.raw_kind not in (None, *SENSORS_BY_KIND):
             raise WorkflowError(f"raw_kind must be one of {list(SENSORS_BY_KIND)}, not {self.raw_kind!r}.")
+        if self.residual_format not in ("parquet", "csv"):
+            raise WorkflowError(f"residual_format must be parquet or csv, not {self.residual_format!r}.")
 
     @classmethod
     def from_dict(cls, config: Mapping) -> Workflow:
@@ -113,11 +123,17 @@ class Workflow:
                 training_type=entry.get("training_type"),
                 history_path=entry.get("df_train"),
                 readings_path=entry.get("df_predict"),
+                input_columns=tuple(entry["columns"]) if "columns" in entry else None,
             )
             for name, entry in config["Workflow"].items()
         )
         system = config["System"]
-        return cls(agents, system["save_repo"], system.get("raw_kind"), system.get("stored_models"))
+        optional = ("raw_kind", "stored_models", "headings", "residual_format")
+        return cls(agents, system["save_repo"], **{key: system[key] for key in optional if key in system})
+
+    def own_names(self, columns: Iterable[str]) -> list[str]:
+        """What this workflow calls some standard sensors and features."""
+        return [self.headings.get(name, name) for name in columns]
 
     def reading_from(self, history_path: str | None = None, readings_path: str | None = None) -> Workflow:
         """The same workflow with every agent reading these inputs."""
