@@ -19,13 +19,18 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_fleet() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_tables() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("Set TEST_DATA_DIR to the folder of the sample tables.")
 
 
 @pytest.fixture(scope="session")
-def fleet() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_fleet(sample_tables: str) -> str:
+    return f"{sample_tables}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def fleet(sample_tables: str) -> str:
+    return f"{sample_tables}/sf0.01"
 
 
 @pytest.fixture(scope="session")
