@@ -58,10 +58,11 @@ def test_later_copies_share_a_group_and_lose_all_their_bytes(spark, fleet, texts
     assert set(copies.kept_sha256) == {hashlib.sha256().hexdigest()}
 
 
-def test_held_out_toxic_documents_are_caught(spark, fleet):
-    scores = queries.toxicity_scores(spark, fleet).toPandas().merge(pd.read_parquet(f"{fleet}/labels.parquet"))
+def test_held_out_toxic_documents_are_caught(spark, sample_tables):
+    folder = f"{sample_tables}/sf0.1"
+    scores = queries.toxicity_scores(spark, folder).toPandas().merge(pd.read_parquet(f"{folder}/labels.parquet"))
     share_flagged = scores[scores.held_out].groupby("toxic").predicted.mean()
-    assert share_flagged[0] < 0.03 and share_flagged[1] > 0.7
+    assert share_flagged[0] < 0.01 and share_flagged[1] > 0.9
 
 
 def test_the_license_report_adds_notices_to_the_named_licences(spark, fleet, texts):
