@@ -118,7 +118,8 @@ def format_chats(
     shared among tasks; its text is that of its rows in the order of ``part``.
 
     A null role or text is empty. Turns without a number come last, equal numbers are ordered by role and text, and
-    repeated rows are all rendered. Rows without ``conv_id`` form one conversation. Other columns are ignored.
+    repeated rows are all rendered. Rows without ``conv_id`` form one conversation. Other columns are ignored, and an
+    empty table gives an empty one.
     """
 
     def render(rows: Iterator[dict]) -> Iterator[dict]:

@@ -79,7 +79,11 @@ def find_leaks(
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
-    """Per row, ``doc_id``, ``contaminated``, ``n_items``, and the best covered item (the least on a tie), if any."""
+    """Per row, ``doc_id``, ``contaminated``, ``n_items``, and the best covered item (the least on a tie), if any.
+
+    Null and empty texts are clean, as is everything if the benchmark is empty. Rows with a null or repeated id are
+    each judged by their own text, a repeated item counts once, and other columns of both tables are ignored.
+    """
     leaks = find_leaks(docs, benchmark, **settings).groupBy("doc")
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised")).alias("best")
     flagged = keyed(docs).select("doc").join(leaks.agg(F.count("*").alias("n_items"), best), "doc", "left")

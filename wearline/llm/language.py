@@ -119,7 +119,8 @@ def identify_languages(
     Returns ``id``, ``language``, ``confidence`` (its posterior), ``text_language`` (by the text alone) and
     ``accepted``. A row is accepted if it has letters, and a trained language reaches ``min_confidence``. A null or
     empty declaration or host is no evidence. Ties go to ``UNDETERMINED`` and then to the first code. Each level of
-    smoothing weighs the level above it as ``prior_votes`` texts.
+    smoothing weighs the level above it as ``prior_votes`` texts. Every row is answered and votes, also with a null or
+    repeated id; a null text has no letters, other columns are ignored, and an empty table gives an empty one.
     """
     languages = model.languages
     scored = stored(_text_likelihoods(evidence, model))

@@ -62,7 +62,8 @@ def scan_licenses(
 
     Returns per row ``doc_id``, ``n_words``, ``places`` (the ``word``, from 0, and ``label`` of each phrase) and
     ``notices`` (each contained template's ``label``, with its best ``containment`` and the first ``word`` of the
-    earliest block that has it). Both are sorted, and empty for a text without any.
+    earliest block that has it). Both are sorted, and empty for a text without any, such as a null one. Every row is
+    answered, also with a null or repeated id; other columns are ignored, and an empty table gives an empty one.
     """
     wordings = [(_words(text), label) for text, label in templates.items()]
     sizes = [len(words) for words, _ in wordings]

@@ -66,7 +66,8 @@ def fit_mixture(
     ``rows_per_domain`` of each. A token is a run of non-blank characters. Weights are scaled to sum to 1 over the
     labelled domains; a domain without a weight is unwanted. If no labelled domain has a weight, or nothing is
     labelled, the corpus keeps its proportions. Targets out of reach are met as nearly as the bounds allow. Null and
-    empty texts get the prior as their posterior, and rate 0. A fit that has not settled after ``max_steps`` warns.
+    empty texts get the prior as their posterior, and rate 0. Repeated rows share a rate and all count, other columns
+    are ignored, and an empty corpus has no rates. A fit that has not settled after ``max_steps`` warns.
     """
     if any(not 0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative.")

@@ -62,9 +62,11 @@ def find_secrets(
     """Each row's ``doc_id`` and ``spans``: every match's ``start``, ``rule`` (its number), ``end`` and ``kind``.
 
     Positions count code points from 0, ends are exclusive, and spans are sorted by start and then by rule. Spans of
-    different rules may overlap. Null and empty texts have none. A rule that implies no trigram scans every text.
-    Pass as ``index`` a saved ``build_index(docs)`` to try new rules without indexing again; by default only the
-    trigrams that the rules ask for are indexed.
+    different rules may overlap. Null and empty texts have none. Every row is answered, also with a null or repeated
+    id; other columns are ignored, and an empty table gives an empty one.
+
+    A rule that implies no trigram scans every text. Pass as ``index`` a saved ``build_index(docs)`` to try new rules
+    without indexing again; by default only the trigrams that the rules ask for are indexed.
     """
     return _scanned(docs.select("doc_id", "text"), rules, index).select("doc_id", "spans")
 

@@ -33,7 +33,8 @@ def near_duplicates(
     Returns per row ``doc`` (the key), ``doc_id``, ``fingerprint`` (a signed long), ``component_id`` (the smallest id
     in the group, null only if the group has none) and ``is_first``, which marks the document that has that id.
     Between texts with one id, the hash of the text decides. Texts without words have fingerprint 0 and link like any
-    other. Buckets with more than ``bucket_rows`` fingerprints are split, which loses no link.
+    other, and so do null texts. Repeated rows get equal results, other columns are ignored, and an empty table gives
+    an empty one. Buckets with more than ``bucket_rows`` fingerprints are split, which loses no link.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The Golay keys find every link only up to a distance of {MAX_DISTANCE}.")

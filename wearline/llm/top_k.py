@@ -47,7 +47,9 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 5, block
     Both tables have ``vec_id`` and an integer array ``vector``. A query never finds its own id, ties go to the smaller
     id, and a query with fewer candidates gets them all. Short vectors are padded with zeros, and scores beyond a long
     are clamped. Rows with a null id, vector or component take no part. Rows that share an id count as one, with their
-    best score. Each task searches about ``block_rows`` vectors for about as many queries; nothing is broadcast.
+    best score. Other columns are ignored, and the result is empty if either table is.
+
+    Each task searches about ``block_rows`` vectors for about as many queries; nothing is broadcast.
     """
 
     def search(asked: pa.Table, shard: pa.Table) -> pa.Table:

@@ -70,7 +70,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row, ``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on). Only the text counts.
 
-    A text without letters, such as a null one, scores the model's intercept.
+    A text without letters, such as a null one, scores the model's intercept. Every row is scored, also with a null or
+    repeated id; other columns are ignored, and an empty table gives an empty one.
     """
     grams = CharacterGrams(_ORDERS, _BITS)
 
