@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import duckdb
@@ -31,10 +31,10 @@ def tuned(spark: SparkSession, **settings: int):
     return configured(spark, {f"spark.wearline.{name}": value for name, value in settings.items()})
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, data_dir: str, tables: Iterable[str] = TABLE_SCHEMAS) -> pa.Table:
     """The tables go through Arrow: DuckDB would trust Parquet's column statistics, which leave NaN out."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
+        for name in tables:
             connection.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
         return pa.table(connection.sql(statement))
 
