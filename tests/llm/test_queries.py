@@ -1,12 +1,10 @@
 import hashlib
 import re
 
-import duckdb
 import pandas as pd
-import pyarrow as pa
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 from wearline.llm import queries
 
 BASE_PATTERNS = {
@@ -22,9 +20,7 @@ def texts(fleet):
 
 
 def test_nearest_vectors_match_their_sql(spark, fleet):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{fleet}/embeddings.parquet").create_view("embeddings")
-        assert_same_rows(queries.nearest_vectors(spark, fleet), pa.table(connection.sql(queries.NEAREST_VECTORS_SQL)))
+    assert_same_rows(queries.nearest_vectors(spark, fleet), run_sql(queries.NEAREST_VECTORS_SQL, fleet, ["embeddings"]))
 
 
 def test_the_secret_report_digests_the_base_matches(spark, fleet, texts):
