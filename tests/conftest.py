@@ -11,7 +11,14 @@ from wearline.session import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    config = {"spark.sql.shuffle.partitions": 4, "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": False}
+    config = {
+        "spark.sql.shuffle.partitions": 4,
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.showConsoleProgress": False,
+        "spark.python.unix.domain.socket.enabled": True,
+        "spark.python.unix.domain.socket.dir": "/tmp",
+    }
     session = build_session("local[4]", config)
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -39,10 +38,6 @@ def build_session(master: str | None = None, config: Mapping[str, object] | None
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.requireAllClusterKeysForCoPartition": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # Over loopback TCP, every Python task waits for delayed acknowledgements, which doubles the time of a pass.
-        # A socket's path must be short, and a container's own temporary folder often is not.
-        "spark.python.unix.domain.socket.enabled": os.name == "posix",
-        "spark.python.unix.domain.socket.dir": "/tmp",
     }
     builder = SparkSession.builder.appName("wearline").config(map={**defaults, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
