@@ -14,7 +14,7 @@ def spark() -> Iterator[SparkSession]:
     config = {
         "spark.sql.shuffle.partitions": 4,
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": False,
         "spark.python.unix.domain.socket.enabled": True,
         "spark.python.unix.domain.socket.dir": "/tmp",
