@@ -2,7 +2,8 @@
 
 A window's *anchor* is the least hash among its substrings of a fixed length (Schleimer, Wilkerson and Aiken 2003).
 Equal windows have equal anchors, and neighbouring windows mostly do too. A *piece* is the text under a run of
-windows with one anchor. Hashes only route the windows: a collision adds work and changes no result.
+windows with one occurrence of an anchor, so periodic text falls into equal pieces, one per period. Hashes only route
+the windows: a collision adds work and changes no result.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ class _Runs(NamedTuple):
     first: np.ndarray
     end: np.ndarray
     anchor: np.ndarray
-    sightings: np.ndarray
 
 
 def shared_pieces(segments: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
@@ -43,22 +43,22 @@ def shared_pieces(segments: DataFrame, length: int, anchor_bytes: int) -> DataFr
         for chunk in chunks(batches, "content"):
             runs = _runs(chunk["content"], length, anchor_bytes)
             place = {"segment": chunk["segment"].take(runs.row), "first": runs.first}
-            yield pa.record_batch({"anchor": runs.anchor, "sightings": runs.sightings, **place})
+            yield pa.record_batch({"anchor": runs.anchor, **place})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "content"):
             runs, texts = _runs(chunk["content"], length, anchor_bytes), chunk["content"].to_pylist()
             lone = pc.list_parent_indices(chunk["lone"]).to_numpy() << 32 | chunk["lone"].flatten().to_numpy()
             shared = ~np.isin(runs.row << 32 | runs.first, lone, assume_unique=True)
-            row, first, end, anchor, _ = (field[shared] for field in runs)
+            row, first, end, anchor = (field[shared] for field in runs)
             contents = [texts[r][a:b] for r, a, b in zip(row.tolist(), first.tolist(), end.tolist())]
             place = {"doc": chunk["doc"].take(row), "start": chunk["start"].to_numpy()[row] + first}
             yield pa.record_batch({**place, "content": pa.array(contents, pa.binary()), "anchor": anchor})
 
     named = segments.select("doc", "start", "content", F.xxhash64("doc", "start").alias("segment"))
-    seen = named.select("segment", "content").mapInArrow(sight, "anchor long, sightings long, segment long, first long")
+    seen = named.select("segment", "content").mapInArrow(sight, "anchor long, segment long, first long")
     counted = seen.groupBy("anchor").agg(
-        F.sum("sightings").alias("sightings"), F.min("segment").alias("segment"), F.min("first").alias("first")
+        F.count("*").alias("sightings"), F.min("segment").alias("segment"), F.min("first").alias("first")
     )
     lone = counted.where("sightings = 1").repartition("segment").groupBy("segment")
     # Two segments whose names collide cannot tell whose pieces are meant, and so keep them all.
@@ -74,14 +74,12 @@ def _runs(texts: pa.Array, length: int, anchor_bytes: int) -> _Runs:
     anchors = _slide(hashes, length - anchor_bytes + 1, lambda a, b, _: np.minimum(a, b))
 
     is_cut = np.ones(len(anchors) + 1, bool)
-    is_cut[1:-1] = anchors[1:] != anchors[:-1]
+    is_cut[1:-1] = (anchors[1:] != anchors[:-1]) | (hashes[: len(anchors) - 1] == anchors[:-1])
     is_cut[offsets[:-1]] = is_cut[offsets[1:] - length + 1] = True
     cuts = np.flatnonzero(is_cut)
     first, end = cuts[:-1], cuts[1:] + length - 1
-    # A run that goes on after its anchor has left the window has met that anchor again, and may repeat itself.
-    renewed = np.logical_or.reduceat((hashes[: len(anchors)] == anchors) & ~is_cut[1:], first)
     row = offsets.searchsorted(first, "right") - 1
-    runs = (row, first - offsets[row], end - offsets[row], anchors[first].view(np.int64), 1 + renewed)
+    runs = (row, first - offsets[row], end - offsets[row], anchors[first].view(np.int64))
     inside = end <= offsets[row + 1]
     return _Runs(*(field[inside] for field in runs))
 

@@ -27,7 +27,7 @@ from wearline.llm.difference_cover import name_runs, running_totals, suffix_orde
 from wearline.session import parallelism, stored
 
 # The lengths of the anchors, as shares of the window. Short ones give few pieces; long ones tell more windows apart.
-ANCHOR_SHARES = (0.32, 0.84)
+ANCHOR_SHARES = (0.32, 0.84, 0.97)
 
 _COMPARED_AT_ONCE = 1 << 14
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
