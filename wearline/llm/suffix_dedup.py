@@ -10,26 +10,26 @@ sorted by the whole cluster. Every route gives the same, exact result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.anchors import shared_pieces
 from wearline.llm.batches import CHUNK_BYTES, chunks, flat_bytes
 from wearline.llm.corpus import broadcast_if_small, keyed
 from wearline.llm.difference_cover import name_runs, running_totals, suffix_order, suffix_ranks
-from wearline.session import parallelism, stored
+from wearline.session import overriding, parallelism, stored
 
 # The lengths of the anchors, as shares of the window. Short ones give few pieces; long ones tell more windows apart.
 ANCHOR_SHARES = (0.32, 0.84, 0.97)
 
 _COMPARED_AT_ONCE = 1 << 14
+# Has Spark drop each step's shuffle files when the step is stored, and not at some later garbage collection.
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SPANS = "array<struct<start: long, end: long>>"
 
@@ -48,7 +48,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 1 << 1
     if length < 2:
         raise ValueError("A repeat is at least two bytes long.")
     texts = keyed(docs).select("doc", F.col("text").cast("binary").alias("content"))
-    with _releasing_shuffles(docs.sparkSession):
+    with overriding(docs.sparkSession, _RELEASE_SHUFFLES, "true"):
         repeats = reduce(DataFrame.unionByName, _repeats(_segments(texts, length), length, shard_bytes))
         removed = stored(_merged(repeats))
     spans = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
@@ -56,17 +56,6 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 1 << 1
     return marked.mapInArrow(_cut_spans, f"doc_id long, n_bytes long, spans {_SPANS}, kept binary")
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each step's shuffle files when the step is stored, and not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-
-
 def _segments(texts: DataFrame, length: int) -> DataFrame:
     """Overlapping stretches of bounded size, so that each window lies in exactly one."""
     starts = F.sequence(F.lit(0).cast("long"), F.length("content") - length, F.lit(CHUNK_BYTES))
