@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, loaded_rows, r_squared, tuned
-from wearline.models import IterativeModels, Task, catalog, iterative
+from wearline.models import IterativeModels, Task, catalog, iterative, passes
 from wearline.models.readings import Readings
 from wearline.models.tournament import hold_tournament
 from wearline.operators.series import Series
@@ -145,6 +145,20 @@ def test_models_do_not_depend_on_how_the_readings_are_dealt_out(spark, keys):
     np.testing.assert_allclose(dealt_out.svr, in_one_block.svr, atol=1e-3)
 
 
+def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, coarse_rows, monkeypatch):
+    rows, candidates, answer = table_of(spark, *coarse_rows), [replace(catalog.GBT, n_trees=6)], passes._answer
+
+    def after_a_loss(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return answer(*arguments)
+
+    expected = fitted_values(rows, candidates)
+    monkeypatch.setattr(passes, "_answer", after_a_loss)
+    with tuned(spark, minBlockRows=300):
+        pd.testing.assert_frame_equal(fitted_values(rows, candidates), expected)
+
+
 def test_a_large_offset_in_a_predictor_changes_nothing_and_few_bins_do(spark):
     x = np.random.default_rng(6).uniform(0, 20, (2000, 2))
     candidates = [catalog.TREE, catalog.GBT]
