@@ -16,7 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm.components import smallest_reachable
-from wearline.llm.corpus import ascii_lower, broadcast_if_small, document_key, keyed, look_up, once, with_group_value
+from wearline.llm.corpus import (
+    ascii_lower,
+    broadcast_if_small,
+    document_key,
+    keyed,
+    look_up,
+    once,
+    with_group_value,
+    without,
+)
 from wearline.llm.golay import MAX_DISTANCE, fuzzy_keys
 from wearline.session import stored
 
@@ -56,9 +65,14 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row of each group, with all its columns: that of the first document, or the least if it has several."""
-    firsts = near_duplicates(docs, shingle_words, max_distance).where("is_first").select("doc")
+    counted = near_duplicates(docs, shingle_words, max_distance).groupBy("doc", "is_first").count()
+    surplus = stored(counted.where("NOT is_first OR count > 1"))
+    kept, repeated = without(docs, surplus), surplus.where("is_first")
+    if repeated.isEmpty():
+        return kept
     rows = docs.select(document_key(docs).alias("doc"), F.struct("*").alias("row"))
-    return rows.groupBy("doc").agg(F.min("row").alias("row")).join(firsts, "doc", "left_semi").select("row.*")
+    least = rows.join(broadcast_if_small(repeated), "doc").groupBy("doc").agg(F.min("row").alias("row"))
+    return kept.union(least.select("row.*"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
