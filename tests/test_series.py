@@ -72,3 +72,21 @@ def test_pieces_that_outgrow_a_task_are_loaded_in_slices(spark, rows, cut_finely
     pieces = Series.of(rows).cogroup(rows, rows.select("equipment_id").distinct())
     loaded = pieces.applyInArrow(sizes, "n_rows long, n_side long").toPandas()
     assert loaded.n_rows.sum() == 6000 and loaded.n_rows.max() < 500 and set(loaded.n_side) == {1}
+
+
+def test_the_scan_for_long_series_skips_other_machines(spark, rows, cut, tmp_path, capsys):
+    rows.write.parquet(str(tmp_path / "log"))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 999}):
+        spark.read.parquet(str(tmp_path / "log")).where(cut.cuts.is_long).explain()
+    assert "PushedFilters: [Or(IsNull(equipment_id),EqualTo(equipment_id,0))]" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "key",
+    ["nullif(equipment_id, 0)", "nullif(equipment_id, 1)", "string(equipment_id)"],
+    ids=["long series without id", "short series without id", "text ids"],
+)
+def test_every_row_is_either_in_a_short_or_in_a_long_series(rows, cut_finely, key):
+    rows = rows.withColumn("equipment_id", F.expr(key))
+    marked = Series.of(rows).separately(rows, lambda part, layout: part.withColumn("is_cut", F.lit(bool(layout.cuts))))
+    assert dict(marked.groupBy("is_cut").count().collect()) == {True: 3030, False: 2970}

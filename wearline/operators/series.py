@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegralType, StructField, StructType
 
 from wearline.functions.numeric import quoted
 from wearline.schema import MACHINE, READ_AT, READING_ID
@@ -42,6 +42,10 @@ def time_order() -> list[Column | str]:
     return [F.isnull(READ_AT), READ_AT, READING_ID]
 
 
+def _among(expression: str, values: Sequence[int]) -> str:
+    return f"{expression} IN ({', '.join(f'{value}L' for value in values)})" if values else "false"
+
+
 @dataclass(frozen=True, eq=False)
 class Cuts:
     """Where long series are cut: a constant sorted array of points, each a key's hash and a place in its order.
@@ -63,18 +67,27 @@ class Cuts:
         places = (F.col(part) if isinstance(part, str) else part for part in series.order)
         point = F.struct(F.expr(f"{key} AS key"), *(part.alias(f"place_{index}") for index, part in enumerate(places)))
         stride = min(SAMPLES_PER_PIECE, piece_rows)
-        sample = rows.select(point.alias("point")).sample(fraction=stride / piece_rows, seed=1)
-        count, long_keys, text = (
-            sample.selectExpr("point", "row_number() OVER (PARTITION BY point.key ORDER BY point) AS rank")
+        ids = [quoted(name) for name in series.keys if isinstance(rows.schema[name].dataType, IntegralType)]
+        sample = rows.select(point.alias("point"), F.expr(f"CAST(array({', '.join(ids)}) AS array<long>) AS ids"))
+        count, long_keys, text, *long_ids = (
+            sample.sample(fraction=stride / piece_rows, seed=1)
+            .selectExpr("*", "row_number() OVER (PARTITION BY point.key ORDER BY point) AS rank")
             .where(f"rank % {stride} = 0")
-            .agg(F.count("*"), F.collect_set("point.key"), F.to_json(F.collect_list("point"), _FULL_PRECISION))
+            .agg(
+                F.count("*"),
+                F.collect_set("point.key"),
+                F.to_json(F.collect_list("point"), _FULL_PRECISION),
+                *(F.collect_set(F.col("ids")[index]) for index, _ in enumerate(ids)),
+            )
             .first()
         )
         if not count:
             return None
         point_type = sample.schema.toNullable()["point"].dataType
         points = F.sort_array(F.from_json(F.lit(text), ArrayType(point_type), _FULL_PRECISION))
-        is_long = F.expr(f"{key} IN ({', '.join(f'{value}L' for value in long_keys)})")
+        # The hash decides. Tests of the ids themselves follow from it, but only they let a scan skip row groups.
+        implied = [f"({name} IS NULL OR {_among(name, values)})" for name, values in zip(ids, long_ids)]
+        is_long = F.expr(" AND ".join([*implied, _among(key, long_keys)]))
         return cls(points, count, F.expr(key), point.cast(point_type), is_long, f"_piece_{next(_cut_numbers)}")
 
     @cached_property
