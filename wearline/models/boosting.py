@@ -34,6 +34,8 @@ _LEAST_IMPROVEMENT = 1e-3
 
 # Each reading's weight, what is left of its label, and its node in the tree that is growing.
 State = tuple[np.ndarray, np.ndarray, np.ndarray]
+# After a tree: how many readings are spare, their squared error, and the histogram of the next tree's root.
+Progress = tuple[int, float, Histogram]
 
 
 def _begin(readings: Readings, state: None, weight: float, spare_share: float) -> State:
@@ -49,11 +51,14 @@ def _descend(readings: Readings, state: State, level: Level) -> State:
     return *state[:2], level.route(readings.bins, state[2])
 
 
-def _grow(tree: int, grid: Grid, depth: int, min_leaf_weight: float) -> Generator:
-    """Grow one tree, and return its nodes and its leaves' means. The readings end up in those leaves."""
+def _grow(tree: int, grid: Grid, depth: int, min_leaf_weight: float, root: Histogram | None = None) -> Generator:
+    """Grow one tree, and return its nodes and its leaves' means. The readings end up in those leaves.
+
+    Knowing the histogram of the ``root`` saves the first pass.
+    """
     frontier, nodes = roots([tree], grid.n_rows), []
     for _ in range(depth):
-        sums = yield Total(partial(_histogram, n_bins=grid.edges.shape[1]), merged)
+        sums = root if root and not nodes else (yield Total(partial(_histogram, n_bins=grid.edges.shape[1]), merged))
         if not (splits := best_splits(sums, *grid.edges.shape, min_leaf_weight)):
             break
         inner, frontier, level = grown(frontier, splits)
@@ -67,10 +72,13 @@ def _minus_tree(readings: Readings, state: State, leaves: np.ndarray) -> State:
     return weight, label - leaves.take(node), np.zeros_like(node)
 
 
-def _spare_error(readings: Readings, state: State) -> np.ndarray:
-    """How many readings are spare, and their squared error."""
+def _progress(readings: Readings, state: State, n_bins: int) -> Progress:
     misses = state[1][state[0] == 0]
-    return np.array([len(misses), misses @ misses])
+    return len(misses), misses @ misses, _histogram(readings, state, n_bins)
+
+
+def _merge_progress(one: Progress, other: Progress) -> Progress:
+    return one[0] + other[0], one[1] + other[1], merged(one[2], other[2])
 
 
 @dataclass(frozen=True)
@@ -90,12 +98,13 @@ class GradientBoosting(Learner):
     def learn(self, grid: Grid, task_rows: int) -> Fit:
         """Boost. Importances are shares of the error that all trees together removed."""
         yield Update(partial(_begin, weight=1.0, spare_share=SPARE_SHARE if self.patience else 0.0))
-        trees, n_useful, least_error = [], 0, math.inf
+        progress = Total(partial(_progress, n_bins=grid.edges.shape[1]), _merge_progress)
+        trees, n_useful, least_error, root = [], 0, math.inf, None
         while len(trees) < min(self.n_trees, n_useful + (self.patience or 1)):
-            nodes, leaves = yield from _grow(len(trees), grid, self.depth, self.min_leaf_rows)
+            nodes, leaves = yield from _grow(len(trees), grid, self.depth, self.min_leaf_rows, root)
             trees.append(nodes)
             yield Update(partial(_minus_tree, leaves=self.rate * leaves))
-            n_spare, error = (yield Total(_spare_error)) if self.patience else (0, math.inf)
+            n_spare, error, root = (yield progress) if self.patience else (0, math.inf, None)
             if not n_spare or not n_useful or error < least_error * (1 - _LEAST_IMPROVEMENT):
                 n_useful, least_error = len(trees), error
         nodes = np.concatenate(trees[:n_useful])
