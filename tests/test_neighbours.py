@@ -4,12 +4,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import loaded_rows
-from wearline.models import neighbours
+from tests.support import assert_same_rows, loaded_rows
+from wearline.models import NeighbourModels, Task, catalog, neighbours
 from wearline.models.neighbours import Search, nearest_neighbours
 from wearline.models.regions import nearest_points
 from wearline.queries import regressors
 from wearline.schema import RIG_SENSORS
+from wearline.workflow import Target
 
 
 def brute_force(points, queries, k):
@@ -80,3 +81,20 @@ def test_the_approximate_search_finds_nearly_all_true_neighbours(spark, fleet, c
     assert found.predicted[::5].to_numpy() == pytest.approx(flows.mean(axis=1))
     assert (np.diff(distances) >= 0).all()
     assert np.mean(distances <= np.sqrt(true_distances[:, -1:]) + 1e-9) > 0.97
+
+
+def test_many_queries_are_searched_a_target_at_a_time_with_the_same_predictions(spark, monkeypatch):
+    sensors = dict(zip("abc", np.random.default_rng(0).normal(size=(3, 200))))
+    rows = spark.createDataFrame(pa.table({"reading_id": np.arange(200), **sensors}))
+    task = Task((Target("a", ("b", "c")), Target("b", ("a",))))
+    models, sizes = NeighbourModels.fit(rows, task, [catalog.KNN]), []
+    together = models.predict(rows, None)
+
+    def counted(points, queries, *arguments):
+        sizes.append((points.count(), queries.count()))
+        return nearest_neighbours(points, queries, *arguments)
+
+    monkeypatch.setattr(neighbours, "nearest_neighbours", counted)
+    monkeypatch.setattr(neighbours, "MAX_SHARED_QUERIES", 300)
+    assert_same_rows(models.predict(rows, None), together)
+    assert sizes == [(200, 200)] * 2
