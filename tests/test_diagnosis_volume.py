@@ -1,0 +1,27 @@
+"""How much a diagnosis shuffles, sorts and writes."""
+
+import re
+
+import pytest
+
+from tests.support import configured
+from wearline.queries import health
+
+
+@pytest.fixture(params=[-1, 10 << 20], ids=["shuffled models", "broadcast models"])
+def stock_session(spark, request):
+    settings = {"autoBroadcastJoinThreshold": request.param, "requireAllClusterKeysForCoPartition": "true"}
+    with configured(spark, {f"spark.sql.{name}": value for name, value in settings.items()}):
+        yield spark
+
+
+def shuffles_a_copy_per_agent(plan):
+    return re.search(r"hashpartitioning\(equipment_id#\w+, _piece_\w+#\w+, agent#\w+, \d+\).*\n.*read_at", plan)
+
+
+def test_readings_are_not_shuffled_for_each_agent(stock_session, awkward_fleet, cut_finely, capsys, monkeypatch):
+    materialize = health.materialize
+    monkeypatch.setattr(health, "materialize", lambda rows: rows.explain() or materialize(rows))
+    health.subsystem_fault_order(stock_session, awkward_fleet).explain()
+    plan = capsys.readouterr().out
+    assert "partial_sum(deviation" in plan and not shuffles_a_copy_per_agent(plan)

@@ -20,7 +20,7 @@ from wearline.plans.exports import export_blame, export_residuals
 from wearline.plans.snapshots import SnapshotJudge, judge_latest_snapshots, merge_results, start_result_store
 from wearline.queries.common import in_service, master_models, under_load
 from wearline.schema import MACHINE
-from wearline.session import concurrently, materialize, scratch_folder, spread
+from wearline.session import concurrently, joining_in_place, materialize, scratch_folder, spread
 from wearline.sources.tables import read_table, read_workflow
 from wearline.workflow import RIG_MASTER
 
@@ -118,9 +118,11 @@ def _all_agent_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "rig_readings")
     rules = {agent.name: agent.rules for agent in read_workflow(spark, data_dir, "rig", targets=False).agents}
     agents, machines = StoredAgents(read_table(spark, data_dir, "stored_models"), rules), Series.of(readings)
-    admitted = agents.admit(materialize(derive(machines.pinned(readings), RIG_STAGES, machines)), machines)
+    features = materialize(derive(machines.pinned(readings), RIG_STAGES, machines))
+    admitted = agents.admit(machines.gathered(features), machines)
     residuals = agents.residuals(with_batches(admitted, machines, DEFAULT_POLICY.batch_rows, ["agent"]), machines)
-    return judge_with_onset(residuals, [MACHINE, "agent"])
+    with joining_in_place(spark):
+        return materialize(judge_with_onset(residuals, [MACHINE, "agent"]))
 
 
 def subsystem_fault_order(spark: SparkSession, data_dir: str) -> DataFrame:
