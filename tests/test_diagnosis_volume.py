@@ -5,7 +5,12 @@ import re
 import pytest
 
 from tests.support import configured
+from wearline.operators.scoring import StoredAgents
+from wearline.operators.series import Series
+from wearline.plans.diagnosis import Check, Examination
 from wearline.queries import health
+from wearline.sources.store import Store
+from wearline.workflow import Rule
 
 
 @pytest.fixture(params=[-1, 10 << 20], ids=["shuffled models", "broadcast models"])
@@ -25,3 +30,18 @@ def test_readings_are_not_shuffled_for_each_agent(stock_session, awkward_fleet,
     health.subsystem_fault_order(stock_session, awkward_fleet).explain()
     plan = capsys.readouterr().out
     assert "partial_sum(deviation" in plan and not shuffles_a_copy_per_agent(plan)
+
+
+def test_the_master_is_scored_without_the_features_that_it_does_not_read(spark, monkeypatch, tmp_path):
+    rows = spark.sql("SELECT 1L equipment_id, 1L reading_id, localtimestamp() read_at, 3D y, 1D x, 5D load, 9D other")
+    models = spark.sql(
+        "SELECT 1L model_id, 1L equipment_id, 'Master' agent, 'y' target, 0D intercept, 0D min_value, 1D max_value, "
+        "array(named_struct('predictor', 'x', 'coefficient', 2D)) terms"
+    )
+    admit, seen = StoredAgents.admit, []
+    monkeypatch.setattr(StoredAgents, "admit", lambda *given: seen.append(given[1].columns) or admit(*given))
+    master = Check(StoredAgents(models, {"Master": [Rule("load", "Greater than", 2.0)]}), rows, Series.of(rows))
+    with Store(spark, str(tmp_path)).commit() as commit:
+        (verdict,) = Examination(commit, ["equipment_id"]).escalating(rows.select("equipment_id"), master, []).collect()
+    assert (verdict.n_rows, verdict.discrepancy) == (1, 1.0)
+    assert seen == [["equipment_id", "reading_id", "read_at", "y", "x", "load"]]
