@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import configured
+from tests.support import assert_same_rows, configured
 from wearline.operators.scoring import StoredAgents
 from wearline.operators.series import Series
 from wearline.plans.diagnosis import Check, Examination
@@ -45,3 +45,10 @@ def test_the_master_is_scored_without_the_features_that_it_does_not_read(spark,
         (verdict,) = Examination(commit, ["equipment_id"]).escalating(rows.select("equipment_id"), master, []).collect()
     assert (verdict.n_rows, verdict.discrepancy) == (1, 1.0)
     assert seen == [["equipment_id", "reading_id", "read_at", "y", "x", "load"]]
+
+
+def test_a_logs_ids_and_times_take_next_to_no_room_in_a_store(spark, tmp_path):
+    rows = spark.range(50_000).selectExpr("id AS reading_id", "CAST(timestamp_seconds(id) AS timestamp_ntz) AS read_at")
+    with Store(spark, str(tmp_path)).commit() as commit:
+        assert_same_rows(commit.replace("residuals", rows), rows)
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 50_000
