@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import loaded_rows, r_squared
+from tests.support import assert_same_rows, loaded_rows, r_squared
 from wearline.jobs import evaluate_candidate, export_blame, export_holdout, export_report, export_residuals
 from wearline.models import catalog
 from wearline.queries.common import master_models, split_history
@@ -58,3 +58,15 @@ def test_a_second_report_replaces_the_first(spark, small_fleet, tmp_path):
     for candidate in (catalog.LASSO, catalog.RIDGE):
         store = export_report(split_history(spark, small_fleet), FLOW, [candidate], str(tmp_path))
     assert pd.read_parquet(*store.locations("report")).model.tolist() == ["ridge", "ridge"]
+
+
+def test_a_long_logs_residual_files_are_compressed_and_lose_nothing(spark, awkward_fleet, tmp_path, monkeypatch):
+    rows, models = split_history(spark, awkward_fleet), master_models(spark, awkward_fleet)
+    plain = export_residuals(rows, models, RIG_MASTER, f"{tmp_path}/plain")
+    monkeypatch.setattr("wearline.plans.exports.MAX_PLAIN_READINGS", 10)
+    packed = export_residuals(rows, models, RIG_MASTER, f"{tmp_path}/packed")
+    assert_same_rows(packed.read("residuals"), plain.read("residuals"), atol=0, rtol=0)
+    lines = pd.concat(map(READERS["csv"], tmp_path.rglob("*.csv.gz")))
+    assert sorted(lines.reading_id) == sorted(current_files(plain, "residuals", "csv").reading_id)
+    small, large = (sum(path.stat().st_size for path in tmp_path.rglob(files)) for files in ("*.csv.gz", "*.csv"))
+    assert small < 0.6 * large

@@ -15,17 +15,22 @@ from wearline.operators.scoring import agent_residuals
 from wearline.operators.series import Series
 from wearline.operators.splits import held_out_rows, training_rows
 from wearline.schema import MACHINE, READ_AT, READING_ID
-from wearline.session import spread
+from wearline.session import spread, writing_unsorted
 from wearline.sources.store import Store
 from wearline.workflow import Agent, Rule
 
 _PREDICTION = (READING_ID, "target", MACHINE, READ_AT, "actual", "predicted")
+# A log of more readings than this gives more residuals per target than a spreadsheet holds, and they are compressed.
+MAX_PLAIN_READINGS = 1 << 20
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def _published(rows: DataFrame, folder: str, name: str, file_format: str = "parquet", by: Sequence[str] = ()) -> Store:
+def _published(
+    rows: DataFrame, folder: str, name: str, file_format: str = "parquet", by: Sequence[str] = (), **options: str
+) -> Store:
     store = Store(rows.sparkSession, folder)
     with store.commit() as commit:
-        commit.replace(name, rows, file_format, by)
+        commit.replace(name, rows, file_format, by, **options)
     return store
 
 
@@ -59,11 +64,20 @@ def export_report(rows: DataFrame, task: Task, candidates: Sequence[Candidate],
     return _published(hold_tournament(spread(rows), task, candidates).report_with_weights(), folder, "report")
 
 
-def export_residuals(readings: DataFrame, models: DataFrame, agent: Agent, folder: str) -> Store:
-    """Publish an agent's ``residuals`` under its stored models as semicolon-separated files, by agent and target."""
+def export_residuals(
+    readings: DataFrame, models: DataFrame, agent: Agent, folder: str, compressed: bool | None = None
+) -> Store:
+    """Publish an agent's ``residuals`` under its stored models as semicolon-separated files, by agent and target.
+
+    As text they are some thirty times the size of the log, so those of a long log are gzip files, unless
+    ``compressed`` decides it either way.
+    """
+    if compressed is None:
+        compressed = readings.count() > MAX_PLAIN_READINGS
     residuals = agent_residuals(spread(usable(readings, agent)), models, agent, Series.of(readings))
     files = residuals.select(*_PREDICTION, "deviation", "agent")
-    return _published(files, folder, "residuals", "csv", ["agent", "target"])
+    with writing_unsorted(readings.sparkSession):
+        return _published(files, folder, "residuals", "csv", ["agent", "target"], **(_GZIP if compressed else {}))
 
 
 def export_blame(
