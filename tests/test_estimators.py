@@ -1,0 +1,23 @@
+"""MLlib's regressors as candidates."""
+
+import pytest
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
+
+from wearline.models import Task, estimators
+from wearline.workflow import Target
+
+
+def test_an_estimator_gets_every_row_in_partitions_of_bounded_size(spark, monkeypatch):
+    sizes = []
+
+    class Watched(LinearRegression):
+        def _fit(self, dataset):
+            sizes.extend(row["count"] for row in dataset.groupBy(F.spark_partition_id()).count().collect())
+            return super()._fit(dataset)
+
+    monkeypatch.setattr(estimators, "MAX_PARTITION_ROWS", 100)
+    rows = spark.range(0, 1000, 1, 1).selectExpr("double(id) AS x", "2D * id AS y")
+    task, candidate = Task((Target("y", ("x",)),)), estimators.FromEstimator("line", Watched())
+    assert estimators.EstimatorModels.fit(rows, task, [candidate]).weights().first().weight == pytest.approx(2)
+    assert sum(sizes) == 1000 and max(sizes) <= 100

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from wearline.functions.numeric import quoted
 from wearline.models.base import Candidate, Models, Task
 from wearline.operators.series import Series
-from wearline.session import concurrently
+from wearline.session import concurrently, materialize
 from wearline.sources.tables import small_table
 from wearline.workflow import Target
 
+# MLlib caches a copy of each partition that is many times its size on disk, and reads it whole in every pass.
+MAX_PARTITION_ROWS = 500_000
+
 _KEY = "target string, model string"
 
 
@@ -34,6 +37,15 @@ def _inputs(rows: DataFrame, target: Target, carried: Sequence[str] = ()) -> Dat
     return rows.selectExpr(*carried, *predictors, f"{quoted(target.name)} AS label")
 
 
+def _in_bounded_partitions(rows: DataFrame) -> DataFrame:
+    """Deal the rows out anew if any partition has too many."""
+    total, most = rows.groupBy(F.spark_partition_id()).count().selectExpr("sum(count)", "max(count)").first()
+    if not total or most <= MAX_PARTITION_ROWS:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return materialize(rows.repartition(cores * (total // (cores * MAX_PARTITION_ROWS) + 1)))
+
+
 def _fit(train: DataFrame, target: Target, candidate: FromEstimator) -> PipelineModel:
     inputs = _inputs(train, target)
     assembler = VectorAssembler(inputCols=inputs.columns[:-1], outputCol="features")
@@ -53,6 +65,7 @@ class EstimatorModels(Models):
             raise ValueError("MLlib fits one model per job, so its estimators compete fleet-wide only.")
         spark = train.sparkSession
         pairs = [] if train.isEmpty() else [(target, entry) for target in task.targets for entry in candidates]
+        train = _in_bounded_partitions(train)
         fitted = concurrently(spark, [partial(_fit, train, *pair) for pair in pairs])
         names = [(target.name, entry.name) for target, entry in pairs]
         return cls(task, small_table(spark, names, _KEY), unsaved=dict(zip(names, fitted)))
