@@ -52,3 +52,8 @@ def test_a_logs_ids_and_times_take_next_to_no_room_in_a_store(spark, tmp_path):
     with Store(spark, str(tmp_path)).commit() as commit:
         assert_same_rows(commit.replace("residuals", rows), rows)
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 50_000
+
+
+def test_rows_that_are_about_to_be_copied_are_not_packed_into_fewer_tasks(spark):
+    rows = spark.range(100).selectExpr("id AS equipment_id", "id AS reading_id")
+    assert Series(("equipment_id",), ("reading_id",), tasks=7).gathered(rows).rdd.getNumPartitions() == 7
