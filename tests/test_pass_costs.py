@@ -3,7 +3,7 @@
 from dataclasses import replace
 
 from tests.test_many_machines import case_of
-from wearline.models import boosting, catalog
+from wearline.models import boosting, catalog, forest
 from wearline.models.passes import run_in_task
 
 
@@ -23,3 +23,10 @@ def test_boosting_sums_up_only_the_lighter_side_of_each_split(monkeypatch):
     summed = watched(monkeypatch, boosting, "histogram", lambda sample, _: len(sample.label))
     fitted(replace(catalog.BOOST_DEPTHWISE, n_trees=1), 20_000)
     assert len(summed) == 6 and max(summed[1:]) <= 10_000
+
+
+def test_a_subtree_sums_up_only_the_lighter_side_of_each_split(monkeypatch):
+    monkeypatch.setattr(forest, "_READINGS_PER_CELL", 10**6)
+    summed = watched(monkeypatch, forest, "histogram", lambda sample, _: len(sample.label))
+    fitted(replace(catalog.TREE, max_depth=6), 20_000)
+    assert len(summed) == 6 and max(summed[1:]) <= 10_000
