@@ -2,8 +2,10 @@
 
 from dataclasses import replace
 
+import numpy as np
+
 from tests.test_many_machines import case_of
-from wearline.models import boosting, catalog, forest
+from wearline.models import boosting, catalog, forest, kernel
 from wearline.models.passes import run_in_task
 
 
@@ -30,3 +32,18 @@ def test_a_subtree_sums_up_only_the_lighter_side_of_each_split(monkeypatch):
     summed = watched(monkeypatch, forest, "histogram", lambda sample, _: len(sample.label))
     fitted(replace(catalog.TREE, max_depth=6), 20_000)
     assert len(summed) == 6 and max(summed[1:]) <= 10_000
+
+
+def test_support_vector_iterations_measure_no_distances_one_predictor_at_a_time(monkeypatch):
+    measured, totals = watched(monkeypatch, kernel, "squared_distances", lambda points, _: len(points)), []
+    for iterations in (1, 5):
+        measured.clear()
+        assert fitted(replace(catalog.SVR, max_iterations=iterations), 2_000).diagnostics["iterations"] == iterations
+        totals.append(sum(measured))
+    assert totals[0] == totals[1]
+
+
+def test_kernel_coordinates_stay_precise_far_from_the_origin():
+    points = np.random.default_rng(0).normal(1e9, 1, (200, 3))
+    projection = kernel._Projection.onto(points[:20], 0.3)
+    np.testing.assert_allclose(projection.columns_of(points.T)[:-1].T, projection.of(points), rtol=0, atol=1e-11)
