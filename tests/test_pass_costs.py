@@ -7,6 +7,7 @@ import numpy as np
 from tests.test_many_machines import case_of
 from wearline.models import boosting, catalog, forest, kernel
 from wearline.models.passes import run_in_task
+from wearline.models.splitting import Level
 
 
 def fitted(learner, n_rows):
@@ -47,3 +48,13 @@ def test_kernel_coordinates_stay_precise_far_from_the_origin():
     points = np.random.default_rng(0).normal(1e9, 1, (200, 3))
     projection = kernel._Projection.onto(points[:20], 0.3)
     np.testing.assert_allclose(projection.columns_of(points.T)[:-1].T, projection.of(points), rtol=0, atol=1e-11)
+
+
+def test_a_forest_routes_only_drawn_readings_and_shuffles_them_narrowly(monkeypatch):
+    def bytes_a_reading(growth, frontier, bundles, bundle, parts):
+        return sum(field.nbytes for field in parts[0]) / len(parts[0][-1])
+
+    routed = watched(monkeypatch, Level, "route", lambda level, bins, node: node.size)
+    shuffled = watched(monkeypatch, forest._Growth, "subtrees", bytes_a_reading)
+    fitted(replace(catalog.FOREST, n_trees=2, max_depth=6), 20_000)
+    assert max(routed) < 0.65 * 20_000 and set(shuffled) == {3 + 1 + 8 + 1}
