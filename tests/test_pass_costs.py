@@ -3,9 +3,10 @@
 from dataclasses import replace
 
 import numpy as np
+import pytest
 
 from tests.test_many_machines import case_of
-from wearline.models import boosting, catalog, forest, kernel
+from wearline.models import boosting, catalog, forest, kernel, trees
 from wearline.models.passes import run_in_task
 from wearline.models.splitting import Level
 
@@ -58,3 +59,12 @@ def test_a_forest_routes_only_drawn_readings_and_shuffles_them_narrowly(monkeypa
     shuffled = watched(monkeypatch, forest._Growth, "subtrees", bytes_a_reading)
     fitted(replace(catalog.FOREST, n_trees=2, max_depth=6), 20_000)
     assert max(routed) < 0.65 * 20_000 and set(shuffled) == {3 + 1 + 8 + 1}
+
+
+@pytest.mark.parametrize("depth", [0, 1, 3, 4, 6, 9])
+def test_looking_up_the_top_of_a_tree_ends_where_walking_it_does(depth, monkeypatch):
+    model, draw = fitted(replace(catalog.FOREST, n_trees=7, max_depth=depth), 400), np.random.default_rng(0)
+    inputs = draw.choice([*case_of(1).grid.edges[0], *draw.random(50), -np.inf, np.nan], (3_000, 3))
+    looked_up = trees.tree_sum(model.basis, model.weights)(inputs)
+    monkeypatch.setattr(trees, "_TABLE_LEVELS", 0)
+    np.testing.assert_array_equal(looked_up, trees.tree_sum(model.basis, model.weights)(inputs))
