@@ -68,3 +68,9 @@ def test_looking_up_the_top_of_a_tree_ends_where_walking_it_does(depth, monkeypa
     looked_up = trees.tree_sum(model.basis, model.weights)(inputs)
     monkeypatch.setattr(trees, "_TABLE_LEVELS", 0)
     np.testing.assert_array_equal(looked_up, trees.tree_sum(model.basis, model.weights)(inputs))
+
+
+def test_boosting_counts_the_readings_of_only_its_first_root(monkeypatch):
+    summed = watched(monkeypatch, boosting, "histogram", lambda sample, _: len(sample.label))
+    assert len(fitted(replace(catalog.GBT, n_trees=5), 20_000).weights) == 5
+    assert summed.count(20_000) == 1
