@@ -1,5 +1,6 @@
 """How much work the learners spend on each reading."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -74,3 +75,17 @@ def test_boosting_counts_the_readings_of_only_its_first_root(monkeypatch):
     summed = watched(monkeypatch, boosting, "histogram", lambda sample, _: len(sample.label))
     assert len(fitted(replace(catalog.GBT, n_trees=5), 20_000).weights) == 5
     assert summed.count(20_000) == 1
+
+
+def test_reweighting_makes_no_long_array_but_the_new_state():
+    readings, leaves = case_of(500_000).readings, np.array([-0.5, 0.5])
+    state = np.full(500_000, 2e-6), readings.label, readings.bins[0] % 2
+    tracemalloc.start()
+    total, missed, worst = boosting._miss_summary(readings, state, leaves)
+    weight, *_ = boosting._reweighted(readings, state, leaves, worst, 0.3, total)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    miss = np.abs(readings.label - leaves[state[2]])
+    np.testing.assert_allclose([total, missed, worst], [1, miss.mean(), miss.max()])
+    np.testing.assert_allclose(weight, 2e-6 * 0.3 ** (1 - miss / worst))
+    assert peak < 1.5 * weight.nbytes
