@@ -89,3 +89,9 @@ def test_reweighting_makes_no_long_array_but_the_new_state():
     np.testing.assert_allclose([total, missed, worst], [1, miss.mean(), miss.max()])
     np.testing.assert_allclose(weight, 2e-6 * 0.3 ** (1 - miss / worst))
     assert peak < 1.5 * weight.nbytes
+
+
+def test_few_landmarks_let_an_iteration_take_many_readings_at_once(monkeypatch):
+    portions = watched(monkeypatch, kernel._Projection, "columns_of", lambda _, points: points.shape[1])
+    fitted(replace(catalog.SVR, max_landmarks=8, max_iterations=1), 10_000)
+    assert len(portions) == 2 and sum(portions) == 10_000
