@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, tuned
 from tests.test_iterative_models import table_of
@@ -65,3 +66,12 @@ def test_losing_models_are_reported_in_full_but_not_stored(spark):
     assert_same_rows(lean.families[0].weights(), full.families[0].weights())
     kept = lean.families[0].table.where("basis IS NOT NULL AND target = 'y' AND equipment_id < 5")
     assert_same_rows(kept.select("equipment_id", "model"), pd.DataFrame({"equipment_id": [1, 3], "model": "bagging"}))
+
+
+def test_a_machine_with_only_test_rows_gets_no_models(spark):
+    x = np.random.default_rng(2).normal(size=(40, 2))
+    rows = table_of(spark, x, x[:, 0], np.r_[[0] * 30, 1:11])
+    rows = rows.withColumn("split", F.expr("if(reading_id < 25, 'train', 'test')"))
+    task = Task((Target("y", ("a", "b")),), ("equipment_id",))
+    report = hold_tournament(rows, task, [catalog.TREE], keep_losers=False).report.collect()
+    assert {(row.equipment_id, row.split, row.n_rows) for row in report} == {(0, "train", 25), (0, "test", 5)}
